@@ -13,10 +13,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import silver as curated
-from marquee.operators import stats
+from marquee.operators import quality, stats
 from marquee.plans import jobs, reports, sql_views
 from marquee.sources.catalog import describe_schema, preview, register_view
-from marquee.sources.landed import read_movies, read_ratings
+from marquee.sources.landed import read_movies, read_parquet, read_ratings, write_parquet
 from marquee.sources.storage import new_run_dir
 
 MOVIES = "movies_raw"
@@ -250,3 +250,74 @@ def silver_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return preview(typed_silver(spark, tables_dir), 10)
+
+
+# -- validation and profiling ---------------------------------------------------
+
+
+def _validate_and_store(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    out = new_run_dir(spark, "ratings_validation")
+    clean, quarantine = f"{out}/clean", f"{out}/quarantine"
+    quality.split_and_store_ratings(
+        ratings(spark, tables_dir), movies(spark, tables_dir), clean, quarantine
+    )
+    return clean, quarantine
+
+
+def ratings_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, quarantine = _validate_and_store(spark, tables_dir)
+    return read_parquet(spark, quarantine)
+
+
+def ratings_validated_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    clean, _ = _validate_and_store(spark, tables_dir)
+    return read_parquet(spark, clean)
+
+
+def movies_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = f"{new_run_dir(spark, 'movies_quarantine')}/flagged"
+    write_parquet(quality.movies_flaws(movies(spark, tables_dir)), path)
+    return read_parquet(spark, path)
+
+
+def ratings_exact_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.exact_dedup(ratings(spark, tables_dir))
+
+
+def late_delivery_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_rows(ratings(spark, tables_dir), new_ratings(spark, tables_dir))
+
+
+def rerated_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.rerated_pairs(ratings(spark, tables_dir), new_ratings(spark, tables_dir))
+
+
+def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.rating_histogram(ratings(spark, tables_dir))
+
+
+def rating_text_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.rating_text_profile(ratings(spark, tables_dir))
+
+
+def id_text_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.id_text_variants(movies(spark, tables_dir), ratings(spark, tables_dir))
+
+
+def unrated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.unrated_movies(movies(spark, tables_dir), ratings(spark, tables_dir))
+
+
+def genre_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.genre_vocabulary(movies(spark, tables_dir))
+
+
+def silver_sample(spark: SparkSession, tables_dir: str, seed: int = 17) -> DataFrame:
+    """A one-percent Bernoulli sample of the stored typed curated table; the
+    same stored table and seed give the same rows."""
+    out = new_run_dir(spark, "silver_sample")
+    result = jobs.typed_etl_job(
+        spark, table_path(tables_dir, MOVIES), table_path(tables_dir, RATINGS), out,
+        view=_unique_view("curated_movies"), run_reports=False,
+    )
+    return result.silver.sample(withReplacement=False, fraction=0.01, seed=seed)
