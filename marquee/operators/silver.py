@@ -29,9 +29,9 @@ from marquee.functions import genre_pieces, int32, year_int, year_text
 from marquee.functions.parsing import reference_int32, reference_year_int, reference_year_text
 from marquee.operators.stats import (
     RATING_STATS_RAW_KEY_REFERENCE_SQL,
-    RATING_STATS_REFERENCE_SQL,
     rating_stats,
     rating_stats_raw_key,
+    rating_stats_reference_sql,
 )
 
 SILVER_COLUMNS = ("movie_id", "movie_name", "year", "genre", "rating_count", "rating_avg")
@@ -111,15 +111,21 @@ SELECT {reference_int32('"movieId"')} AS "movieId", title, genres,
 FROM movies_raw
 """
 
-TYPED_SILVER_REFERENCE_SQL = f"""
+def typed_silver_reference_sql(ratings_source: str) -> str:
+    """The typed curated table over the catalogue and the ratings relation
+    ``ratings_source``."""
+    return f"""
 SELECT m.movie_id, m.movie_name, m.year, m.genre, r.rating_count, r.rating_avg
 FROM (SELECT {reference_int32('"movieId"')} AS movie_id, title AS movie_name,
              {reference_year_int("title")} AS year,
              unnest(string_split(genres, '|')) AS genre
       FROM movies_raw) m
-JOIN ({RATING_STATS_REFERENCE_SQL}) r ON m.movie_id = r."movieId"
+JOIN ({rating_stats_reference_sql(ratings_source)}) r ON m.movie_id = r."movieId"
 """
 
+
+TYPED_SILVER_REFERENCE_SQL = typed_silver_reference_sql("ratings_raw")
+
 UNTYPED_SILVER_REFERENCE_SQL = f"""
 SELECT m."movieId" AS movie_id, m.title AS movie_name,
        {reference_year_text("m.title")} AS year,

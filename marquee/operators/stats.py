@@ -124,14 +124,20 @@ SELECT "userId", {reference_int32('"movieId"')} AS "movieId",
 FROM ratings_raw
 """
 
-RATING_STATS_REFERENCE_SQL = f"""
+def rating_stats_reference_sql(source: str) -> str:
+    """Per integer film id over the ratings relation ``source``: readable
+    ratings and their mean."""
+    return f"""
 SELECT {reference_int32('"movieId"')} AS "movieId",
        count({reference_float32("rating")}) AS rating_count,
        avg(CAST({reference_float32("rating")} AS DOUBLE)) AS rating_avg
-FROM ratings_raw
+FROM {source}
 GROUP BY 1
 """
 
+
+RATING_STATS_REFERENCE_SQL = rating_stats_reference_sql("ratings_raw")
+
 RATING_STATS_RAW_KEY_REFERENCE_SQL = f"""
 SELECT "movieId", count(rating) AS rating_count,
        avg({reference_float64("rating")}) AS rating_avg

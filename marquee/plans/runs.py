@@ -14,10 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import silver as curated
 from marquee.operators import quality, stats
-from marquee.plans import jobs, reports, sql_views
+from marquee.plans import jobs, refresh, reports, sql_views
 from marquee.sources.catalog import describe_schema, preview, register_view
-from marquee.sources.landed import read_movies, read_parquet, read_ratings, write_parquet
+from marquee.sources.landed import (
+    RATINGS_COLUMNS,
+    read_movies,
+    read_parquet,
+    read_ratings,
+    write_parquet,
+)
+from marquee.sources.snapshots import SnapshotTable
 from marquee.sources.storage import new_run_dir
+from marquee.streaming import ratings as streams
 
 MOVIES = "movies_raw"
 RATINGS = "ratings_raw"
@@ -321,3 +329,99 @@ def silver_sample(spark: SparkSession, tables_dir: str, seed: int = 17) -> DataF
         view=_unique_view("curated_movies"), run_reports=False,
     )
     return result.silver.sample(withReplacement=False, fraction=0.01, seed=seed)
+
+
+# -- refresh jobs -----------------------------------------------------------------
+
+
+def silver_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored typed curated table after folding in the later delivery."""
+    store = f"{new_run_dir(spark, 'silver_refresh_job')}/curated"
+    refresh.create_curated_store(spark, store, movies(spark, tables_dir), ratings(spark, tables_dir))
+    table = refresh.merge_delivery_into_curated(
+        spark, store, movies(spark, tables_dir), new_ratings(spark, tables_dir),
+        delivery=table_path(tables_dir, NEW_RATINGS),
+    )
+    return refresh.curated_silver(table)
+
+
+def rating_stats_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored per-film figures after merging the later delivery."""
+    store = f"{new_run_dir(spark, 'rating_stats_refresh')}/curated"
+    refresh.create_curated_store(spark, store, movies(spark, tables_dir), ratings(spark, tables_dir))
+    table = refresh.merge_delivery_into_curated(
+        spark, store, movies(spark, tables_dir), new_ratings(spark, tables_dir),
+        delivery=table_path(tables_dir, NEW_RATINGS),
+    )
+    return refresh.curated_stats(table)
+
+
+def ratings_upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest valid rating per (user, film) after upserting the later delivery."""
+    store = f"{new_run_dir(spark, 'ratings_upsert_latest')}/latest"
+    refresh.create_latest_store(spark, store, ratings(spark, tables_dir))
+    table = refresh.upsert_latest(
+        spark, store, new_ratings(spark, tables_dir), delivery=table_path(tables_dir, NEW_RATINGS)
+    )
+    return refresh.latest_ratings(table)
+
+
+# -- streaming jobs ---------------------------------------------------------------
+
+
+def _ratings_stream(spark: SparkSession, tables_dir: str, name: str = RATINGS) -> DataFrame:
+    return streams.read_ratings_stream(spark, streams.single_file_glob(table_path(tables_dir, name)))
+
+
+def _target(spark: SparkSession, job: str) -> streams.StreamTarget:
+    out = new_run_dir(spark, job)
+    return streams.StreamTarget(table=f"{out}/table", checkpoint=f"{out}/checkpoint")
+
+
+def streaming_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    target = _target(spark, "streaming_rating_stats")
+    streams.start_rating_stats(_ratings_stream(spark, tables_dir), target).awaitTermination()
+    return streams.stored_rating_stats(spark, target)
+
+
+def streaming_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    target = _target(spark, "streaming_silver")
+    streams.start_curated(
+        _ratings_stream(spark, tables_dir), movies(spark, tables_dir), target
+    ).awaitTermination()
+    return streams.stored_curated(spark, target)
+
+
+def streaming_best_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    target = _target(spark, "streaming_best_by_year")
+    streams.start_curated(
+        _ratings_stream(spark, tables_dir), movies(spark, tables_dir), target, board_group="year"
+    ).awaitTermination()
+    return streams.stored_board(spark, target, "year")
+
+
+def streaming_best_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    target = _target(spark, "streaming_best_by_genre")
+    streams.start_curated(
+        _ratings_stream(spark, tables_dir), movies(spark, tables_dir), target, board_group="genre"
+    ).awaitTermination()
+    return streams.stored_board(spark, target, "genre")
+
+
+def streaming_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "streaming_quarantine")
+    streams.start_quarantine(
+        _ratings_stream(spark, tables_dir),
+        movies(spark, tables_dir),
+        clean_path=f"{out}/clean",
+        quarantine_path=f"{out}/quarantine",
+        checkpoint=f"{out}/checkpoint",
+    ).awaitTermination()
+    return read_parquet(spark, f"{out}/quarantine").select(*RATINGS_COLUMNS, "reason")
+
+
+def streaming_upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    target = _target(spark, "streaming_upsert_latest")
+    refresh.create_latest_store(spark, target.table, ratings(spark, tables_dir))
+    streams.start_upsert_latest(_ratings_stream(spark, tables_dir, NEW_RATINGS), target).awaitTermination()
+    return refresh.latest_ratings(SnapshotTable(spark, target.table))
