@@ -93,21 +93,22 @@ def rating_stats_raw_key(ratings_raw: DataFrame) -> DataFrame:
     )
 
 
-def valid_ratings(ratings_raw: DataFrame) -> DataFrame:
-    """Ratings whose user, film, score and time all read, with the score on the
-    half-star scale: user_id bigint, movie_id int, rating float, rated_at bigint."""
+def valid_ratings(ratings_raw: DataFrame, require_time: bool = True) -> DataFrame:
+    """Ratings whose user, film, score and (with ``require_time``) time all
+    read, with the score on the half-star scale: user_id bigint, movie_id int,
+    rating float, rated_at bigint."""
     typed = ratings_raw.select(
         int64("userId").alias("user_id"),
         int32("movieId").alias("movie_id"),
         float32("rating").alias("rating"),
         int64("timestamp").alias("rated_at"),
     )
-    return typed.where(
-        F.col("user_id").isNotNull()
-        & F.col("movie_id").isNotNull()
-        & on_half_star_scale("rating")
-        & F.col("rated_at").isNotNull()
+    valid = (
+        F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & on_half_star_scale("rating")
     )
+    if require_time:
+        valid = valid & F.col("rated_at").isNotNull()
+    return typed.where(valid)
 
 
 # ---------------------------------------------------------------------------

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import silver as curated
-from marquee.operators import quality, stats
+from marquee.operators import estimates, quality, rating_model, stats
 from marquee.plans import jobs, refresh, reports, sql_views
 from marquee.sources.catalog import describe_schema, preview, register_view
 from marquee.sources.landed import (
@@ -425,3 +425,29 @@ def streaming_upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     refresh.create_latest_store(spark, target.table, ratings(spark, tables_dir))
     streams.start_upsert_latest(_ratings_stream(spark, tables_dir, NEW_RATINGS), target).awaitTermination()
     return refresh.latest_ratings(SnapshotTable(spark, target.table))
+
+
+# -- estimates and the rating model ------------------------------------------------
+
+
+def approx_distinct_raters_by_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.distinct_raters(ratings(spark, tables_dir))
+
+
+def approx_median_rating_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.median_score_by_genre(movies(spark, tables_dir), ratings(spark, tables_dir))
+
+
+def approx_most_rated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.most_rated(ratings(spark, tables_dir), k=20)
+
+
+def rating_prediction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the bias model on the history, store it, reload it and score the
+    later delivery's valid rows whose user and film were seen in training."""
+    model_path = f"{new_run_dir(spark, 'rating_prediction_model')}/model"
+    training = stats.valid_ratings(ratings(spark, tables_dir), require_time=False)
+    rating_model.fit_bias_model(training).save(model_path)
+    model = rating_model.BiasModel.load(spark, model_path)
+    later = stats.valid_ratings(new_ratings(spark, tables_dir), require_time=False)
+    return model.predict(later).select("user_id", "movie_id", "rating", "prediction")
