@@ -45,6 +45,8 @@ def read_text_table(
             spark.read.option("header", True)
             .option("inferSchema", False)
             .option("escape", escape)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
         )
     elif fmt == "parquet":

@@ -45,13 +45,16 @@ class SnapshotTable:
         self.path = path.rstrip("/")
         self._commits = f"{self.path}/commits"
 
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hadoop_path))
+
     def _commit_log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits)
-        except Exception as err:  # a table that has never committed has no log folder
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return None
-            raise
+        if not self._exists(self._commits):
+            return None
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits)
 
     def _head(self):
         log = self._commit_log()
