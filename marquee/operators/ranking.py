@@ -62,3 +62,24 @@ def ordered_head(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     only its own best ``k`` rows, so no full sort or shuffle of the input runs.
     """
     return df.orderBy(*order).limit(k)
+
+
+def global_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """``df`` with the 1-based position of every row under a total ``order``.
+
+    No task ever holds all rows: the rows are range-partitioned and sorted,
+    each row gets an id whose high bits are its partition and low bits its
+    place in that partition, the sorted rows are checkpointed so both uses
+    below see the same partitioning, each partition's first position is the
+    number of rows in the partitions before it (one row per partition,
+    broadcast), and a row's position is that offset plus its place.
+    """
+    local_bits = 33
+    numbered = df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright(F.col("_row_id"), local_bits)
+    counts = numbered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    located = numbered.join(F.broadcast(offsets), part == F.col("_part"))
+    place = F.col("_row_id").bitwiseAND(F.lit((1 << local_bits) - 1))
+    return located.withColumn(name, F.col("_offset") + place + 1).drop("_row_id", "_part", "_offset")

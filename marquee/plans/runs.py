@@ -11,9 +11,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators import silver as curated
-from marquee.operators import estimates, quality, rating_model, stats
+from marquee.functions import int32, int64
+from marquee.operators import estimates, quality, rating_model, recommend, stats
 from marquee.plans import jobs, refresh, reports, sql_views
 from marquee.sources.catalog import describe_schema, preview, register_view
 from marquee.sources.landed import (
@@ -451,3 +453,15 @@ def rating_prediction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = rating_model.BiasModel.load(spark, model_path)
     later = stats.valid_ratings(new_ratings(spark, tables_dir), require_time=False)
     return model.predict(later).select("user_id", "movie_id", "rating", "prediction")
+
+
+def top10_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every user of the history, the ten catalogue films they have not
+    rated that the bias model (fitted on the history) scores highest."""
+    history = ratings(spark, tables_dir)
+    model = rating_model.fit_bias_model(stats.valid_ratings(history, require_time=False))
+    rated = history.select(
+        int64("userId").alias("user_id"), int32("movieId").alias("movie_id")
+    ).where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
+    films = quality.catalogue_ids(movies(spark, tables_dir))
+    return recommend.recommend_unrated(model, films, rated, k=10)

@@ -36,8 +36,9 @@ def read_text_table(
     """Read a delivered table with ``columns`` bound by header name, all as text.
 
     ``fmt`` is ``"csv"`` or ``"parquet"``; by default it follows the file
-    extension. CSV is read with a header, no schema inference and ``escape``
-    as the quote escape, so doubled quotes inside quoted titles survive.
+    extension. CSV is read with a header, no schema inference, no trimming
+    (blanks around a value are part of the delivery) and ``escape`` as the
+    quote escape, so doubled quotes inside quoted titles survive.
     """
     fmt = fmt or _format_of(path)
     if fmt == "csv":
