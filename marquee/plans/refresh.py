@@ -131,7 +131,8 @@ def latest_per_pair(rows: DataFrame) -> DataFrame:
     return top_n_per_group(rows, ["user_id", "movie_id"], order, n=1)
 
 
-def _with_origin(ratings_raw: DataFrame, origin: int) -> DataFrame:
+def with_origin(ratings_raw: DataFrame, origin: int) -> DataFrame:
+    """Valid rows of a delivery tagged with their ``origin``."""
     return valid_ratings(ratings_raw).withColumn("origin", F.lit(origin))
 
 
@@ -141,7 +142,7 @@ def create_latest_store(
     """Build the latest-ratings store from the valid rows of the history."""
     table = SnapshotTable(spark, path)
     if not table.has_applied(delivery):
-        table.commit({LATEST: latest_per_pair(_with_origin(ratings_raw, FROM_HISTORY))}, delivery)
+        table.commit({LATEST: latest_per_pair(with_origin(ratings_raw, FROM_HISTORY))}, delivery)
     return table
 
 
@@ -156,7 +157,7 @@ def upsert_latest(
     stored = table.read(LATEST)
     if stored is None:
         raise ValueError(f"no latest-ratings store at {path}; create it first")
-    merged = latest_per_pair(stored.unionByName(_with_origin(delivery_raw, FROM_DELIVERY)))
+    merged = latest_per_pair(stored.unionByName(with_origin(delivery_raw, FROM_DELIVERY)))
     table.commit({LATEST: merged}, delivery)
     return table
 

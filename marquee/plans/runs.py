@@ -25,7 +25,6 @@ from marquee.sources.landed import (
     read_ratings,
     write_parquet,
 )
-from marquee.sources.snapshots import SnapshotTable
 from marquee.sources.storage import new_run_dir
 from marquee.streaming import ratings as streams
 
@@ -424,9 +423,9 @@ def streaming_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = _target(spark, "streaming_upsert_latest")
-    refresh.create_latest_store(spark, target.table, ratings(spark, tables_dir))
+    refresh.create_latest_store(spark, f"{target.table}/history", ratings(spark, tables_dir))
     streams.start_upsert_latest(_ratings_stream(spark, tables_dir, NEW_RATINGS), target).awaitTermination()
-    return refresh.latest_ratings(SnapshotTable(spark, target.table))
+    return streams.stored_latest(spark, target)
 
 
 # -- estimates and the rating model ------------------------------------------------

@@ -6,12 +6,11 @@ static catalogue.
 
 Aggregating jobs keep per-film counts and sums in Spark's checkpointed state
 store and emit, per micro-batch, the new totals of the films that batch
-touched (update mode). A ``foreachBatch`` sink folds those rows into a stored
-:class:`~marquee.sources.snapshots.SnapshotTable`, recording the batch id with
-each commit. On restart Spark replays an unfinished batch with the same id and
-the same input; the sink recognises a recorded batch and skips it, so no row is
-lost or counted twice. Appending jobs write each batch to its own folder,
-replaced on replay, with the same effect.
+touched (update mode). A ``foreachBatch`` sink appends just those changes to
+a :class:`~marquee.sources.changelog.ChangeLog`: one folder per batch id,
+rewritten if Spark replays the batch after a restart. The stored table is the
+newest change per key. Each micro-batch therefore writes as much as it
+changed, never the whole table, and no row is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -31,6 +30,7 @@ from marquee.operators.silver import (
 )
 from marquee.operators.stats import RATING_STATS_REFERENCE_SQL, stats_from_sums
 from marquee.plans import refresh, reports
+from marquee.sources.changelog import ChangeLog
 from marquee.sources.landed import RATINGS_COLUMNS, write_parquet
 from marquee.sources.snapshots import SnapshotTable
 
@@ -68,21 +68,16 @@ def per_film_sums(ratings_stream: DataFrame) -> DataFrame:
     )
 
 
-def _replace_by_key(stored: DataFrame, changed: DataFrame, key: str) -> DataFrame:
-    """Rows of ``stored`` whose key is not in ``changed`` (NULL keys equal),
-    plus all rows of ``changed``."""
-    keys = changed.select(F.col(key).alias("_changed_key"))
-    kept = stored.join(keys, stored[key].eqNullSafe(keys["_changed_key"]), "left_anti")
-    return kept.unionByName(changed)
-
-
 @dataclass
 class StreamTarget:
-    """Where a streaming job keeps its stored table and its progress."""
+    """Where a streaming job keeps its stored tables and its progress."""
 
     table: str
     checkpoint: str
 
+    def log(self, spark: SparkSession, part: str, keys) -> ChangeLog:
+        return ChangeLog(spark, f"{self.table}/{part}", keys)
+
 
 def _run(writer, target: StreamTarget, available_now: bool, processing_time: str | None):
     writer = writer.option("checkpointLocation", target.checkpoint)
@@ -97,6 +92,10 @@ def _run(writer, target: StreamTarget, available_now: bool, processing_time: str
 # Per-film rating figures
 # ---------------------------------------------------------------------------
 
+STATS = "stats"
+SILVER = "silver"
+BOARD = "board"
+
 
 def start_rating_stats(
     ratings_stream: DataFrame,
@@ -106,16 +105,10 @@ def start_rating_stats(
 ):
     """Keep per-film rating count and mean current in the stored table at
     ``target.table``. Returns the running StreamingQuery."""
-    spark = ratings_stream.sparkSession
-    table = SnapshotTable(spark, target.table)
+    stats_log = target.log(ratings_stream.sparkSession, STATS, ["movieId"])
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        name = f"batch-{batch_id}"
-        if table.has_applied(name):
-            return
-        stored = table.read(refresh.STATS)
-        sums = batch if stored is None else _replace_by_key(stored, batch, "movieId")
-        table.commit({refresh.STATS: sums}, name)
+        stats_log.append(batch, batch_id)
 
     writer = per_film_sums(ratings_stream).writeStream.outputMode("update").foreachBatch(fold)
     return _run(writer, target, available_now, processing_time)
@@ -123,15 +116,13 @@ def start_rating_stats(
 
 def stored_rating_stats(spark: SparkSession, target: StreamTarget) -> DataFrame:
     """Current per-film count and mean of a :func:`start_rating_stats` job."""
-    return stats_from_sums(SnapshotTable(spark, target.table).read(refresh.STATS))
+    return stats_from_sums(target.log(spark, STATS, ["movieId"]).current())
 
 
 # ---------------------------------------------------------------------------
 # Curated table and best-film boards
 # ---------------------------------------------------------------------------
 
-BOARD = "board"
-
 
 def start_curated(
     ratings_stream: DataFrame,
@@ -141,39 +132,27 @@ def start_curated(
     available_now: bool = True,
     processing_time: str | None = None,
 ):
-    """Keep the typed curated table current in the stored table, rebuilding
-    the rows of the films each batch touches.
+    """Keep the typed curated table current: each batch logs the per-film
+    figures it changed and the rebuilt curated rows of those films.
 
     With ``board_group`` ("year" or "genre"), also keep a best-film board:
-    the groups of the touched films are re-ranked over the updated curated
-    table and their board rows replaced; other groups stay as stored.
+    the groups of the touched films are re-ranked over the current curated
+    rows of just those groups, and their board rows are logged; other groups
+    keep their rows.
     """
     spark = ratings_stream.sparkSession
-    table = SnapshotTable(spark, target.table)
+    stats_log = target.log(spark, STATS, ["movieId"])
+    silver_log = target.log(spark, SILVER, ["movie_id"])
+    board_log = target.log(spark, BOARD, [board_group]) if board_group else None
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        name = f"batch-{batch_id}"
-        if table.has_applied(name):
-            return
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            stored_sums = table.read(refresh.STATS)
-            sums = batch if stored_sums is None else _replace_by_key(stored_sums, batch, "movieId")
-            rebuilt = typed_silver_from_stats(movies_raw, stats_from_sums(batch)).select(
-                *SILVER_COLUMNS
-            )
-            stored_silver = table.read(refresh.SILVER)
-            if stored_silver is None:
-                silver = rebuilt
-            else:
-                touched = batch.select(F.col("movieId").alias("movie_id")).where(
-                    F.col("movie_id").isNotNull()
-                )
-                silver = stored_silver.join(touched, "movie_id", "left_anti").unionByName(rebuilt)
-            parts = {refresh.STATS: sums, refresh.SILVER: silver}
-            if board_group:
-                parts[BOARD] = _updated_board(table.read(BOARD), silver, rebuilt, board_group)
-            table.commit(parts, name)
+            stats_log.append(batch, batch_id)
+            rebuilt = typed_silver_from_stats(movies_raw, stats_from_sums(batch))
+            silver_log.append(rebuilt.select(*SILVER_COLUMNS), batch_id)
+            if board_log is not None:
+                _log_board(silver_log, board_log, board_group, batch_id)
         finally:
             batch.unpersist()
 
@@ -181,23 +160,26 @@ def start_curated(
     return _run(writer, target, available_now, processing_time)
 
 
-def _updated_board(board: DataFrame | None, silver: DataFrame, rebuilt: DataFrame, group: str):
-    rows = silver if group != "year" else silver.where(F.col("year").isNotNull())
-    if board is None:
-        return reports.best_per_group(rows, group)
-    affected = rebuilt.select(group).where(F.col(group).isNotNull()).distinct()
-    reranked = reports.best_per_group(rows.join(affected, group, "left_semi"), group)
-    return board.join(affected, group, "left_anti").unionByName(reranked)
+def _log_board(silver_log: ChangeLog, board_log: ChangeLog, group: str, batch_id: int) -> None:
+    log = silver_log.log()
+    touched = log.where(F.col("batch") == batch_id).select(group)
+    if group == "year":
+        touched = touched.where(F.col("year").isNotNull())
+    affected = [row[group] for row in touched.distinct().collect()]
+    if not affected:
+        return
+    rows = silver_log.current(where=F.col(group).isin(affected))
+    board_log.append(reports.best_per_group(rows, group), batch_id)
 
 
 def stored_curated(spark: SparkSession, target: StreamTarget) -> DataFrame:
     """Current typed curated table of a :func:`start_curated` job."""
-    return SnapshotTable(spark, target.table).read(refresh.SILVER).select(*SILVER_COLUMNS)
+    return target.log(spark, SILVER, ["movie_id"]).current().select(*SILVER_COLUMNS)
 
 
 def stored_board(spark: SparkSession, target: StreamTarget, group: str) -> DataFrame:
     """Current best-film board of a :func:`start_curated` job, in report order."""
-    board = SnapshotTable(spark, target.table).read(BOARD)
+    board = target.log(spark, BOARD, [group]).current()
     ordering = F.col(group).desc() if group == "year" else F.col(group).asc()
     return board.select(group, *reports.REPORT_COLUMNS).orderBy(ordering)
 
@@ -242,6 +224,8 @@ def start_quarantine(
 # Latest rating per (user, film)
 # ---------------------------------------------------------------------------
 
+DELIVERED = "delivered"
+
 
 def start_upsert_latest(
     ratings_stream: DataFrame,
@@ -249,17 +233,31 @@ def start_upsert_latest(
     available_now: bool = True,
     processing_time: str | None = None,
 ):
-    """Upsert each batch of a later delivery into the latest-ratings store at
-    ``target.table`` (created beforehand from the history)."""
+    """Upsert a later delivery, batch by batch, onto the latest-ratings store
+    at ``target.table`` (created beforehand from the history).
+
+    Each batch logs its valid rows; the stored table is the latest valid
+    rating per (user, film) over the history and every logged row, which does
+    not depend on arrival order.
+    """
     spark = ratings_stream.sparkSession
+    delivered = target.log(spark, DELIVERED, ["user_id", "movie_id"])
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        refresh.upsert_latest(spark, target.table, batch, f"batch-{batch_id}")
+        delivered.append(refresh.with_origin(batch, refresh.FROM_DELIVERY), batch_id)
 
     writer = ratings_stream.select(*RATINGS_COLUMNS).writeStream.foreachBatch(fold)
     return _run(writer, target, available_now, processing_time)
 
 
+def stored_latest(spark: SparkSession, target: StreamTarget) -> DataFrame:
+    """Current latest ratings of a :func:`start_upsert_latest` job."""
+    history = SnapshotTable(spark, f"{target.table}/history").read(refresh.LATEST)
+    logged = target.log(spark, DELIVERED, ["user_id", "movie_id"]).log()
+    rows = history if logged is None else history.unionByName(logged.drop("batch"))
+    return refresh.latest_per_pair(rows).select(*refresh.LATEST_COLUMNS)
+
+
 # ---------------------------------------------------------------------------
 # Reference statements (DuckDB): once every row has been consumed, each job's
 # stored result equals the batch result over the whole delivery.

@@ -11,7 +11,7 @@ import pytest
 from marquee.operators import quality
 from marquee.plans import refresh, reports, runs
 from marquee.sources.landed import read_parquet, write_parquet
-from marquee.sources.snapshots import SnapshotTable
+from marquee.sources.changelog import ChangeLog
 from marquee.streaming import ratings as streams
 from tests.helpers import collect, normalise, reference_rows
 
@@ -54,11 +54,14 @@ def test_board_and_curated_table_after_batches(spark, tables, scratch):
     assert collect(streams.stored_board(spark, target, "year")) == collect(runs.best_by_year(spark, tables))
 
 
-def test_replayed_batch_is_not_counted_twice(spark, tables, scratch):
-    table = SnapshotTable(spark, os.path.join(scratch, "table"))
-    table.commit({refresh.STATS: spark.range(2).withColumnRenamed("id", "movieId")}, "batch-0")
-    assert table.has_applied("batch-0")
-    assert table.version() == 0
+def test_replayed_batch_is_not_counted_twice(spark, scratch):
+    log = ChangeLog(spark, os.path.join(scratch, "log"), ["movieId"])
+    first = spark.createDataFrame([(1, 2), (2, 5), (None, 1)], "movieId int, n int")
+    second = spark.createDataFrame([(2, 7)], "movieId int, n int")
+    log.append(first, 0)
+    log.append(second, 1)
+    log.append(second, 1)  # replayed after a restart
+    assert sorted(collect(log.current()), key=str) == sorted([(1, 2), (2, 7), (None, 1)], key=str)
 
 
 def test_quarantine_stream_matches_batch_validation(spark, tables, scratch):
@@ -80,9 +83,9 @@ def test_upsert_stream_matches_batch_merge(spark, tables, scratch):
     source = os.path.join(scratch, "incoming")
     _land(runs.new_ratings(spark, tables), source, "a", 3)
     target = streams.StreamTarget(os.path.join(scratch, "table"), os.path.join(scratch, "checkpoint"))
-    refresh.create_latest_store(spark, target.table, runs.ratings(spark, tables))
+    refresh.create_latest_store(spark, os.path.join(target.table, "history"), runs.ratings(spark, tables))
     streams.start_upsert_latest(_stream(spark, source), target).awaitTermination()
-    got = normalise(collect(refresh.latest_ratings(SnapshotTable(spark, target.table))))
+    got = normalise(collect(streams.stored_latest(spark, target)))
     assert got == normalise(reference_rows(tables, refresh.RATINGS_UPSERT_LATEST_REFERENCE_SQL))
 
 
