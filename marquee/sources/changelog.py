@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.sources.landed import write_parquet
@@ -48,17 +48,17 @@ class ChangeLog:
             return None
         return self.spark.read.option("basePath", self.path).parquet(self.path)
 
-    def current(self, where: Column | None = None) -> DataFrame | None:
-        """The current rows: per key, the rows of the newest batch that wrote
-        the key. ``where`` restricts the log before the per-key choice and
-        must only test columns that are fixed for a key."""
-        log = self.log()
-        if log is None:
-            return None
-        if where is not None:
-            log = log.where(where)
+    def newest(self, log: DataFrame) -> DataFrame:
+        """Fold rows of the log (all of it, or a subset holding every version
+        of the keys it covers) to the rows of the newest batch per key."""
         # rank() = 1 keeps every row of the newest batch of a key; the filter on
         # the rank lets each task drop older rows before the shuffle.
         newest = Window.partitionBy(*self.keys).orderBy(F.col(BATCH).desc())
         ranked = log.withColumn("_age", F.rank().over(newest))
         return ranked.where(F.col("_age") == 1).drop(BATCH, "_age")
+
+    def current(self) -> DataFrame | None:
+        """The current rows: per key, the rows of the newest batch that wrote
+        the key; None before the first batch."""
+        log = self.log()
+        return None if log is None else self.newest(log)

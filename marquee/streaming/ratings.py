@@ -161,15 +161,15 @@ def start_curated(
 
 
 def _log_board(silver_log: ChangeLog, board_log: ChangeLog, group: str, batch_id: int) -> None:
+    """Re-rank the groups of the films this batch touched and log their rows.
+
+    A film's year and genres never change, so restricting the curated log to
+    the affected groups keeps every version of the films in those groups.
+    """
     log = silver_log.log()
-    touched = log.where(F.col("batch") == batch_id).select(group)
-    if group == "year":
-        touched = touched.where(F.col("year").isNotNull())
-    affected = [row[group] for row in touched.distinct().collect()]
-    if not affected:
-        return
-    rows = silver_log.current(where=F.col(group).isin(affected))
-    board_log.append(reports.best_per_group(rows, group), batch_id)
+    affected = log.where(F.col("batch") == batch_id).select(group).distinct()
+    in_groups = log.join(affected, group, "left_semi")
+    board_log.append(reports.best_per_group(silver_log.newest(in_groups), group), batch_id)
 
 
 def stored_curated(spark: SparkSession, target: StreamTarget) -> DataFrame:
