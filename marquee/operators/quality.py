@@ -403,3 +403,31 @@ WITH pieces AS (
 SELECT genre, count(DISTINCT row_id) AS movie_rows, count(*) AS piece_count
 FROM pieces GROUP BY genre
 """
+
+
+def monthly_activity(ratings_raw: DataFrame) -> DataFrame:
+    """Per calendar month (UTC) of the rating time: readable ratings, distinct
+    raters and the mean score; rows whose time or score does not read are
+    left out. The month is computed from the epoch seconds arithmetically, so
+    it does not depend on the session time zone."""
+    rows = ratings_raw.select(
+        "userId",
+        int64("timestamp").alias("rated_at"),
+        float32("rating").alias("value"),
+    ).where(F.col("rated_at").isNotNull() & F.col("value").isNotNull())
+    month = F.trunc(F.date_from_unix_date(F.floor(F.col("rated_at") / 86400).cast("int")), "month")
+    return rows.groupBy(month.alias("month")).agg(
+        F.count(F.lit(1)).alias("ratings"),
+        F.countDistinct("userId").alias("raters"),
+        F.avg("value").alias("mean_rating"),
+    )
+
+
+RATING_ACTIVITY_BY_MONTH_REFERENCE_SQL = f"""
+SELECT date_trunc('month', DATE '1970-01-01' + CAST(floor(rated_at / 86400) AS INTEGER))::DATE AS month,
+       count(*) AS ratings, count(DISTINCT "userId") AS raters, avg(CAST(value AS DOUBLE)) AS mean_rating
+FROM (SELECT "userId", {reference_int64('"timestamp"')} AS rated_at,
+             {reference_float32("rating")} AS value FROM ratings_raw)
+WHERE rated_at IS NOT NULL AND value IS NOT NULL
+GROUP BY 1
+"""

@@ -373,3 +373,52 @@ LISTING_BY_YEAR_REFERENCE_SQL = _listing_reference("year", None)
 LISTING_BY_GENRE_REFERENCE_SQL = _listing_reference("genre", None)
 LISTING_ACTION_BY_YEAR_REFERENCE_SQL = _listing_reference("year", "Action")
 LISTING_ROMANCE_BY_YEAR_REFERENCE_SQL = _listing_reference("year", "Romance")
+
+
+# ---------------------------------------------------------------------------
+# Vote-weighted best film per year
+# ---------------------------------------------------------------------------
+
+
+def best_by_year_weighted(silver: DataFrame, min_votes: float = 10.0) -> DataFrame:
+    """Best film of each release year by a vote-weighted mean, so that a film
+    with one 5.0 vote no longer beats films with hundreds of 4.9s.
+
+    weighted = (v * R + m * C) / (v + m), where v is the film's readable
+    rating count, R its mean, m = ``min_votes`` and C the mean of all readable
+    ratings of the curated films (each film counted once). A film without a
+    readable rating gets C. Ties: higher count, then film id and name.
+    The catalogue-wide mean C is a scalar subquery, computed once.
+    """
+    films = rated_films(silver)
+    overall = films.select(
+        (F.sum(F.col("rating_avg") * F.col("rating_count")) / F.sum("rating_count"))
+    ).scalar()
+    v = F.col("rating_count").cast("double")
+    weighted = F.when(
+        F.col("rating_count") > 0, (v * F.col("rating_avg") + F.lit(min_votes) * overall) / (v + F.lit(min_votes))
+    ).otherwise(overall)
+    rows = films.where(F.col("year").isNotNull()).withColumn("weighted_rating", weighted)
+    order = by_rating(avg="weighted_rating")
+    winners = top_n_per_group(rows, ["year"], order)
+    return winners.select(
+        "year", "movie_name", "weighted_rating", "rating_avg", "rating_count"
+    ).orderBy(F.col("year").desc())
+
+
+BEST_BY_YEAR_WEIGHTED_REFERENCE_SQL = f"""
+WITH silver AS ({TYPED_SILVER_REFERENCE_SQL}),
+films AS (SELECT DISTINCT movie_id, movie_name, year, rating_count, rating_avg FROM silver),
+overall AS (SELECT sum(rating_avg * rating_count) / sum(rating_count) AS c FROM films),
+weighted AS (
+  SELECT f.*, CASE WHEN rating_count > 0
+                   THEN (rating_count * rating_avg + 10.0 * o.c) / (rating_count + 10.0)
+                   ELSE o.c END AS weighted_rating
+  FROM films f, overall o WHERE year IS NOT NULL
+)
+SELECT year, movie_name, weighted_rating, rating_avg, rating_count
+FROM weighted
+QUALIFY row_number() OVER (PARTITION BY year ORDER BY weighted_rating DESC NULLS LAST,
+        rating_count DESC NULLS LAST, movie_id ASC NULLS LAST, movie_name ASC NULLS LAST) = 1
+ORDER BY year DESC
+"""

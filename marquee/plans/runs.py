@@ -464,3 +464,14 @@ def top10_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
     films = quality.catalogue_ids(movies(spark, tables_dir))
     return recommend.recommend_unrated(model, films, rated, k=10)
+
+
+# -- added reports --------------------------------------------------------------
+
+
+def best_by_year_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.best_by_year_weighted(typed_silver(spark, tables_dir), min_votes=10.0)
+
+
+def rating_activity_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.monthly_activity(ratings(spark, tables_dir))
