@@ -1,20 +1,26 @@
 """Folding later ratings deliveries into stored tables.
 
-Two stored tables are maintained incrementally, each a
-:class:`~marquee.sources.snapshots.SnapshotTable`:
-
-* the curated store keeps the typed curated table together with the per-film
-  count and sum of readable ratings it was built from. Counts and sums add up
-  across deliveries (a mean does not), so a delivery is merged by adding its
-  per-film figures and rebuilding the curated rows of the films it touches;
-  rows of every other film are carried over as stored.
-* the latest-ratings store keeps each user's latest valid rating per film,
-  with the delivery it came from so that ties resolve the same way whatever
-  order deliveries arrive in.
-
-Each change is recorded with a delivery name. Applying a delivery that is
-already recorded changes nothing, and a stop during a change leaves the
-previous version in place, so the change can be rerun.
+A stored table here is a commit log plus layers. Layer 0 is built from the
+history; every later delivery writes one more layer holding only what it
+changed, then appends a commit row naming the delivery. Readers fold the
+committed layers. So:
+
+* a delivery costs as much as the films (or rating pairs) it touches, and rows
+  of untouched films stay, as stored, in the files they were written to;
+* a stop before the commit row lands leaves an uncommitted layer that readers
+  ignore and a rerun overwrites;
+* a delivery already named in the commit log is skipped, so applying it twice
+  changes nothing.
+
+Two stores exist:
+
+* the curated store keeps per-film counts and sums of readable ratings
+  (which, unlike means, add up across deliveries) and the typed curated rows
+  built from them; a delivery's layer holds the new figures and rebuilt rows
+  of the films it touches, and readers take each film's newest layer;
+* the latest-ratings store keeps valid ratings with their origin (history or
+  later delivery); readers keep each (user, film)'s latest rating, which does
+  not depend on the order deliveries arrive in.
 """
 
 from __future__ import annotations
@@ -22,15 +28,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.ranking import top_n_per_group
-from marquee.operators.silver import SILVER_COLUMNS, typed_silver_from_stats
 from marquee.functions.parsing import (
     reference_float32,
     reference_int32,
     reference_int64,
     reference_on_half_star_scale,
 )
-from marquee.operators.silver import typed_silver_reference_sql
+from marquee.operators.ranking import top_n_per_group
+from marquee.operators.silver import (
+    SILVER_COLUMNS,
+    typed_silver_from_stats,
+    typed_silver_reference_sql,
+)
 from marquee.operators.stats import (
     merge_sums,
     rating_sums,
@@ -38,12 +47,13 @@ from marquee.operators.stats import (
     stats_from_sums,
     valid_ratings,
 )
+from marquee.sources.changelog import BATCH, ChangeLog
 from marquee.sources.snapshots import SnapshotTable
 
-
 STATS = "stats"
 SILVER = "silver"
 LATEST = "latest"
+HISTORY = "history"
 
 # Origin of a rating in the latest-ratings store: the history it was built
 # from, or a later delivery (which wins ties on time).
@@ -51,62 +61,98 @@ FROM_HISTORY = 0
 FROM_DELIVERY = 1
 
 
+class LayeredStore:
+    """Committed layers of one or more keyed parts under ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str, parts: dict[str, list[str]]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.commits = SnapshotTable(spark, self.path)
+        self.parts = {name: ChangeLog(spark, f"{self.path}/{name}", keys) for name, keys in parts.items()}
+
+    def version(self) -> int:
+        """Number of the newest committed layer, -1 before the first."""
+        return self.commits.version()
+
+    def has_applied(self, delivery: str) -> bool:
+        return self.commits.has_applied(delivery)
+
+    def write_layer(self, layer: dict[str, DataFrame], delivery: str) -> None:
+        """Write the next layer's parts, then commit it under ``delivery``."""
+        number = self.version() + 1
+        for name, rows in layer.items():
+            self.parts[name].append(rows, number)
+        self.commits.commit({}, delivery)
+
+    def committed(self, name: str) -> DataFrame | None:
+        """Every committed row of part ``name``, with its layer as ``batch``."""
+        log = self.parts[name].log()
+        if log is None:
+            return None
+        return log.where(F.col(BATCH) <= self.version())
+
+    def newest(self, name: str) -> DataFrame | None:
+        """Part ``name`` as of the newest commit: the newest layer's rows per key."""
+        rows = self.committed(name)
+        return None if rows is None else self.parts[name].newest(rows)
+
+
 # ---------------------------------------------------------------------------
 # Curated store: typed curated table plus per-film counts and sums
 # ---------------------------------------------------------------------------
 
 
+def curated_store(spark: SparkSession, path: str) -> LayeredStore:
+    return LayeredStore(spark, path, {STATS: ["movieId"], SILVER: ["movie_id"]})
+
+
 def create_curated_store(
     spark: SparkSession, path: str, movies_raw: DataFrame, ratings_raw: DataFrame,
-    delivery: str = "history",
-) -> SnapshotTable:
-    """Build the curated store from the catalogue and the ratings history.
-    Nothing is done if ``delivery`` is already recorded."""
-    table = SnapshotTable(spark, path)
-    if not table.has_applied(delivery):
+    delivery: str = HISTORY,
+) -> LayeredStore:
+    """Build the curated store's first layer from the catalogue and the
+    ratings history. Nothing is done if ``delivery`` is already recorded."""
+    store = curated_store(spark, path)
+    if not store.has_applied(delivery):
         sums = rating_sums(ratings_raw)
         silver = typed_silver_from_stats(movies_raw, stats_from_sums(sums))
-        table.commit({STATS: sums, SILVER: silver}, delivery)
-    return table
+        store.write_layer({STATS: sums, SILVER: silver.select(*SILVER_COLUMNS)}, delivery)
+    return store
 
 
 def merge_delivery_into_curated(
     spark: SparkSession, path: str, movies_raw: DataFrame, delivery_raw: DataFrame, delivery: str
-) -> SnapshotTable:
+) -> LayeredStore:
     """Fold a ratings delivery into the curated store, as if it had been part
     of the ratings the store was built from.
 
-    Films the delivery touches get new figures and rebuilt curated rows (films
-    rated only in the delivery appear); all other curated rows stay as stored.
+    The layer holds, for the films the delivery touches, their new counts and
+    sums and their rebuilt curated rows (films rated only in the delivery
+    appear). All other films keep their stored rows.
     """
-    table = SnapshotTable(spark, path)
-    if table.has_applied(delivery):
-        return table
-    stored_sums = table.read(STATS)
-    stored_silver = table.read(SILVER)
-    if stored_sums is None or stored_silver is None:
+    store = curated_store(spark, path)
+    if store.has_applied(delivery):
+        return store
+    stored = store.newest(STATS)
+    if stored is None:
         raise ValueError(f"no curated store at {path}; create it first")
     delta = rating_sums(delivery_raw)
-    sums = merge_sums(stored_sums, delta)
-    touched = delta.select(F.col("movieId").alias("movie_id")).where(F.col("movie_id").isNotNull())
-    touched_figures = sums.join(
-        touched.withColumnRenamed("movie_id", "movieId"), "movieId", "left_semi"
-    )
-    rebuilt = typed_silver_from_stats(movies_raw, stats_from_sums(touched_figures))
-    kept = stored_silver.join(touched, "movie_id", "left_anti")
-    silver = kept.unionByName(rebuilt.select(*SILVER_COLUMNS))
-    table.commit({STATS: sums, SILVER: silver}, delivery)
-    return table
-
-
-def curated_silver(table: SnapshotTable) -> DataFrame:
+    keys = delta.select(F.col("movieId").alias("_touched"))
+    previous = stored.join(keys, stored["movieId"].eqNullSafe(keys["_touched"]), "left_semi")
+    figures = merge_sums(previous, delta)
+    rebuilt = typed_silver_from_stats(movies_raw, stats_from_sums(figures))
+    store.write_layer({STATS: figures, SILVER: rebuilt.select(*SILVER_COLUMNS)}, delivery)
+    return store
+
+
+def curated_silver(store: LayeredStore) -> DataFrame:
     """The stored typed curated table, in its column order."""
-    return table.read(SILVER).select(*SILVER_COLUMNS)
+    return store.newest(SILVER).select(*SILVER_COLUMNS)
 
 
-def curated_stats(table: SnapshotTable) -> DataFrame:
+def curated_stats(store: LayeredStore) -> DataFrame:
     """The stored per-film count and mean (NULL id one group)."""
-    return stats_from_sums(table.read(STATS))
+    return stats_from_sums(store.newest(STATS))
 
 
 # ---------------------------------------------------------------------------
@@ -136,35 +182,43 @@ def with_origin(ratings_raw: DataFrame, origin: int) -> DataFrame:
     return valid_ratings(ratings_raw).withColumn("origin", F.lit(origin))
 
 
+def latest_store(spark: SparkSession, path: str) -> LayeredStore:
+    return LayeredStore(spark, path, {LATEST: ["user_id", "movie_id"]})
+
+
 def create_latest_store(
-    spark: SparkSession, path: str, ratings_raw: DataFrame, delivery: str = "history"
-) -> SnapshotTable:
-    """Build the latest-ratings store from the valid rows of the history."""
-    table = SnapshotTable(spark, path)
-    if not table.has_applied(delivery):
-        table.commit({LATEST: latest_per_pair(with_origin(ratings_raw, FROM_HISTORY))}, delivery)
-    return table
+    spark: SparkSession, path: str, ratings_raw: DataFrame, delivery: str = HISTORY
+) -> LayeredStore:
+    """Build the latest-ratings store's first layer from the valid rows of the
+    history (already reduced to the latest per pair)."""
+    store = latest_store(spark, path)
+    if not store.has_applied(delivery):
+        store.write_layer({LATEST: latest_per_pair(with_origin(ratings_raw, FROM_HISTORY))}, delivery)
+    return store
 
 
 def upsert_latest(
     spark: SparkSession, path: str, delivery_raw: DataFrame, delivery: str
-) -> SnapshotTable:
+) -> LayeredStore:
     """Merge the valid rows of a delivery into the latest-ratings store by
     (user, film): newer ratings replace stored ones, new pairs are inserted."""
-    table = SnapshotTable(spark, path)
-    if table.has_applied(delivery):
-        return table
-    stored = table.read(LATEST)
-    if stored is None:
+    store = latest_store(spark, path)
+    if store.has_applied(delivery):
+        return store
+    if store.version() < 0:
         raise ValueError(f"no latest-ratings store at {path}; create it first")
-    merged = latest_per_pair(stored.unionByName(with_origin(delivery_raw, FROM_DELIVERY)))
-    table.commit({LATEST: merged}, delivery)
-    return table
+    store.write_layer({LATEST: latest_per_pair(with_origin(delivery_raw, FROM_DELIVERY))}, delivery)
+    return store
+
+
+def latest_rows(store: LayeredStore) -> DataFrame:
+    """Every committed rating of the store, with its origin."""
+    return store.committed(LATEST).drop(BATCH)
 
 
-def latest_ratings(table: SnapshotTable) -> DataFrame:
+def latest_ratings(store: LayeredStore) -> DataFrame:
     """The stored latest ratings: user_id, movie_id, rating, rated_at."""
-    return table.read(LATEST).select(*LATEST_COLUMNS)
+    return latest_per_pair(latest_rows(store)).select(*LATEST_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

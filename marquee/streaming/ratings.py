@@ -32,7 +32,6 @@ from marquee.operators.stats import RATING_STATS_REFERENCE_SQL, stats_from_sums
 from marquee.plans import refresh, reports
 from marquee.sources.changelog import ChangeLog
 from marquee.sources.landed import RATINGS_COLUMNS, write_parquet
-from marquee.sources.snapshots import SnapshotTable
 
 RAW_RATINGS_SCHEMA = "userId string, movieId string, rating string, timestamp string"
 
@@ -252,7 +251,7 @@ def start_upsert_latest(
 
 def stored_latest(spark: SparkSession, target: StreamTarget) -> DataFrame:
     """Current latest ratings of a :func:`start_upsert_latest` job."""
-    history = SnapshotTable(spark, f"{target.table}/history").read(refresh.LATEST)
+    history = refresh.latest_rows(refresh.latest_store(spark, f"{target.table}/history"))
     logged = target.log(spark, DELIVERED, ["user_id", "movie_id"]).log()
     rows = history if logged is None else history.unionByName(logged.drop("batch"))
     return refresh.latest_per_pair(rows).select(*refresh.LATEST_COLUMNS)

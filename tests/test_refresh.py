@@ -10,8 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.plans import refresh, runs
-from marquee.sources.landed import write_parquet
-from marquee.sources.snapshots import SnapshotTable
 from tests.helpers import collect, normalise, reference_rows
 
 
@@ -47,8 +45,9 @@ def test_stop_before_commit_leaves_previous_version(spark, tables, scratch):
                               runs.new_ratings(spark, tables))
     table = refresh.create_curated_store(spark, store, movies, ratings)
     expected_before = normalise(collect(refresh.curated_silver(table)))
-    # A stopped update: a snapshot folder was written but never committed.
-    write_parquet(ratings.limit(3), os.path.join(store, "snapshots", "stopped", "silver"))
+    # A stopped update: the next layer was written but never committed.
+    stale = refresh.curated_silver(table).limit(3).withColumn("rating_count", F.lit(999).cast("bigint"))
+    table.parts[refresh.SILVER].append(stale, table.version() + 1)
     assert normalise(collect(refresh.curated_silver(table))) == expected_before
     refresh.merge_delivery_into_curated(spark, store, movies, later, "later")
     assert normalise(collect(refresh.curated_silver(table))) == normalise(
@@ -66,6 +65,6 @@ def test_upsert_latest_ignores_delivery_order(spark, tables, scratch):
         for i in order:
             refresh.upsert_latest(spark, store, halves[i], f"half-{i}")
         refresh.upsert_latest(spark, store, halves[order[-1]], f"half-{order[-1]}")
-        results.append(normalise(collect(refresh.latest_ratings(SnapshotTable(spark, store)))))
+        results.append(normalise(collect(refresh.latest_ratings(refresh.latest_store(spark, store)))))
     assert results[0] == results[1]
     assert results[0] == normalise(reference_rows(tables, refresh.RATINGS_UPSERT_LATEST_REFERENCE_SQL))
