@@ -1,18 +1,18 @@
-"""Stored tables that change by whole, committed snapshots.
+"""A commit log for stored tables, with optional whole snapshots.
 
-Refresh jobs update a stored table when a new delivery arrives. Plain Parquet
-has no transactions, so a stored table here is a folder of immutable snapshots
-plus an append-only commit log:
+Plain Parquet has no transactions, so stored tables that change when a
+delivery arrives publish each change with an append-only commit log:
 
-    <table>/snapshots/<id>/<part>/   complete Parquet data of one version
     <table>/commits/                 one small Parquet file per commit
-
-A change first writes a complete new snapshot, then appends one commit row
-naming it and the delivery it applied. Readers follow the newest commit. A stop
-before the commit row lands leaves the previous version current, so the change
-can simply be rerun; because each commit records its delivery, applying the
-same delivery again is recognised and skipped. Old snapshots are kept, which
-also lets a reader pinned to an older version finish.
+    <table>/snapshots/<id>/<part>/   complete Parquet data of one version, if any
+
+A change first writes its data (a complete snapshot here, or a layer of a
+:class:`~marquee.plans.refresh.LayeredStore`), then appends one commit row
+naming the delivery it applied; the row's version number is what readers
+follow. A stop before the commit row lands leaves the previous version
+current, so the change can simply be rerun; because each commit records its
+delivery, applying the same delivery again is recognised and skipped. One
+writer per table is assumed.
 """
 
 from __future__ import annotations
