@@ -134,3 +134,11 @@ SELECT m."movieId" AS movie_id, m.title AS movie_name,
 FROM movies_raw m
 JOIN ({RATING_STATS_RAW_KEY_REFERENCE_SQL}) r ON m."movieId" = r."movieId"
 """
+
+# Column names and type names of the typed curated table, in order.
+SILVER_SCHEMA_REFERENCE_SQL = """
+SELECT col_name, data_type FROM (VALUES (1, 'movie_id', 'int'), (2, 'movie_name', 'string'), (3, 'year', 'int'),
+                      (4, 'genre', 'string'), (5, 'rating_count', 'bigint'), (6, 'rating_avg', 'double'))
+       AS t(position, col_name, data_type)
+ORDER BY position
+"""
