@@ -86,3 +86,19 @@ def test_silver_sample_is_seeded_and_sized(spark, data_dir):
     total = runs.typed_silver(spark, tables).count()
     expected = 0.01 * total
     assert abs(len(rows) - expected) <= 5 * expected ** 0.5 + 5
+
+
+def test_rerun_after_a_stop_leaves_one_complete_copy(spark, data_dir, scratch):
+    from marquee.plans import jobs
+
+    tables = os.path.join(data_dir, "sf0.001")
+    out = os.path.join(scratch, "job")
+    # A stopped earlier run: part of a different table was left in the folder.
+    write_parquet(spark.range(7).withColumnRenamed("id", "leftover"), os.path.join(out, "silver"))
+    result = jobs.typed_etl_job(
+        spark, f"{tables}/movies_raw.parquet", f"{tables}/ratings_raw.parquet", out,
+        view="io_rerun_view", run_reports=False,
+    )
+    expected = normalise(collect(runs.typed_silver(spark, tables)))
+    assert normalise(collect(result.silver)) == expected
+    assert [f.name for f in result.silver.schema.fields] == list(SILVER_COLUMNS)
