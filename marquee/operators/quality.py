@@ -10,7 +10,6 @@ aggregation first, so hot values never concentrate raw rows in one task.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,19 +95,19 @@ def ratings_validated(ratings_raw: DataFrame, movies_raw: DataFrame) -> DataFram
 def split_and_store_ratings(
     ratings_raw: DataFrame, movies_raw: DataFrame, clean_path: str, quarantine_path: str
 ) -> None:
-    """Validate ratings once and store both outcomes, replacing earlier content:
+    """Validate ratings and store both outcomes, replacing earlier content:
     passing rows typed at ``clean_path``, failing rows with their reason at
     ``quarantine_path``. Every input row lands in exactly one of the two.
 
-    The classification is computed once and kept (memory, spilling to disk)
-    for the two writes, so the raw input is scanned and joined only once.
+    Each output is its own pass over the input. The classification is
+    deterministic, so the two passes split the rows exactly. Recomputing it
+    (a columnar scan, column expressions and a lookup of catalogue ids) costs
+    less than keeping a full classified copy of the ratings on executor
+    disks between the writes.
     """
-    classified = classify_ratings(ratings_raw, movies_raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_parquet(quarantined(classified), quarantine_path)
-        write_parquet(validated(classified), clean_path)
-    finally:
-        classified.unpersist()
+    classified = classify_ratings(ratings_raw, movies_raw)
+    write_parquet(quarantined(classified), quarantine_path)
+    write_parquet(validated(classified), clean_path)
 
 
 def movies_flaws(movies_raw: DataFrame) -> DataFrame:
