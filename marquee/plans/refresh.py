@@ -62,13 +62,23 @@ FROM_DELIVERY = 1
 
 
 class LayeredStore:
-    """Committed layers of one or more keyed parts under ``path``."""
+    """Committed layers of one or more keyed parts under ``path``.
 
-    def __init__(self, spark: SparkSession, path: str, parts: dict[str, list[str]]):
+    ``parts`` maps a part name to its key columns, or to (keys, fold) when
+    the current rows are not simply the newest layer's rows per key. Every
+    ``compact_every``-th layer holds the whole folded part, so reads never
+    fold more than that many layers.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, parts: dict, compact_every: int = 10):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.compact_every = compact_every
         self.commits = SnapshotTable(spark, self.path)
-        self.parts = {name: ChangeLog(spark, f"{self.path}/{name}", keys) for name, keys in parts.items()}
+        self.parts = {}
+        for name, spec in parts.items():
+            keys, fold = spec if isinstance(spec, tuple) else (spec, None)
+            self.parts[name] = ChangeLog(spark, f"{self.path}/{name}", keys, fold)
 
     def version(self) -> int:
         """Number of the newest committed layer, -1 before the first."""
@@ -81,20 +91,18 @@ class LayeredStore:
         """Write the next layer's parts, then commit it under ``delivery``."""
         number = self.version() + 1
         for name, rows in layer.items():
-            self.parts[name].append(rows, number)
+            self.parts[name].append(rows, number, self.compact_every)
         self.commits.commit({}, delivery)
 
     def committed(self, name: str) -> DataFrame | None:
-        """Every committed row of part ``name``, with its layer as ``batch``."""
-        log = self.parts[name].log()
-        if log is None:
-            return None
-        return log.where(F.col(BATCH) <= self.version())
+        """Committed rows of part ``name`` from its newest full layer on, with
+        their layer as ``batch``."""
+        return self.parts[name].log(upto=self.version())
 
     def newest(self, name: str) -> DataFrame | None:
-        """Part ``name`` as of the newest commit: the newest layer's rows per key."""
+        """Part ``name`` as of the newest commit."""
         rows = self.committed(name)
-        return None if rows is None else self.parts[name].newest(rows)
+        return None if rows is None else self.parts[name].fold(rows)
 
 
 # ---------------------------------------------------------------------------
@@ -183,7 +191,7 @@ def with_origin(ratings_raw: DataFrame, origin: int) -> DataFrame:
 
 
 def latest_store(spark: SparkSession, path: str) -> LayeredStore:
-    return LayeredStore(spark, path, {LATEST: ["user_id", "movie_id"]})
+    return LayeredStore(spark, path, {LATEST: (["user_id", "movie_id"], latest_per_pair)})
 
 
 def create_latest_store(
@@ -212,13 +220,14 @@ def upsert_latest(
 
 
 def latest_rows(store: LayeredStore) -> DataFrame:
-    """Every committed rating of the store, with its origin."""
+    """Committed candidate ratings of the store (newest full layer on), with
+    their origin."""
     return store.committed(LATEST).drop(BATCH)
 
 
 def latest_ratings(store: LayeredStore) -> DataFrame:
     """The stored latest ratings: user_id, movie_id, rating, rated_at."""
-    return latest_per_pair(latest_rows(store)).select(*LATEST_COLUMNS)
+    return store.newest(LATEST).select(*LATEST_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

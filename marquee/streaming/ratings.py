@@ -30,7 +30,7 @@ from marquee.operators.silver import (
 )
 from marquee.operators.stats import RATING_STATS_REFERENCE_SQL, stats_from_sums
 from marquee.plans import refresh, reports
-from marquee.sources.changelog import ChangeLog
+from marquee.sources.changelog import BATCH, ChangeLog
 from marquee.sources.landed import RATINGS_COLUMNS, write_parquet
 
 RAW_RATINGS_SCHEMA = "userId string, movieId string, rating string, timestamp string"
@@ -69,13 +69,15 @@ def per_film_sums(ratings_stream: DataFrame) -> DataFrame:
 
 @dataclass
 class StreamTarget:
-    """Where a streaming job keeps its stored tables and its progress."""
+    """Where a streaming job keeps its stored tables and its progress, and
+    how often (in batches) a change log stores its whole folded table."""
 
     table: str
     checkpoint: str
+    compact_every: int = 10
 
-    def log(self, spark: SparkSession, part: str, keys) -> ChangeLog:
-        return ChangeLog(spark, f"{self.table}/{part}", keys)
+    def log(self, spark: SparkSession, part: str, keys, fold=None) -> ChangeLog:
+        return ChangeLog(spark, f"{self.table}/{part}", keys, fold)
 
 
 def _run(writer, target: StreamTarget, available_now: bool, processing_time: str | None):
@@ -107,7 +109,7 @@ def start_rating_stats(
     stats_log = target.log(ratings_stream.sparkSession, STATS, ["movieId"])
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        stats_log.append(batch, batch_id)
+        stats_log.append(batch, batch_id, target.compact_every)
 
     writer = per_film_sums(ratings_stream).writeStream.outputMode("update").foreachBatch(fold)
     return _run(writer, target, available_now, processing_time)
@@ -147,11 +149,11 @@ def start_curated(
     def fold(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            stats_log.append(batch, batch_id)
+            stats_log.append(batch, batch_id, target.compact_every)
             rebuilt = typed_silver_from_stats(movies_raw, stats_from_sums(batch))
-            silver_log.append(rebuilt.select(*SILVER_COLUMNS), batch_id)
+            silver_log.append(rebuilt.select(*SILVER_COLUMNS), batch_id, target.compact_every)
             if board_log is not None:
-                _log_board(silver_log, board_log, board_group, batch_id)
+                _log_board(silver_log, board_log, board_group, batch_id, target.compact_every)
         finally:
             batch.unpersist()
 
@@ -159,7 +161,9 @@ def start_curated(
     return _run(writer, target, available_now, processing_time)
 
 
-def _log_board(silver_log: ChangeLog, board_log: ChangeLog, group: str, batch_id: int) -> None:
+def _log_board(
+    silver_log: ChangeLog, board_log: ChangeLog, group: str, batch_id: int, compact_every: int
+) -> None:
     """Re-rank the groups of the films this batch touched and log their rows.
 
     A film's year and genres never change, so restricting the curated log to
@@ -168,7 +172,9 @@ def _log_board(silver_log: ChangeLog, board_log: ChangeLog, group: str, batch_id
     log = silver_log.log()
     affected = log.where(F.col("batch") == batch_id).select(group).distinct()
     in_groups = log.join(affected, group, "left_semi")
-    board_log.append(reports.best_per_group(silver_log.newest(in_groups), group), batch_id)
+    board_log.append(
+        reports.best_per_group(silver_log.newest(in_groups), group), batch_id, compact_every
+    )
 
 
 def stored_curated(spark: SparkSession, target: StreamTarget) -> DataFrame:
@@ -240,10 +246,12 @@ def start_upsert_latest(
     not depend on arrival order.
     """
     spark = ratings_stream.sparkSession
-    delivered = target.log(spark, DELIVERED, ["user_id", "movie_id"])
+    delivered = target.log(spark, DELIVERED, ["user_id", "movie_id"], refresh.latest_per_pair)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        delivered.append(refresh.with_origin(batch, refresh.FROM_DELIVERY), batch_id)
+        delivered.append(
+            refresh.with_origin(batch, refresh.FROM_DELIVERY), batch_id, target.compact_every
+        )
 
     writer = ratings_stream.select(*RATINGS_COLUMNS).writeStream.foreachBatch(fold)
     return _run(writer, target, available_now, processing_time)
@@ -252,8 +260,8 @@ def start_upsert_latest(
 def stored_latest(spark: SparkSession, target: StreamTarget) -> DataFrame:
     """Current latest ratings of a :func:`start_upsert_latest` job."""
     history = refresh.latest_rows(refresh.latest_store(spark, f"{target.table}/history"))
-    logged = target.log(spark, DELIVERED, ["user_id", "movie_id"]).log()
-    rows = history if logged is None else history.unionByName(logged.drop("batch"))
+    logged = target.log(spark, DELIVERED, ["user_id", "movie_id"], refresh.latest_per_pair).log()
+    rows = history if logged is None else history.unionByName(logged.drop(BATCH))
     return refresh.latest_per_pair(rows).select(*refresh.LATEST_COLUMNS)
 
 

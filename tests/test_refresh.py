@@ -68,3 +68,22 @@ def test_upsert_latest_ignores_delivery_order(spark, tables, scratch):
         results.append(normalise(collect(refresh.latest_ratings(refresh.latest_store(spark, store)))))
     assert results[0] == results[1]
     assert results[0] == normalise(reference_rows(tables, refresh.RATINGS_UPSERT_LATEST_REFERENCE_SQL))
+
+
+def test_layers_compact_without_changing_the_table(spark, tables, scratch):
+    store_path = os.path.join(scratch, "latest")
+    history, later = runs.ratings(spark, tables), runs.new_ratings(spark, tables)
+    refresh.create_latest_store(spark, store_path, history)
+    parts = later.randomSplit([0.25, 0.25, 0.25, 0.25], seed=5)
+    for i, part in enumerate(parts):
+        store = refresh.latest_store(spark, store_path)
+        store.compact_every = 2
+        refresh.LayeredStore.write_layer(
+            store, {refresh.LATEST: refresh.latest_per_pair(refresh.with_origin(part, refresh.FROM_DELIVERY))},
+            f"part-{i}",
+        )
+    store = refresh.latest_store(spark, store_path)
+    assert store.version() == 4
+    assert store.parts[refresh.LATEST]._latest_full() == 4
+    got = normalise(collect(refresh.latest_ratings(store)))
+    assert got == normalise(reference_rows(tables, refresh.RATINGS_UPSERT_LATEST_REFERENCE_SQL))

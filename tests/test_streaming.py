@@ -97,3 +97,21 @@ def test_genre_board(spark, tables, scratch):
     assert collect(streams.stored_board(spark, target, "genre")) == collect(
         reports.best_by_genre(runs.typed_silver(spark, tables))
     )
+
+
+def test_compacted_logs_give_the_same_tables(spark, tables, scratch):
+    source = os.path.join(scratch, "incoming")
+    _land(runs.ratings(spark, tables), source, "a", 5)
+    target = streams.StreamTarget(
+        os.path.join(scratch, "table"), os.path.join(scratch, "checkpoint"), compact_every=2
+    )
+    streams.start_curated(_stream(spark, source), runs.movies(spark, tables), target, board_group="year").awaitTermination()
+    stats_log = target.log(spark, streams.STATS, ["movieId"])
+    assert stats_log._latest_full() == 4
+    assert normalise(collect(streams.stored_rating_stats(spark, target))) == normalise(
+        collect(runs.rating_stats(spark, tables))
+    )
+    assert normalise(collect(streams.stored_curated(spark, target))) == normalise(
+        collect(runs.typed_silver(spark, tables))
+    )
+    assert collect(streams.stored_board(spark, target, "year")) == collect(runs.best_by_year(spark, tables))
