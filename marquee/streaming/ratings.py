@@ -208,18 +208,15 @@ def start_quarantine(
 
     Each batch is written to its own ``batch=<id>`` folder in both places,
     replacing that folder if the batch is replayed, so every row is stored
-    exactly once.
+    exactly once. The two writes classify the batch separately: a file-source
+    batch re-reads the same files and the classification is deterministic,
+    which measured faster than keeping the classified batch between writes.
     """
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        classified = quality.classify_ratings(batch, movies_raw).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-        try:
-            write_parquet(quality.quarantined(classified), f"{quarantine_path}/batch={batch_id}")
-            write_parquet(quality.validated(classified), f"{clean_path}/batch={batch_id}")
-        finally:
-            classified.unpersist()
+        classified = quality.classify_ratings(batch, movies_raw)
+        write_parquet(quality.quarantined(classified), f"{quarantine_path}/batch={batch_id}")
+        write_parquet(quality.validated(classified), f"{clean_path}/batch={batch_id}")
 
     writer = ratings_stream.select(*RATINGS_COLUMNS).writeStream.foreachBatch(split)
     return _run(writer, StreamTarget(table="", checkpoint=checkpoint), available_now, processing_time)
