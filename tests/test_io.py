@@ -43,6 +43,7 @@ def test_empty_input_gives_empty_curated_table(spark):
 
 def test_csv_columns_bind_by_header_name(spark, scratch):
     path = os.path.join(scratch, "ratings.csv")
+    # A made-up delivery whose header lists the columns in another order.
     with open(path, "w", encoding="utf-8") as f:
         f.write("timestamp,rating,movieId,userId\n5,4.5,7,1\n")
     row = read_text_table(spark, path, ["userId", "movieId", "rating", "timestamp"]).first()
@@ -83,9 +84,15 @@ def test_silver_sample_is_seeded_and_sized(spark, data_dir):
     first = runs.silver_sample(spark, tables, seed=5)
     rows = collect(first)
     assert collect(first) == rows
-    total = runs.typed_silver(spark, tables).count()
-    expected = 0.01 * total
+    curated = collect(runs.typed_silver(spark, tables))
+    expected = 0.01 * len(curated)
     assert abs(len(rows) - expected) <= 5 * expected ** 0.5 + 5
+    available = {}
+    for row in curated:
+        available[row] = available.get(row, 0) + 1
+    for row in rows:
+        available[row] = available.get(row, 0) - 1
+        assert available[row] >= 0
 
 
 def test_rerun_after_a_stop_leaves_one_complete_copy(spark, data_dir, scratch):

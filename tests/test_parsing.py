@@ -1,4 +1,8 @@
-"""Reading delivered text: ids, scores, years and genre lists."""
+"""Reading delivered text: ids, scores, years and genre lists.
+
+The ids, scores, titles and genre lists below are made up for the tests,
+dirty on purpose.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Where the typed, SQL-views and text-keyed curated tables differ."""
+"""Where the typed, SQL-views and text-keyed curated tables differ.
+
+The catalogue and ratings rows below are made up for the tests.
+"""
 
 from __future__ import annotations
 
