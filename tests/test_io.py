@@ -109,3 +109,13 @@ def test_rerun_after_a_stop_leaves_one_complete_copy(spark, data_dir, scratch):
     expected = normalise(collect(runs.typed_silver(spark, tables)))
     assert normalise(collect(result.silver)) == expected
     assert [f.name for f in result.silver.schema.fields] == list(SILVER_COLUMNS)
+
+
+def test_command_line_writes_a_query_result(spark, data_dir, scratch):
+    from marquee.__main__ import available_queries, main
+
+    assert {"best_by_year", "typed_etl_job", "streaming_silver"} <= set(available_queries())
+    tables = os.path.join(data_dir, "sf0.001")
+    out = os.path.join(scratch, "out")
+    main(["release_year", tables, "--out", out])
+    assert normalise(collect(read_parquet(spark, out))) == normalise(collect(runs.release_year(spark, tables)))
