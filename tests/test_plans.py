@@ -72,3 +72,24 @@ def test_curated_table_aggregates_before_joining_and_explodes_after(spark, table
 def test_no_python_in_plans(spark, tables, name):
     text = plan(getattr(runs, name)(spark, tables))
     assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+PLANNED_QUERIES = [
+    "movies_typed", "ratings_typed", "release_year", "genre_rows", "rating_stats",
+    "rating_stats_raw_key", "typed_silver", "untyped_silver", "best_by_year", "best_by_genre",
+    "best_action_by_year", "best_romance_by_year", "best_by_year_sql", "best_by_genre_sql",
+    "best_by_genre_year", "most_rated_by_year", "top_n_by_year", "top_n_by_genre",
+    "top_rated_overall", "genre_summary", "year_summary", "sql_views_job", "sql_best_by_year",
+    "sql_best_by_genre", "top_rated_by_year", "top_rated_by_genre", "listing_by_year",
+    "listing_by_genre", "ratings_exact_dedup", "late_delivery_rows", "rerated_pairs",
+    "rating_histogram", "rating_text_profile", "id_text_variants", "unrated_movies",
+    "genre_vocabulary", "approx_distinct_raters_by_movie", "approx_median_rating_by_genre",
+    "approx_most_rated_movies", "best_by_year_weighted", "rating_activity_by_month",
+]
+
+
+@pytest.mark.parametrize("name", PLANNED_QUERIES)
+def test_no_query_pairs_rows_without_a_key(spark, tables, name):
+    text = plan(getattr(runs, name)(spark, tables))
+    assert "CartesianProduct" not in text
+    assert "NestedLoopJoin" not in text

@@ -29,6 +29,8 @@ def test_recommendations_match_brute_force(spark, data_dir):
     ).where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
     films = quality.catalogue_ids(runs.movies(spark, tables))
     got = recommend.recommend_unrated(model, films, rated, k=10, broadcast_rows=50)
+    text = got._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in text and "NestedLoopJoin" not in text
     got_rows = {}
     for r in got.collect():
         got_rows.setdefault(r["user_id"], []).append((r["rank"], r["movie_id"], r["score"]))
