@@ -13,7 +13,7 @@ No minimum number of ratings applies anywhere: one 5.0 vote beats many 4.9s.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.ranking import by_rating, ordered_head, top_n_per_group
@@ -164,8 +164,7 @@ def top_rated_overall(silver: DataFrame, k: int = 20) -> DataFrame:
     sort of the catalogue.
     """
     head = ordered_head(rated_films(silver), by_rating(), k)
-    ranked = top_n_per_group(head.withColumn("_all", F.lit(0)), ["_all"], by_rating(), n=k,
-                             rank_col="rank")
+    ranked = head.withColumn("rank", F.row_number().over(Window.orderBy(*by_rating())))
     return ranked.select("rank", "movie_id", "movie_name", "year", "rating_avg", "rating_count")
 
 
