@@ -42,12 +42,14 @@ def recommend_unrated(
     rated: DataFrame,
     k: int = 10,
     broadcast_rows: int = 2_000_000,
+    chunk: int = CHUNK,
 ) -> DataFrame:
     """Top ``k`` unrated films per user.
 
     ``films``: candidate film ids (column movie_id); ``rated``: user_id,
     movie_id pairs the users have rated. Every user in ``model.users`` gets up
-    to ``k`` rows: user_id, rank (1..k), movie_id, score.
+    to ``k`` rows: user_id, rank (1..k), movie_id, score. Candidate positions
+    are generated in runs of ``chunk`` per task.
     """
     candidates = films.select("movie_id").distinct().join(model.films, "movie_id", "left").select(
         "movie_id", F.coalesce("film_bias", F.lit(0.0)).alias("film_bias")
@@ -67,14 +69,14 @@ def recommend_unrated(
         .select("user_id", (F.lit(k) + F.coalesce("rated", F.lit(0))).alias("depth"))
     )
     chunks = depth.select(
-        "user_id", "depth", F.explode(F.sequence(F.lit(0), F.floor((F.col("depth") - 1) / CHUNK))).alias("chunk")
+        "user_id", "depth", F.explode(F.sequence(F.lit(0), F.floor((F.col("depth") - 1) / chunk))).alias("chunk")
     ).repartition("user_id", "chunk")
     wanted = chunks.select(
         "user_id",
         F.explode(
             F.sequence(
-                F.col("chunk") * CHUNK + 1,
-                F.least(F.col("depth"), (F.col("chunk") + 1) * CHUNK).cast("bigint"),
+                F.col("chunk") * chunk + 1,
+                F.least(F.col("depth"), (F.col("chunk") + 1) * chunk).cast("bigint"),
             )
         ).alias("position"),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.functions import int32, int64
@@ -20,7 +21,8 @@ def test_global_positions_number_rows_in_order(spark):
     assert sorted(got, key=lambda r: r[1]) == [(v, i + 1) for i, v in enumerate(values)]
 
 
-def test_recommendations_match_brute_force(spark, data_dir):
+@pytest.mark.parametrize("chunk", [4096, 3])
+def test_recommendations_match_brute_force(spark, data_dir, chunk):
     tables = os.path.join(data_dir, "sf0.01")
     history = runs.ratings(spark, tables)
     model = rating_model.fit_bias_model(stats.valid_ratings(history, require_time=False))
@@ -28,7 +30,7 @@ def test_recommendations_match_brute_force(spark, data_dir):
         int64("userId").alias("user_id"), int32("movieId").alias("movie_id")
     ).where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
     films = quality.catalogue_ids(runs.movies(spark, tables))
-    got = recommend.recommend_unrated(model, films, rated, k=10, broadcast_rows=50)
+    got = recommend.recommend_unrated(model, films, rated, k=10, broadcast_rows=50, chunk=chunk)
     text = got._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in text and "NestedLoopJoin" not in text
     got_rows = {}
