@@ -71,14 +71,24 @@ def quarantined(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select(*RATINGS_COLUMNS, "reason")
 
 
+# Largest number of seconds a Spark timestamp (microseconds in 64 bits) holds.
+MAX_TIMESTAMP_SECONDS = (2**63 - 1) // 1_000_000
+
+
 def validated(classified: DataFrame) -> DataFrame:
     """Rows of :func:`classify_ratings` that passed every check, typed:
-    user_id bigint, movie_id int, rating float, rated_at timestamp."""
+    user_id bigint, movie_id int, rating float, rated_at timestamp. A time
+    too far from 1970 for a timestamp becomes NULL rather than failing the
+    job."""
+    seconds = F.col("rated_at")
+    instant = F.when(
+        seconds.between(-MAX_TIMESTAMP_SECONDS, MAX_TIMESTAMP_SECONDS), F.timestamp_seconds(seconds)
+    )
     return classified.where(F.col("reason").isNull()).select(
         "user_id",
         "movie_id",
         F.col("value").alias("rating"),
-        F.timestamp_seconds("rated_at").alias("rated_at"),
+        instant.alias("rated_at"),
     )
 
 
@@ -414,7 +424,8 @@ def monthly_activity(ratings_raw: DataFrame) -> DataFrame:
         int64("timestamp").alias("rated_at"),
         float32("rating").alias("value"),
     ).where(F.col("rated_at").isNotNull() & F.col("value").isNotNull())
-    month = F.trunc(F.date_from_unix_date(F.floor(F.col("rated_at") / 86400).cast("int")), "month")
+    day = F.floor(F.col("rated_at") / 86400).try_cast("int")
+    month = F.trunc(F.date_from_unix_date(day), "month")
     return rows.groupBy(month.alias("month")).agg(
         F.count(F.lit(1)).alias("ratings"),
         F.countDistinct("userId").alias("raters"),

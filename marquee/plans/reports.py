@@ -391,7 +391,7 @@ def best_by_year_weighted(silver: DataFrame, min_votes: float = 10.0) -> DataFra
     """
     films = rated_films(silver)
     overall = films.select(
-        (F.sum(F.col("rating_avg") * F.col("rating_count")) / F.sum("rating_count"))
+        F.try_divide(F.sum(F.col("rating_avg") * F.col("rating_count")), F.sum("rating_count"))
     ).scalar()
     v = F.col("rating_count").cast("double")
     weighted = F.when(

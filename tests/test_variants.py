@@ -104,3 +104,15 @@ def test_sql_views_job_registers_and_reports(spark, data_dir):
         spark, f"{tables}/movies_raw.parquet", f"{tables}/ratings_raw.parquet", names
     )
     assert again.silver.count() == result.silver.count()
+
+
+def test_out_of_range_times_do_not_fail_the_jobs(spark):
+    from marquee.operators import quality
+
+    # Made-up rows: one rating dated far beyond any representable instant.
+    movies = movies_frame(spark, [("1", "A (2000)", "Drama")])
+    ratings = ratings_frame(spark, [("1", "1", "4.0", "99999999999999999"), ("2", "1", "3.0", "5")])
+    rows = sorted(quality.ratings_validated(ratings, movies).collect(), key=lambda r: r["user_id"])
+    assert [r["rated_at"] is None for r in rows] == [True, False]
+    months = quality.monthly_activity(ratings).collect()
+    assert sum(r["ratings"] for r in months) == 2
