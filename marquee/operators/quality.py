@@ -2,10 +2,12 @@
 
 Checks run as column expressions over each row; the only join is the lookup
 of rated film ids in the catalogue, which joins the ratings against the
-distinct catalogue ids (one row per id). Adaptive execution broadcasts that id
-list when its measured size is small and otherwise splits a skewed partition
-of a hot film into several tasks. Profiles aggregate with partial (map-side)
-aggregation first, so hot values never concentrate raw rows in one task.
+distinct catalogue ids (one row per id). That lookup is salted (see
+:mod:`marquee.operators.joins`), so a film holding a large share of the
+ratings is spread over several tasks. Adaptive execution may still broadcast
+the id list when its measured size is small. Profiles aggregate with partial
+(map-side) aggregation first, so hot values never concentrate raw rows in one
+task.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from marquee.functions.parsing import (
     reference_int64,
     reference_on_half_star_scale,
 )
+from marquee.operators.joins import salted_lookup
 from marquee.sources.landed import RATINGS_COLUMNS, write_parquet
 
 # Checks applied to each ratings row, in order; a failing row is labelled
@@ -54,7 +57,7 @@ def classify_ratings(ratings_raw: DataFrame, movies_raw: DataFrame) -> DataFrame
         int64("timestamp").alias("rated_at"),
     )
     known = catalogue_ids(movies_raw).withColumn("known", F.lit(True))
-    looked_up = typed.join(known, "movie_id", "left")
+    looked_up = salted_lookup(typed, known, "movie_id", how="left")
     reason = (
         F.when(F.col("user_id").isNull(), "bad_user")
         .when(F.col("movie_id").isNull(), "bad_movie")

@@ -7,6 +7,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.operators.silver import SILVER_COLUMNS
 from marquee.plans import reports, runs
@@ -93,3 +94,39 @@ def test_no_query_pairs_rows_without_a_key(spark, tables, name):
     text = plan(getattr(runs, name)(spark, tables))
     assert "CartesianProduct" not in text
     assert "NestedLoopJoin" not in text
+
+
+def test_hot_film_lookup_is_salted_when_not_broadcast(spark, data_dir):
+    from marquee.operators import quality
+
+    # One film holds about a tenth of all ratings. With broadcasting off, the
+    # catalogue lookup must shuffle on the film id and a salt, so that film's
+    # ratings are spread over several tasks.
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        tables = os.path.join(data_dir, "sf0.01")
+        ratings = runs.ratings(spark, tables)
+        classified = quality.classify_ratings(ratings, runs.movies(spark, tables))
+        per_task = (
+            classified.where(F.col("movie_id") == 142)
+            .groupBy(F.spark_partition_id().alias("task"))
+            .count()
+            .collect()
+        )
+        text = plan(classified)
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+    assert "SortMergeJoin" in text
+    assert "hashpartitioning(movie_id" in text and "_salt" in text
+    assert len(per_task) > 1
