@@ -2,10 +2,10 @@
 
 Checks run as column expressions over each row; the only join is the lookup
 of rated film ids in the catalogue, which joins the ratings against the
-distinct catalogue ids (one row per id). That lookup is salted (see
-:mod:`marquee.operators.joins`), so a film holding a large share of the
-ratings is spread over several tasks. Adaptive execution may still broadcast
-the id list when its measured size is small. Profiles aggregate with partial
+distinct catalogue ids (one row per id). The id list is broadcast when a
+count shows it is within a fixed bound, and otherwise joined with a salted
+shuffle (see :mod:`marquee.operators.joins`), so a film holding a large share
+of the ratings is spread over many tasks. Profiles aggregate with partial
 (map-side) aggregation first, so hot values never concentrate raw rows in one
 task.
 """
@@ -46,9 +46,21 @@ def catalogue_ids(movies_raw: DataFrame) -> DataFrame:
     )
 
 
-def classify_ratings(ratings_raw: DataFrame, movies_raw: DataFrame) -> DataFrame:
+# Largest catalogue id list that is broadcast to every task (about 20-30 MB
+# as a hash table); larger lists are joined with a salted shuffle.
+LOOKUP_BROADCAST_ROWS = 1_000_000
+
+
+def classify_ratings(
+    ratings_raw: DataFrame, movies_raw: DataFrame, broadcast_rows: int = LOOKUP_BROADCAST_ROWS
+) -> DataFrame:
     """Every ratings row with its raw columns, typed values and ``reason``: the
-    first failed check, or NULL for a row that passes them all."""
+    first failed check, or NULL for a row that passes them all.
+
+    The catalogue ids are counted first: up to ``broadcast_rows`` of them are
+    broadcast, which needs no shuffle of the ratings at all; beyond that the
+    lookup is a salted shuffle join, which spreads a hot film over many tasks.
+    """
     typed = ratings_raw.select(
         *RATINGS_COLUMNS,
         int64("userId").alias("user_id"),
@@ -57,7 +69,10 @@ def classify_ratings(ratings_raw: DataFrame, movies_raw: DataFrame) -> DataFrame
         int64("timestamp").alias("rated_at"),
     )
     known = catalogue_ids(movies_raw).withColumn("known", F.lit(True))
-    looked_up = salted_lookup(typed, known, "movie_id", how="left")
+    if known.count() <= broadcast_rows:
+        looked_up = typed.join(F.broadcast(known), "movie_id", "left")
+    else:
+        looked_up = salted_lookup(typed, known, "movie_id", how="left")
     reason = (
         F.when(F.col("user_id").isNull(), "bad_user")
         .when(F.col("movie_id").isNull(), "bad_movie")

@@ -99,9 +99,9 @@ def test_no_query_pairs_rows_without_a_key(spark, tables, name):
 def test_hot_film_lookup_is_salted_when_not_broadcast(spark, data_dir):
     from marquee.operators import quality
 
-    # One film holds about a tenth of all ratings. With broadcasting off, the
-    # catalogue lookup must shuffle on the film id and a salt, so that film's
-    # ratings are spread over several tasks.
+    # One film holds about a tenth of all ratings. When the id list is too
+    # large to broadcast, the catalogue lookup must shuffle on the film id and
+    # a salt, so that film's ratings are spread over several tasks.
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
@@ -113,7 +113,7 @@ def test_hot_film_lookup_is_salted_when_not_broadcast(spark, data_dir):
     try:
         tables = os.path.join(data_dir, "sf0.01")
         ratings = runs.ratings(spark, tables)
-        classified = quality.classify_ratings(ratings, runs.movies(spark, tables))
+        classified = quality.classify_ratings(ratings, runs.movies(spark, tables), broadcast_rows=0)
         per_task = (
             classified.where(F.col("movie_id") == 142)
             .groupBy(F.spark_partition_id().alias("task"))
@@ -130,3 +130,11 @@ def test_hot_film_lookup_is_salted_when_not_broadcast(spark, data_dir):
     assert "SortMergeJoin" in text
     assert "hashpartitioning(movie_id" in text and "_salt" in text
     assert len(per_task) > 1
+
+
+def test_small_catalogue_lookup_is_broadcast(spark, tables):
+    from marquee.operators import quality
+
+    classified = quality.classify_ratings(runs.ratings(spark, tables), runs.movies(spark, tables))
+    text = plan(classified)
+    assert "BroadcastHashJoin" in text and "_salt" not in text
