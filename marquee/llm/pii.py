@@ -8,6 +8,8 @@ nothing has to be stored or looked up. Everything is a DataFrame expression.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,11 @@ PERSONAL = "|".join([EMAIL, DATE, ADDRESS, PHONE, CARD])
 FIRST_DAY, DAY_RANGE = "1900-01-01", (319, 229)
 
 
+def bound(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function(value)`` with the value computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), function), 1)
+
+
 def permuted(value: Column, left_size: Column, right_size: Column, key: str) -> Column:
     """A keyed permutation of the whole numbers below left_size * right_size.
 
@@ -43,8 +50,8 @@ def permuted(value: Column, left_size: Column, right_size: Column, key: str) ->
 
     def turn(state: Column, i: Column) -> Column:
         left = F.pmod(state["left"] + mask(i, state["right"], left_size), left_size).cast("long")
-        right = F.pmod(state["right"] + mask(-i, left, right_size), right_size).cast("long")
-        return F.struct(left.alias("left"), right.alias("right"))
+        other = lambda half: F.pmod(state["right"] + mask(-i, half, right_size), right_size).cast("long")
+        return bound(left, lambda half: F.struct(half.alias("left"), other(half).alias("right")))
 
     rounds = F.sequence(F.lit(1), F.lit(ROUNDS // 2))
     return F.aggregate(rounds, halves, turn, lambda s: s["left"] * right_size + s["right"])
@@ -60,71 +67,87 @@ def permuted_digits(digits: Column, key: str) -> Column:
 
 def passes_luhn(digits: Column) -> Column:
     """Whether the last digit is the check digit of a payment card number."""
-    reverse = F.reverse(digits)
 
-    def add(total: Column, i: Column) -> Column:
-        digit = F.substring(reverse, i, F.lit(1)).cast("int")
+    def worth(digit: Column, i: Column) -> Column:
         doubled = digit * 2
-        return total + F.when(i % 2 == 1, digit).otherwise(doubled - F.when(doubled > 9, 9).otherwise(0))
+        return F.when(i % 2 == 0, digit).otherwise(doubled - F.when(doubled > 9, 9).otherwise(0))
 
-    return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add) % 10 == 0
+    from_last = F.transform(F.split(F.reverse(digits), ""), lambda d: d.cast("int"))
+    return F.aggregate(F.transform(from_last, worth), F.lit(0), lambda total, n: total + n) % 10 == 0
 
 
 def refilled(original: Column, digits: Column) -> Column:
     """``original`` with its digits replaced one by one by ``digits``."""
+    gaps = F.split(original, "[0-9]", -1)
+    fill = lambda new: F.transform(gaps, lambda gap, i: F.concat(gap, F.coalesce(F.get(new, i), F.lit(""))))
+    return F.array_join(bound(F.split(digits, ""), fill), "")
+
+
+def new_card(digits: Column, key: str) -> Column:
+    """A card number of as many digits, again with a right check digit; ``digits``
+    itself if its own is wrong."""
+    complete = lambda body: F.element_at(
+        F.filter(
+            F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(body, d.cast("string"))), passes_luhn
+        ),
+        1,
+    )
+    body = permuted_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
+    return F.when(passes_luhn(digits), bound(body, complete)).otherwise(digits)
 
-    def put(state: Column, c: Column) -> Column:
-        is_digit = c.rlike("[0-9]")
-        return F.struct(
-            F.concat(state["text"], F.when(is_digit, F.substring(digits, state["next"], F.lit(1))).otherwise(c)).alias("text"),
-            (state["next"] + is_digit.cast("int")).alias("next"),
-        )
 
-    start = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
-    return F.aggregate(F.split(original, ""), start, put, lambda s: s["text"])
+def new_day(value: Column, key: str) -> Column:
+    """Another date from 1900 to 2099; ``value`` itself if there is no such day."""
+    first = F.lit(FIRST_DAY).cast("date")
+    day = F.date_diff(F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date"), first).cast("long")
+    moved = permuted(day, *[F.lit(n).cast("long") for n in DAY_RANGE], key)
+    return F.coalesce(F.date_format(F.date_add(first, moved.cast("int")), "yyyy-MM-dd"), value)
+
+
+def new_address(value: Column, key: str) -> Column:
+    """Another IPv4 address; ``value`` itself if a part exceeds 255."""
+    half = F.lit(65536).cast("long")
+    octets = F.transform(F.split(value, r"\."), lambda o: o.cast("long"))
+    number = F.aggregate(octets, F.lit(0).cast("long"), lambda n, o: n * 256 + o)
+    dotted = lambda n: F.concat_ws(".", *[F.shiftright(n, s).bitwiseAND(F.lit(255)).cast("string") for s in (24, 16, 8, 0)])
+    return F.when(F.forall(octets, lambda o: o <= 255), bound(permuted(number, half, half, key), dotted)).otherwise(value)
+
+
+def new_email(value: Column, key: str) -> Column:
+    """The same domain with another name."""
+    name = F.lower(F.substring_index(value, "@", 1))
+    digest = F.substring(F.sha2(F.concat(F.lit(key + "/"), name), 256), 1, 12)
+    return F.concat(F.lit("user"), digest, F.lit("@"), F.substring_index(value, "@", -1))
 
 
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value that PERSONAL found; the value itself if it isn't
     valid: a card number with a wrong check digit, a day or address that can't be."""
     digits = F.regexp_replace(value, "[^0-9]", "")
-    body, check = F.substring(digits, F.lit(1), F.length(digits) - 1), F.lit(None)
-    new_body = permuted_digits(body, key + "/card")
-    # Of the ten possible last digits exactly one is right.
-    check = F.element_at(
-        F.filter(
-            F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(new_body, d.cast("string"))), passes_luhn
-        ),
-        1,
-    )
-    day = F.date_diff(F.to_date(F.try_to_timestamp(value, F.lit("yyyy-MM-dd"))), F.lit(FIRST_DAY).cast("date"))
-    new_day = permuted(day.cast("long"), *[F.lit(n).cast("long") for n in DAY_RANGE], key + "/date")
-    octets = F.transform(F.split(value, r"\."), lambda o: o.cast("int"))
-    number = F.aggregate(octets, F.lit(0).cast("long"), lambda n, o: n * 256 + o)
-    new_number = permuted(number, F.lit(65536).cast("long"), F.lit(65536).cast("long"), key + "/address")
-    dotted = F.concat_ws(".", *[F.pmod(F.floor(new_number / (1 << s)), F.lit(256)).cast("string") for s in (24, 16, 8, 0)])
-    name = F.substring_index(value, "@", 1)
-    new_name = F.concat(F.lit("user"), F.substring(F.sha2(F.concat(F.lit(key + "/name/"), F.lower(name)), 256), 1, 12))
+    refill = lambda change: bound(digits, lambda d: refilled(value, change(d)))
     return (
-        F.when(value.contains("@"), F.concat(new_name, F.lit("@"), F.substring_index(value, "@", -1)))
-        .when(value.rlike(f"^{DATE}$"), F.coalesce(F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), new_day.cast("int")), "yyyy-MM-dd"), value))
-        .when(value.rlike(f"^{ADDRESS}$"), F.when(F.forall(octets, lambda o: o <= 255), dotted).otherwise(value))
-        .when(value.startswith("+"), refilled(value, permuted_digits(digits, key + "/phone")))
-        .when(passes_luhn(digits), refilled(value, check))
-        .otherwise(value)
+        F.when(value.contains("@"), new_email(value, key + "/name"))
+        .when(value.rlike(f"^{DATE}$"), new_day(value, key + "/date"))
+        .when(value.rlike(f"^{ADDRESS}$"), new_address(value, key + "/address"))
+        .when(value.startswith("+"), refill(lambda d: permuted_digits(d, key + "/phone")))
+        .otherwise(refill(lambda d: new_card(d, key + "/card")))
     )
 
 
 def pseudonymised(text: Column, key: str = DEFAULT_KEY) -> Column:
     """A struct of the text with pseudonyms in place of personal values, and
     replaced, how many values changed. Null stays null; all other text is kept."""
-    found = F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))
-    names = F.transform(found, lambda v: pseudonym(v, key))
     around = F.split(text, PERSONAL, -1)
-    whole = F.array_join(F.transform(around, lambda gap, i: F.concat(gap, F.coalesce(F.get(names, i), F.lit("")))), "")
-    changed = F.size(F.filter(F.zip_with(found, names, lambda a, b: a != b), lambda x: x))
+
+    def put(pairs: Column) -> Column:
+        new = F.transform(around, lambda gap, i: F.concat(gap, F.coalesce(F.get(pairs, i)["new"], F.lit(""))))
+        changed = F.size(F.filter(pairs, lambda p: p["old"] != p["new"]))
+        return F.struct(F.array_join(new, "").alias("text"), changed.alias("replaced"))
+
+    found = F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))
+    pairs = F.transform(found, lambda v: F.struct(v.alias("old"), pseudonym(v, key).alias("new")))
     untouched = F.struct(text.alias("text"), F.lit(0).alias("replaced"))
-    return F.when(text.rlike(PERSONAL), F.struct(whole.alias("text"), changed.alias("replaced"))).otherwise(untouched)
+    return F.when(text.rlike(PERSONAL), bound(pairs, put)).otherwise(untouched)
 
 
 def pseudonymised_documents(spark: SparkSession, tables_dir: str, key: str = DEFAULT_KEY) -> DataFrame:

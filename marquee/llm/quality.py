@@ -15,28 +15,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from marquee.llm.tables import ROW, packed_row, read_table, stored
+from marquee.llm.words import WordHashes, pair_hashes
 from marquee.operators.ranking import global_positions
 
-BUCKETS = 1 << 16
-CACHED_WORDS = 1_000_000
+BUCKETS = (1 << 16) - 15
 
 
-class WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        found = self[word] = xxh64_intdigest(word) >> 1
-        return found
-
-    def buckets(self, text: bytes) -> np.ndarray:
-        """The buckets of a text's lower-case words and word pairs."""
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        words = text.lower().split()
-        one = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
-        two = one[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ one[1:]
-        return np.concatenate([one >> np.uint64(7), two >> np.uint64(11)]) % np.uint64(BUCKETS)
+def buckets(hashes: WordHashes, text: bytes) -> np.ndarray:
+    """The buckets of a text's words and word pairs."""
+    one = hashes.of(text)
+    return (np.concatenate([one, pair_hashes(one[:-1], one[1:])]) % np.uint64(BUCKETS)).astype(np.int64)
 
 
 def feature_counts(docs: DataFrame) -> np.ndarray:
@@ -46,7 +36,7 @@ def feature_counts(docs: DataFrame) -> np.ndarray:
         hashes, total = WordHashes(), np.zeros(BUCKETS, np.int64)
         for batch in batches:
             for text in batch.column("text").cast(pa.binary()):
-                total += np.bincount(hashes.buckets(text.as_py() or b"").astype(np.int64), minlength=BUCKETS)
+                total += np.bincount(buckets(hashes, text.as_py() or b""), minlength=BUCKETS)
         used = np.flatnonzero(total)
         yield pa.record_batch([pa.array(used), pa.array(total[used])], names=["bucket", "n"])
 
@@ -67,13 +57,13 @@ def resampled(docs: DataFrame, good: DataFrame, share: float, seed: int = 0) ->
     target, raw = feature_counts(good), feature_counts(docs)
     prior = (raw + 1) / (raw.sum() + BUCKETS)
     # The raw model smooths the target's: unseen features tell nothing.
-    gain = np.log((target + 100 * prior * BUCKETS / 100) / (target.sum() + BUCKETS)) - np.log(prior)
+    gain = np.log((target + prior * BUCKETS) / (target.sum() + BUCKETS)) - np.log(prior)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
             texts = (t.as_py() or b"" for t in batch.column("text").cast(pa.binary()))
-            weights = [float(gain[hashes.buckets(t).astype(np.int64)].sum()) for t in texts]
+            weights = [float(gain[buckets(hashes, t)].sum()) for t in texts]
             yield pa.record_batch([batch.column(ROW), pa.array(weights, pa.float64())], names=[ROW, "log_weight"])
 
     packed = docs.select(packed_row(docs.select("doc_id")), F.col("text").cast("string").alias("text"))
