@@ -168,9 +168,10 @@ def pack(pieces: DataFrame, capacity: int = MAX_TOKENS) -> DataFrame:
 
 def packed_sequences(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = MAX_TOKENS) -> DataFrame:
     """Training sequences of all ``docs``: sequence_id, length, ids (little-endian
-    unsigned 32-bit numbers) and doc_ids, the document of each piece in order."""
+    unsigned 16-bit numbers, for vocabularies of up to 65,536 tokens) and doc_ids,
+    the document of each piece in order."""
     pieces = stored(
-        token_pieces(docs.select("doc_id", "text"), tokenizer_path, capacity).withColumn(
+        token_pieces(docs.select("doc_id", "text"), tokenizer_path, capacity, id_bytes=2).withColumn(
             "number", F.monotonically_increasing_id()
         ),
         "packing",

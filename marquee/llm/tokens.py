@@ -84,13 +84,14 @@ def byte_letters(word: str) -> str:
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_path: str | None = None, max_tokens: int = MAX_TOKENS, end_id: int = 0
+    docs: DataFrame, tokenizer_path: str | None = None, max_tokens: int = MAX_TOKENS, end_id: int = 0,
+    id_bytes: int = 4,
 ) -> DataFrame:
     """The token ids of every text, followed by ``end_id``.
 
     Returns row (the columns of ``docs`` but text), piece (from 0), start (ids of
-    the document before this piece), length and ids (little-endian unsigned 32-bit
-    numbers). Only documents of more than ``max_tokens`` ids are cut, and only
+    the document before this piece), length and ids (little-endian unsigned numbers of
+    ``id_bytes`` bytes, 4 or 2). Only documents of more than ``max_tokens`` ids are cut, and only
     their last piece may be shorter. A null text counts as empty: one piece that
     holds the end id.
     """
@@ -110,6 +111,8 @@ def token_pieces(
                     start.append(k // 4)
                     ids.append(encoded[k : k + 4 * max_tokens])
             lengths = pa.array([len(x) // 4 for x in ids], pa.int64())
+            if id_bytes == 2:
+                ids = [np.frombuffer(x, "<u4").astype("<u2").tobytes() for x in ids]
             yield pa.record_batch(
                 [batch.column(ROW).take(pa.array(source, pa.int64())), pa.array(piece, pa.int32()),
                  pa.array(start, pa.int64()), lengths, pa.array(ids, pa.binary())],
