@@ -49,25 +49,28 @@ LEVELS = level_counts()
 
 
 def filter_bits(keys: np.ndarray, level: np.ndarray | int, function: int, bits: int) -> np.ndarray:
-    """Which bit of the filter one hash function gives each n-gram at a level."""
+    """Which bit of the filter one hash function gives each n-gram at a level;
+    ``bits`` is a power of two."""
     mixed = (keys + np.uint64(function + 1) * np.uint64(0xD6E8FEB86659FD93)) * np.uint64(0xFF51AFD7ED558CCD)
     mixed = (mixed ^ (mixed >> np.uint64(29))) + np.asarray(level).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     mixed *= np.uint64(0xC4CEB9FE1A85EC53)
-    return (mixed ^ (mixed >> np.uint64(32))) % np.uint64(bits)
+    return (mixed ^ (mixed >> np.uint64(32))) & np.uint64(bits - 1)
 
 
-def probed_levels(bloom: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """How many levels of each n-gram the filter holds; 0 if it is unknown."""
+def probed_levels(bloom: np.ndarray, keys: np.ndarray, block: int = 1 << 15) -> np.ndarray:
+    """How many levels of each n-gram the filter holds; 0 if it is unknown. Works
+    through blocks of keys that fit the processor's cache."""
     found = np.zeros(len(keys), np.int64)
-    alive = np.arange(len(keys))
-    level = 0
     bits = 8 * len(bloom)
-    while len(alive):
-        for function in range(HASHES):
-            bit = filter_bits(keys[alive], level, function, bits)
-            alive = alive[(bloom[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1]
-        level += 1
-        found[alive] = level
+    for start in range(0, len(keys), block):
+        alive, left, level = np.arange(start, min(start + block, len(keys))), keys[start : start + block], 0
+        while len(alive):
+            for function in range(HASHES):
+                bit = filter_bits(left, level, function, bits)
+                held = (bloom[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                alive, left = alive[held], left[held]
+            level += 1
+            found[alive] = level
     return found
 
 
@@ -83,8 +86,9 @@ class Model:
     frequent_counts: np.ndarray
     buckets: int
 
-    def log_probabilities(self, words: np.ndarray, pairs: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability after the token ``before`` it.
+    def log_probabilities(self, words: np.ndarray) -> np.ndarray:
+        """log10 of each token's probability after the token before it; the first one
+        follows an end.
 
         Unknown words are one class with the share of words seen once; pair counts
         are smoothed with the word's own probability. Counts are rounded down above
@@ -92,15 +96,23 @@ class Model:
         """
         lower = np.concatenate([[0], LEVELS])
         upper = np.concatenate([[0], LEVELS[1:] - 1, LEVELS[-1:]])
-        unique, place = np.unique(np.concatenate([words, before]), return_inverse=True)
-        levels = probed_levels(self.bloom, unique)[place]
-        own, earlier = levels[: len(words)], levels[len(words) :]
         unknown = min(0.5, (self.singles + 1) / (self.tokens + 2))
-        single = np.where(own > 0, (1 - unknown) * lower[own] / max(1, self.tokens), unknown)
-        both = np.where((own > 0) & (earlier > 0), probed_levels(self.bloom, pairs), 0)
-        together = np.where(both > 0, lower[both] + LEAST_PAIR_COUNT - 1, 0)
-        together = np.minimum(together, lower[own])
-        return np.log10(np.minimum(1, (together + SMOOTHING * single) / (np.maximum(upper[earlier], together) + SMOOTHING)))
+        single = np.concatenate([[unknown], (1 - unknown) * LEVELS / max(1, self.tokens)])
+        unique, place = np.unique(np.append(words, END), return_inverse=True)
+        own = probed_levels(self.bloom, unique)[place]
+        earlier, own = np.roll(own, 1)[:-1], own[:-1]
+        # A pair was stored only if both words were seen as often.
+        likely = np.flatnonzero((own >= LEAST_PAIR_COUNT) & (earlier >= LEAST_PAIR_COUNT))
+        before = np.where(likely > 0, words[likely - 1], END)
+        both = probed_levels(self.bloom, pair_hashes(before, words[likely]))
+        # Most pairs are unknown: their probability depends on the two levels alone.
+        table = np.log10(SMOOTHING * single[:, None] / (upper[None, :] + SMOOTHING))
+        found = table[own, earlier]
+        known, both = likely[both > 0], both[both > 0]
+        together = np.minimum(lower[both] + LEAST_PAIR_COUNT - 1, lower[own[known]])
+        after = np.maximum(upper[earlier[known]], together) + SMOOTHING
+        found[known] = np.log10((together + SMOOTHING * single[own[known]]) / after)
+        return found
 
 
 def tokens_of(texts: pa.Array, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -221,25 +233,25 @@ def fit(counts: DataFrame, buckets: int) -> Model:
 
 
 def score(docs: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
-    """Scores of ``docs`` (number, unique, and text) under the model of ``counts``.
+    """Scores of ``docs`` (doc_id and text) under the model of ``counts``.
 
-    Returns number, n_tokens, n_known, base_score (every token by its exact count
+    Returns doc_id, n_tokens, n_known, base_score (every token by its exact count
     plus one) and score (the model's), both log10 probabilities of the text.
     """
     model_buckets = model.buckets
     sent = docs.sparkSession.sparkContext.broadcast(vars(model))  # of bounded size
-    schema = "bucket int, number long, n_tokens long, n_known long, base double, score double, keys binary, numbers binary"
+    schema = "bucket int, doc_id long, number long, n_tokens long, n_known long, base double, score double, keys binary, numbers binary"
     names = [c.split()[0] for c in schema.split(", ")]
-    types = [pa.int32(), *[pa.int64()] * 3, *[pa.float64()] * 2, *[pa.binary()] * 2]
+    types = [pa.int32(), *[pa.int64()] * 4, *[pa.float64()] * 2, *[pa.binary()] * 2]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, hashes = Model(**sent.value), WordHashes()
         for batch in batches:
             if not batch.num_rows:
                 continue
-            words, before, length = tokens_of(batch.column("text"), hashes)
+            words, _, length = tokens_of(batch.column("text"), hashes)
             starts = np.cumsum(length) - length
-            logs = model.log_probabilities(words, pair_hashes(before, words), before)
+            logs = model.log_probabilities(words)
             place = np.minimum(np.searchsorted(model.frequent, words), max(0, len(model.frequent) - 1))
             often = model.frequent[place] == words if len(model.frequent) else np.zeros(len(words), bool)
             exact = np.zeros(len(words))
@@ -248,17 +260,22 @@ def score(docs: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
             sums = [np.add.reduceat(x, starts) for x in (often.astype(np.int64), exact, logs)]
             n = batch.num_rows
             yield pa.record_batch(
-                [pa.nulls(n, pa.int32()), pa.array(numbers), pa.array(length), *map(pa.array, sums), *[pa.nulls(n, pa.binary())] * 2],
+                [pa.nulls(n, pa.int32()), batch.column("doc_id"), pa.array(numbers), pa.array(length), *map(pa.array, sums), *[pa.nulls(n, pa.binary())] * 2],
                 names=names,
             )
             rare, owner = words[~often], np.repeat(numbers, length)[~often]
-            rows = [(b, None, None, None, None, None, keys, own) for b, (keys, own) in _dealt(rare, model.buckets, owner)]
-            columns = list(zip(*rows, strict=True)) or [[]] * 8
+            rows = [(b, *[None] * 6, keys, own) for b, (keys, own) in _dealt(rare, model.buckets, owner)]
+            columns = list(zip(*rows, strict=True)) or [[]] * 9
             yield pa.record_batch(
                 [pa.array(list(c), t) for c, t in zip(columns, types, strict=True)], names=names
             )
 
-    found = stored(docs.select("number", F.col("text").cast("string").alias("text")).mapInArrow(read, schema), "language_model")
+    texts = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.monotonically_increasing_id().alias("number"),
+        F.col("text").cast("string").alias("text"),
+    )
+    found = stored(texts.mapInArrow(read, schema), "language_model")
 
     def look_up(rare: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
         if rare.empty:
@@ -284,7 +301,7 @@ def score(docs: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
     rare_sums = partial.groupBy("bucket").applyInPandas(add_up, "number long, rare_logs double, rare_known long")
     classes = float(np.log10(model.tokens + model.distinct + 1))
     return found.where("bucket is null").join(rare_sums, "number", "left").select(
-        "number",
+        "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         (F.col("base") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * classes).alias("base_score"),
@@ -298,13 +315,11 @@ def scored(docs: DataFrame, training: Column) -> DataFrame:
     Returns doc_id, n_tokens, n_known, train_tokens, base_score and score. A null text
     counts as empty: its end is its only token.
     """
-    numbered = docs.withColumn("number", F.monotonically_increasing_id())
-    ids = stored(numbered.select("number", "doc_id", "text"), "language_model")
-    buckets = 16 + ids.count() // BUCKET_DOCUMENTS
-    counts = stored(ngram_counts(ids.where(training), buckets), "language_model")
+    buckets = 16 + docs.count() // BUCKET_DOCUMENTS
+    counts = stored(ngram_counts(docs.where(training), buckets), "language_model")
     model = fit(counts, buckets)
-    return score(ids, counts, model).join(ids.select("number", "doc_id"), "number").select(
-        "doc_id", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    return score(docs, counts, model).withColumn("train_tokens", F.lit(model.tokens).cast("long")).select(
+        "doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
 
 
