@@ -28,13 +28,13 @@ def _readable(ratings_raw: DataFrame) -> DataFrame:
     ).where(F.col("movie_id").isNotNull() & F.col("score").isNotNull())
 
 
-def distinct_raters(ratings_raw: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def distinct_raters(ratings_raw: DataFrame, log_size: int = 12) -> DataFrame:
     """Estimated number of distinct user id texts per film, over rows with a
-    readable film id and score. ``relative_error`` is the sketch's relative
-    standard deviation; 0.01 keeps counts below a hundred within one or two
-    of exact, at about 12 KB of sketch per film."""
+    readable film id and score. The sketch starts as a short list and grows to at
+    most 2^``log_size`` registers, so films with few raters cost little; 12 gives a
+    relative standard deviation of about 1.6%."""
     return _readable(ratings_raw).groupBy("movie_id").agg(
-        F.approx_count_distinct("userId", relative_error).alias("raters")
+        F.hll_sketch_estimate(F.hll_sketch_agg("userId", F.lit(log_size))).alias("raters")
     )
 
 

@@ -22,18 +22,24 @@ from pyspark.sql import functions as F
 RANK = "rank"
 
 
+RATING_TIES = ("movie_id", "movie_name")
+
+
 def by_rating(
     avg: str = "rating_avg",
     count: str | None = "rating_count",
-    tie_breakers: Sequence[str] = ("movie_id", "movie_name"),
+    tie_breakers: Sequence[str] = RATING_TIES,
 ) -> list[Column]:
     """Best first: highest mean (NaN above every number, NULL below all), then
     the highest count when ``count`` is given, then ``tie_breakers`` ascending."""
-    order = [F.col(avg).desc_nulls_last()]
-    if count:
-        order.append(F.col(count).desc_nulls_last())
-    order.extend(F.col(c).asc_nulls_last() for c in tie_breakers)
-    return order
+    falling = [c for c in (avg, count) if c]
+    return [F.col(c).desc_nulls_last() for c in falling] + [F.col(c).asc_nulls_last() for c in tie_breakers]
+
+
+def by_rating_sql() -> str:
+    """The default order of :func:`by_rating` for an ORDER BY clause."""
+    falling = [f"{c} DESC NULLS LAST" for c in ("rating_avg", "rating_count")]
+    return ", ".join(falling + [f"{c} ASC NULLS LAST" for c in RATING_TIES])
 
 
 def top_n_per_group(

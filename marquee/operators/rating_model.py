@@ -18,8 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.sources.storage import new_run_dir
@@ -72,7 +71,7 @@ def fit_bias_model(
 ) -> BiasModel:
     """Fit a :class:`BiasModel` on rows of user_id, movie_id, rating.
 
-    Each pass's bias tables are written as Parquet under ``work_dir`` (by
+    The typed ratings and each pass's bias tables are written as Parquet under ``work_dir`` (by
     default a fresh folder under the session's checkpoint folder) and read
     back, which cuts the lineage between passes at the cost of one write.
     Two passes reach the fit of more on the ratings tested (RMSE 0.8290 after
@@ -80,39 +79,33 @@ def fit_bias_model(
     """
     spark = training.sparkSession
     work_dir = work_dir or new_run_dir(spark, "bias_model_fit")
-    ratings = training.select(
-        "user_id", "movie_id", F.col("rating").cast("double").alias("rating")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        mean = ratings.agg(F.avg("rating")).first()[0]
-        users = ratings.select("user_id").distinct().withColumn("user_bias", F.lit(0.0))
-        films = None
-        for step in range(passes):
-            films = _stored(
-                ratings.join(users, "user_id")
-                .groupBy("movie_id")
-                .agg(
-                    (
-                        F.sum(F.col("rating") - F.lit(mean) - F.col("user_bias"))
-                        / (F.count(F.lit(1)) + F.lit(film_regulariser))
-                    ).alias("film_bias")
-                ),
-                f"{work_dir}/pass-{step}/films",
-            )
-            users = _stored(
-                ratings.join(films, "movie_id")
-                .groupBy("user_id")
-                .agg(
-                    (
-                        F.sum(F.col("rating") - F.lit(mean) - F.col("film_bias"))
-                        / (F.count(F.lit(1)) + F.lit(user_regulariser))
-                    ).alias("user_bias")
-                ),
-                f"{work_dir}/pass-{step}/users",
-            )
-        return BiasModel(mean=mean, films=films, users=users)
-    finally:
-        ratings.unpersist()
+    ratings = _stored(
+        training.select("user_id", "movie_id", F.col("rating").cast("double").alias("rating")),
+        f"{work_dir}/ratings",
+    )
+    mean = ratings.agg(F.avg("rating")).first()[0]
+    # Before the first pass no user has a bias, so nothing needs to be joined.
+    users, biased = None, ratings.withColumn("user_bias", F.lit(0.0))
+    for step in range(passes):
+        if users is not None:
+            biased = ratings.join(users, "user_id")
+        films = _stored(
+            biased.groupBy("movie_id").agg(_shrunk("user_bias", mean, film_regulariser).alias("film_bias")),
+            f"{work_dir}/pass-{step}/films",
+        )
+        users = _stored(
+            ratings.join(films, "movie_id")
+            .groupBy("user_id")
+            .agg(_shrunk("film_bias", mean, user_regulariser).alias("user_bias")),
+            f"{work_dir}/pass-{step}/users",
+        )
+    return BiasModel(mean=mean, films=films, users=users)
+
+
+def _shrunk(other_bias: str, mean: float | None, regulariser: float) -> Column:
+    """Mean of what the global mean and the other side's bias leave unexplained,
+    drawn towards zero where there are few ratings."""
+    return F.sum(F.col("rating") - F.lit(mean) - F.col(other_bias)) / (F.count(F.lit(1)) + F.lit(regulariser))
 
 
 def _stored(df: DataFrame, path: str) -> DataFrame:

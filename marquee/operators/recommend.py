@@ -19,10 +19,10 @@ The plan uses that bound instead of scoring every user against every film:
    runs partially in every task) and mapped back to films.
 
 Candidates number k per user plus one per rated film: linear in the data,
-exact, and with no cap on how many films a user may have rated. The position
-table joined in step 4 holds only positions up to the largest k + r; it is
-broadcast when that bound is within ``broadcast_rows`` and shuffled
-otherwise.
+exact, and with no cap on how many films a user may have rated. Nearly all users
+take the same few positions, so the first ``head`` positions are broadcast for
+everyone; only recommendations beyond them are shuffled. One very active user
+therefore changes nothing for the others.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.rating_model import BiasModel
+from marquee.operators.rating_model import SCALE_MAX, SCALE_MIN, BiasModel
 from marquee.operators.ranking import global_positions, top_n_per_group
 
 CHUNK = 4096
@@ -41,15 +41,18 @@ def recommend_unrated(
     films: DataFrame,
     rated: DataFrame,
     k: int = 10,
-    broadcast_rows: int = 2_000_000,
+    head: int = 100_000,
     chunk: int = CHUNK,
+    users: DataFrame | None = None,
 ) -> DataFrame:
     """Top ``k`` unrated films per user.
 
     ``films``: candidate film ids (column movie_id); ``rated``: user_id,
-    movie_id pairs the users have rated. Every user in ``model.users`` gets up
-    to ``k`` rows: user_id, rank (1..k), movie_id, score. Candidate positions
-    are generated in runs of ``chunk`` per task.
+    movie_id pairs the users have rated. Every user in ``model.users``, ``rated``
+    and ``users`` (column user_id) gets up to ``k`` rows: user_id, rank (1..k),
+    movie_id, score. A user the model doesn't know has no bias of their own.
+    Scores are clipped to the rating scale; ranks follow the unclipped values.
+    Candidate positions are generated in runs of ``chunk`` per task.
     """
     candidates = films.select("movie_id").distinct().join(model.films, "movie_id", "left").select(
         "movie_id", F.coalesce("film_bias", F.lit(0.0)).alias("film_bias")
@@ -63,8 +66,11 @@ def recommend_unrated(
         .join(positions.select("movie_id", "position"), "movie_id")
         .select("user_id", "position")
     )
+    everyone = model.users.select("user_id").union(rated.select("user_id"))
+    if users is not None:
+        everyone = everyone.union(users.select("user_id"))
     depth = (
-        model.users.select("user_id")
+        everyone.where(F.col("user_id").isNotNull()).distinct()
         .join(rated_positions.groupBy("user_id").agg(F.count(F.lit(1)).alias("rated")), "user_id", "left")
         .select("user_id", (F.lit(k) + F.coalesce("rated", F.lit(0))).alias("depth"))
     )
@@ -83,14 +89,13 @@ def recommend_unrated(
     unrated = wanted.join(rated_positions, ["user_id", "position"], "left_anti")
     best = top_n_per_group(unrated, ["user_id"], [F.col("position").asc()], n=k, rank_col="rank")
 
-    deepest = depth.agg(F.max("depth")).first()[0] or 0
-    needed = positions.where(F.col("position") <= deepest).select("position", "movie_id", "film_bias")
-    if deepest <= broadcast_rows:
-        needed = F.broadcast(needed)
-    scored = best.join(needed, "position").join(model.users, "user_id")
+    placed = positions.select("position", "movie_id", "film_bias")
+    near = best.where(F.col("position") <= head).join(
+        F.broadcast(placed.where(F.col("position") <= head)), "position"
+    )
+    far = best.where(F.col("position") > head).join(placed.where(F.col("position") > head), "position")
+    scored = near.union(far).join(model.users, "user_id", "left")
+    raw = F.lit(model.mean) + F.coalesce("user_bias", F.lit(0.0)) + F.col("film_bias")
     return scored.select(
-        "user_id",
-        "rank",
-        "movie_id",
-        (F.lit(model.mean) + F.col("user_bias") + F.col("film_bias")).alias("score"),
+        "user_id", "rank", "movie_id", F.least(F.greatest(raw, F.lit(SCALE_MIN)), F.lit(SCALE_MAX)).alias("score")
     )

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.ranking import by_rating, ordered_head, top_n_per_group
+from marquee.operators.ranking import by_rating, by_rating_sql, ordered_head, top_n_per_group
 from marquee.operators.silver import TYPED_SILVER_REFERENCE_SQL, UNTYPED_SILVER_REFERENCE_SQL
 
 REPORT_COLUMNS = ("movie_name", "rating_avg", "rating_count")
@@ -63,47 +63,39 @@ def best_romance_by_year(silver: DataFrame) -> DataFrame:
     return best_per_group(silver, "year", genre="Romance")
 
 
-def _best_per_group_sql(view: str, group: str, genre: str | None = None) -> str:
-    conditions = []
-    if genre is not None:
-        conditions.append(f"genre = '{genre}'")
-    if group == "year":
-        conditions.append("year IS NOT NULL")
-    where = f"WHERE {' AND '.join(conditions)}" if conditions else ""
-    direction = "DESC" if group == "year" else "ASC"
-    return f"""
-SELECT {group}, movie_name, rating_avg, rating_count
-FROM (
-    SELECT {group}, movie_name, rating_avg, rating_count,
-           ROW_NUMBER() OVER (PARTITION BY {group}
-                              ORDER BY rating_avg DESC NULLS LAST, rating_count DESC NULLS LAST,
-                                       movie_id ASC NULLS LAST, movie_name ASC NULLS LAST) AS rank
-    FROM {view}
-    {where}
-) ranked
-WHERE rank = 1
-ORDER BY {group} {direction}
-"""
+def _winners_sql(spark: SparkSession, view: str, group: str, genre: str | None = None) -> DataFrame:
+    """SQL form of :func:`best_per_group` over the registered view ``view``."""
+    statement = f"""
+    WITH competing AS (
+        FROM {view} SELECT *
+        WHERE (:genre IS NULL OR genre = :genre) AND ({group} IS NOT NULL OR '{group}' = 'genre')
+    ), placed AS (
+        FROM competing SELECT *, row_number() OVER (PARTITION BY {group} ORDER BY {by_rating_sql()}) AS place
+    )
+    SELECT {group}, {", ".join(REPORT_COLUMNS)} FROM placed WHERE place = 1
+    ORDER BY {group} {"DESC" if group == "year" else "ASC"}
+    """
+    return spark.sql(statement, args={"genre": genre})
 
 
 def best_by_year_sql(spark: SparkSession, view: str) -> DataFrame:
     """SQL form of :func:`best_by_year` over the curated view ``view``."""
-    return spark.sql(_best_per_group_sql(view, "year"))
+    return _winners_sql(spark, view, "year")
 
 
 def best_by_genre_sql(spark: SparkSession, view: str) -> DataFrame:
     """SQL form of :func:`best_by_genre`."""
-    return spark.sql(_best_per_group_sql(view, "genre"))
+    return _winners_sql(spark, view, "genre")
 
 
 def best_action_by_year_sql(spark: SparkSession, view: str) -> DataFrame:
     """SQL form of :func:`best_action_by_year`."""
-    return spark.sql(_best_per_group_sql(view, "year", "Action"))
+    return _winners_sql(spark, view, "year", "Action")
 
 
 def best_romance_by_year_sql(spark: SparkSession, view: str) -> DataFrame:
     """SQL form of :func:`best_romance_by_year`."""
-    return spark.sql(_best_per_group_sql(view, "year", "Romance"))
+    return _winners_sql(spark, view, "year", "Romance")
 
 
 def best_by_genre_year(silver: DataFrame) -> DataFrame:
@@ -385,17 +377,19 @@ def best_by_year_weighted(silver: DataFrame, min_votes: float = 10.0) -> DataFra
 
     weighted = (v * R + m * C) / (v + m), where v is the film's readable
     rating count, R its mean, m = ``min_votes`` and C the mean of all readable
-    ratings of the curated films (each film counted once). A film without a
-    readable rating gets C. Ties: higher count, then film id and name.
-    The catalogue-wide mean C is a scalar subquery, computed once.
+    ratings of the curated films, each film id counted once. A film without a
+    readable rating, or with NaN among its scores, gets C. Ties: higher count, then
+    film id and name. The catalogue-wide mean C is a scalar subquery, computed once.
     """
     films = rated_films(silver)
-    overall = films.select(
+    usable = (F.col("rating_count") > 0) & ~F.isnan("rating_avg")
+    once = films.where(usable).select("movie_id", "rating_count", "rating_avg").distinct()
+    overall = once.select(
         F.try_divide(F.sum(F.col("rating_avg") * F.col("rating_count")), F.sum("rating_count"))
     ).scalar()
     v = F.col("rating_count").cast("double")
     weighted = F.when(
-        F.col("rating_count") > 0, (v * F.col("rating_avg") + F.lit(min_votes) * overall) / (v + F.lit(min_votes))
+        usable, (v * F.col("rating_avg") + F.lit(min_votes) * overall) / (v + F.lit(min_votes))
     ).otherwise(overall)
     rows = films.where(F.col("year").isNotNull()).withColumn("weighted_rating", weighted)
     order = by_rating(avg="weighted_rating")
@@ -408,9 +402,11 @@ def best_by_year_weighted(silver: DataFrame, min_votes: float = 10.0) -> DataFra
 BEST_BY_YEAR_WEIGHTED_REFERENCE_SQL = f"""
 WITH silver AS ({TYPED_SILVER_REFERENCE_SQL}),
 films AS (SELECT DISTINCT movie_id, movie_name, year, rating_count, rating_avg FROM silver),
-overall AS (SELECT sum(rating_avg * rating_count) / sum(rating_count) AS c FROM films),
+once AS (SELECT DISTINCT movie_id, rating_count, rating_avg FROM films
+         WHERE rating_count > 0 AND NOT isnan(rating_avg)),
+overall AS (SELECT sum(rating_avg * rating_count) / sum(rating_count) AS c FROM once),
 weighted AS (
-  SELECT f.*, CASE WHEN rating_count > 0
+  SELECT f.*, CASE WHEN rating_count > 0 AND NOT isnan(rating_avg)
                    THEN (rating_count * rating_avg + 10.0 * o.c) / (rating_count + 10.0)
                    ELSE o.c END AS weighted_rating
   FROM films f, overall o WHERE year IS NOT NULL

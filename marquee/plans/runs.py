@@ -1,7 +1,7 @@
 """Ready-to-run reports and jobs over a folder of delivered tables.
 
-Each function takes a session and a folder holding the deliveries as
-``movies_raw.parquet``, ``ratings_raw.parquet`` and ``new_ratings_raw.parquet``
+Each function takes a session and a folder holding the deliveries movies_raw,
+ratings_raw and new_ratings_raw, each as ``.parquet`` or ``.csv``,
 and returns the result as a DataFrame. Jobs that store data write under a
 fresh run folder inside the session's ``spark.checkpoint.dir``.
 """
@@ -17,6 +17,7 @@ from marquee.functions import int32, int64
 from marquee.operators import estimates, quality, rating_model, recommend, stats
 from marquee.operators import silver as curated
 from marquee.plans import jobs, refresh, reports, sql_views
+from marquee.operators.sampling import hashed_sample
 from marquee.sources.catalog import describe_schema, preview, register_view
 from marquee.sources.landed import (
     RATINGS_COLUMNS,
@@ -25,7 +26,7 @@ from marquee.sources.landed import (
     read_ratings,
     write_parquet,
 )
-from marquee.sources.storage import new_run_dir
+from marquee.sources.storage import new_run_dir, path_exists
 from marquee.streaming import ratings as streams
 
 MOVIES = "movies_raw"
@@ -34,8 +35,11 @@ NEW_RATINGS = "new_ratings_raw"
 
 
 def table_path(tables_dir: str, name: str) -> str:
-    """Path of delivered table ``name`` inside ``tables_dir``."""
-    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+    """Path of delivered table ``name`` inside ``tables_dir``: its Parquet file, or
+    its CSV file where that is what was delivered."""
+    parquet, csv = (f"{tables_dir.rstrip('/')}/{name}.{suffix}" for suffix in ("parquet", "csv"))
+    spark = SparkSession.active()
+    return csv if not path_exists(spark, parquet) and path_exists(spark, csv) else parquet
 
 
 def movies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,7 +173,11 @@ def _sql_views(spark: SparkSession, tables_dir: str) -> jobs.JobResult:
 
 
 def sql_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _sql_views(spark, tables_dir).silver
+    """The curated view, after running the four reports over it."""
+    result = _sql_views(spark, tables_dir)
+    for report in result.reports.values():
+        report.write.format("noop").mode("overwrite").save()
+    return result.silver
 
 
 def sql_best_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -322,14 +330,14 @@ def genre_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_sample(spark: SparkSession, tables_dir: str, seed: int = 17) -> DataFrame:
-    """A one-percent Bernoulli sample of the stored typed curated table; the
-    same stored table and seed give the same rows."""
+    """A one-percent random sample of the stored typed curated table; the same
+    deliveries and seed give the same rows, however the table is laid out."""
     out = new_run_dir(spark, "silver_sample")
     result = jobs.typed_etl_job(
         spark, table_path(tables_dir, MOVIES), table_path(tables_dir, RATINGS), out,
         view=_unique_view("curated_movies"), run_reports=False,
     )
-    return result.silver.sample(withReplacement=False, fraction=0.01, seed=seed)
+    return hashed_sample(result.silver, 0.01, seed)
 
 
 # -- refresh jobs -----------------------------------------------------------------
@@ -463,7 +471,8 @@ def top10_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
         int64("userId").alias("user_id"), int32("movieId").alias("movie_id")
     ).where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
     films = quality.catalogue_ids(movies(spark, tables_dir))
-    return recommend.recommend_unrated(model, films, rated, k=10)
+    users = history.select(int64("userId").alias("user_id"))
+    return recommend.recommend_unrated(model, films, rated, k=10, users=users)
 
 
 # -- added reports --------------------------------------------------------------

@@ -32,3 +32,10 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     run stay readable while a later run writes.
     """
     return f"{work_root(spark)}/marquee/{job}/{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever file system the path names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(file_system.exists(hadoop_path))

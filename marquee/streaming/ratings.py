@@ -47,13 +47,21 @@ def read_ratings_stream(
     spark: SparkSession, source: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Raw ratings files under ``source`` (a folder or glob) as a stream of
-    all-text rows."""
-    reader = spark.readStream.schema(RAW_RATINGS_SCHEMA).format(fmt)
+    all-text rows.
+
+    CSV columns are bound by header name: the order comes from the files' header,
+    and a later file with another order fails the stream instead of swapping columns.
+    """
+    schema = RAW_RATINGS_SCHEMA
+    if fmt == "csv":
+        header = spark.read.option("header", True).option("escape", '"').csv(source).columns
+        schema = ", ".join(f"`{name}` string" for name in header)
+    reader = spark.readStream.schema(schema).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"')
+        reader = reader.option("header", True).option("escape", '"').option("enforceSchema", False)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(source)
+    return reader.load(source).select(*RATINGS_COLUMNS)
 
 
 def per_film_sums(ratings_stream: DataFrame) -> DataFrame:

@@ -83,7 +83,11 @@ def test_silver_sample_is_seeded_and_sized(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.1")
     first = runs.silver_sample(spark, tables, seed=5)
     rows = collect(first)
-    assert collect(first) == rows
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    again = collect(runs.silver_sample(spark, tables, seed=5))
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    key = lambda row: [str(v) for v in row]
+    assert sorted(again, key=key) == sorted(rows, key=key)
     curated = collect(runs.typed_silver(spark, tables))
     expected = 0.01 * len(curated)
     assert abs(len(rows) - expected) <= 5 * expected ** 0.5 + 5

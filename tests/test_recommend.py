@@ -30,7 +30,7 @@ def test_recommendations_match_brute_force(spark, data_dir, chunk):
         int64("userId").alias("user_id"), int32("movieId").alias("movie_id")
     ).where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
     films = quality.catalogue_ids(runs.movies(spark, tables))
-    got = recommend.recommend_unrated(model, films, rated, k=10, broadcast_rows=50, chunk=chunk)
+    got = recommend.recommend_unrated(model, films, rated, k=10, head=20, chunk=chunk)
     text = got._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in text and "NestedLoopJoin" not in text
     got_rows = {}
@@ -43,7 +43,7 @@ def test_recommendations_match_brute_force(spark, data_dir, chunk):
     seen = {}
     for r in rated.collect():
         seen.setdefault(r["user_id"], set()).add(r["movie_id"])
-    users = {r["user_id"]: r["user_bias"] for r in model.users.collect()}
+    users = dict.fromkeys(seen, 0.0) | {r["user_id"]: r["user_bias"] for r in model.users.collect()}
     assert set(got_rows) == set(users)
     for user, user_bias in users.items():
         expected = [m for m in order if m not in seen.get(user, set())][:10]
@@ -51,4 +51,4 @@ def test_recommendations_match_brute_force(spark, data_dir, chunk):
         assert [m for _, m, _ in ranked] == expected
         assert [rank for rank, _, _ in ranked] == list(range(1, len(expected) + 1))
         for _, m, score in ranked:
-            assert abs(score - (model.mean + user_bias + bias.get(m, 0.0))) < 1e-9
+            assert abs(score - min(5.0, max(0.5, model.mean + user_bias + bias.get(m, 0.0)))) < 1e-9

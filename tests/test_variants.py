@@ -18,8 +18,9 @@ def _sql_silver(spark, movies, ratings, suffix):
     names = sql_views.ViewNames.with_suffix(suffix)
     movies.createOrReplaceTempView(names.movies)
     ratings.createOrReplaceTempView(names.ratings)
-    spark.sql(f"CREATE OR REPLACE TEMP VIEW {names.stats} AS {sql_views.rating_stats_view_sql(names.ratings)}")
-    return spark.sql(sql_views.curated_view_sql(names.movies, names.stats))
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW {names.stats} AS {sql_views.figures_view_sql(names.ratings)}")
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW {names.catalogue} AS {sql_views.catalogue_view_sql(names.movies)}")
+    return spark.sql(sql_views.curated_view_sql(names.catalogue, names.stats))
 
 
 @pytest.fixture()
