@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions import int32, int64
-from marquee.operators import estimates, quality, rating_model, recommend, stats
+from marquee.operators import activity, estimates, quality, rating_model, recommend, stats
 from marquee.operators import silver as curated
 from marquee.plans import jobs, refresh, reports, sql_views
 from marquee.operators.sampling import hashed_sample
@@ -484,3 +484,11 @@ def best_by_year_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rating_activity_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.monthly_activity(ratings(spark, tables_dir))
+
+
+def monthly_film_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.monthly_film_chart(ratings(spark, tables_dir))
+
+
+def user_genre_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.user_genre_profile(movies(spark, tables_dir), ratings(spark, tables_dir))
