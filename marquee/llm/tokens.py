@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +69,12 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs: it keeps the words it knows."""
+    return WordEncoder(tokenizer_json)
+
+
 def _byte_table() -> dict[int, str]:
     """How byte-level vocabularies write each byte: printable Latin-1 as itself,
     the others as the characters from U+0100 on."""
@@ -100,7 +107,7 @@ def token_pieces(
     end = np.array([end_id], "<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_json.value)
+        encoder = shared_encoder(tokenizer_json.value)
         for batch in batches:
             source, piece, start, ids = [], [], [], []
             for i, text in enumerate(batch.column("text")):
