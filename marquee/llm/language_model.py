@@ -25,11 +25,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.tables import read_table, stored
-from marquee.llm.words import WordHashes, pair_hashes
+from marquee.llm.words import WordHashes, pair_hashes, shared_hashes
 
 END = np.uint64(1)  # hash of the token that ends each text
 MOST_FILTER_BITS = 1 << 29
 BITS_PER_ENTRY = 12
+BITMAP_BYTES = 4096  # what Spark's bitmap functions hold
 HASHES = 4
 LEAST_PAIR_COUNT = 2
 BUCKET_DOCUMENTS = 4_000
@@ -146,7 +147,7 @@ def ngram_counts(texts: DataFrame, buckets: int) -> DataFrame:
     """
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes = shared_hashes()
         for batch in batches:
             words, before, _ = tokens_of(batch.column("text"), hashes)
             rows = []
@@ -198,37 +199,39 @@ def fit(counts: DataFrame, buckets: int) -> Model:
             yield pa.record_batch([pa.array([int(x) for x in n], pa.int64())], names=["n"])
 
     total = counts.select("kind", "counts").mapInArrow(entries, "n long").agg(F.sum("n")).first()[0] or 0
-    bits = min(MOST_FILTER_BITS, max(1 << 13, 1 << int(BITS_PER_ENTRY * total).bit_length()))
-    parts = max(1, bits >> 24)  # the filter is put together in parts of at most 2 MB
+    bits = min(MOST_FILTER_BITS, max(8 * BITMAP_BYTES, 1 << int(BITS_PER_ENTRY * total).bit_length()))
 
-    def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def partial_filter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The filter of one task's n-grams, in bitmaps; as large as the whole at most."""
+        held = np.zeros(bits // 8, np.uint8)
         for batch in batches:
             for kind, keys, n in zip(batch["kind"], batch["keys"], batch["counts"], strict=True):
                 keys = np.frombuffer(keys.as_py(), np.uint64)
+                if not len(keys):
+                    continue
                 deep = levels(np.frombuffer(n.as_py(), np.int64), kind.as_py())
                 level = np.arange(deep.sum()) - np.repeat(np.cumsum(deep) - deep, deep)
                 spread = np.repeat(keys, deep)
                 for function in range(HASHES):
                     bit = np.sort(filter_bits(spread, level, function, bits))
-                    ends = np.searchsorted(bit, np.arange(parts + 1, dtype=np.uint64) * np.uint64(bits // parts))
-                    inside = (bit % np.uint64(bits // parts)).astype(np.uint32)
-                    yield pa.record_batch(
-                        [pa.array(range(parts), pa.int32()),
-                         pa.array([inside[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())],
-                        names=["part", "bits"],
-                    )
-
-    def part(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        held = np.zeros(bits // parts, np.uint8)
-        for some in rows["bits"]:
-            held[np.frombuffer(some, np.uint32)] = 1
-        return pd.DataFrame({"part": [key[0]], "bloom": [np.packbits(held, bitorder="little").tobytes()]})
-
-    made = counts.select("kind", "keys", "counts").mapInArrow(positions, "part int, bits binary").groupBy("part")
-    pieces = {r["part"]: r["bloom"] for r in made.applyInPandas(part, "part int, bloom binary").toLocalIterator()}
-    bloom = np.frombuffer(b"".join(bytes(pieces.get(i, bytes(bits // parts // 8))) for i in range(parts)), np.uint8)
+                    byte = (bit >> np.uint64(3)).astype(np.int64)
+                    starts = np.flatnonzero(np.diff(byte, prepend=-1))
+                    masks = np.left_shift(1, (bit & np.uint64(7)).astype(np.uint8), dtype=np.uint8)
+                    held[byte[starts]] |= np.bitwise_or.reduceat(masks, starts)
+        bitmaps = held.reshape(-1, BITMAP_BYTES)
+        used = np.flatnonzero(bitmaps.any(axis=1))
+        for some in np.array_split(used, 1 + len(used) // 1024):
+            yield pa.record_batch(
+                [pa.array(some, pa.int64()), pa.array([bitmaps[i].tobytes() for i in some], pa.binary())], names=["place", "bitmap"]
+            )
+
+    made = counts.select("kind", "keys", "counts").mapInArrow(partial_filter, "place long, bitmap binary")
+    whole = made.groupBy("place").agg(F.bitmap_or_agg("bitmap").alias("bitmap")).toArrow()
+    bloom = np.zeros((bits // 8 // BITMAP_BYTES, BITMAP_BYTES), np.uint8)
+    for place, bitmap in zip(whole["place"].to_pylist(), whole["bitmap"], strict=True):
+        bloom[place] = np.frombuffer(bitmap.as_py(), np.uint8)
     return Model(
-        bloom, *(int(x) for x in size), often["key"].to_numpy(np.int64).astype(np.uint64), often["n"].to_numpy(np.int64), buckets
+        bloom.ravel(), *(int(x) for x in size), often["key"].to_numpy(np.int64).astype(np.uint64), often["n"].to_numpy(np.int64), buckets
     )
 
 
@@ -245,7 +248,7 @@ def score(docs: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
     types = [pa.int32(), *[pa.int64()] * 4, *[pa.float64()] * 2, *[pa.binary()] * 2]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, hashes = Model(**sent.value), WordHashes()
+        model, hashes = Model(**sent.value), shared_hashes()
         for batch in batches:
             if not batch.num_rows:
                 continue

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.tables import ROW, packed_row, read_table, stored
-from marquee.llm.words import WordHashes, pair_hashes
+from marquee.llm.words import WordHashes, pair_hashes, shared_hashes
 from marquee.operators.ranking import global_positions
 
 BUCKETS = (1 << 16) - 15
@@ -33,7 +33,7 @@ def feature_counts(docs: DataFrame) -> np.ndarray:
     """Counts of each bucket over all texts; tasks send one row per bucket at most."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, total = WordHashes(), np.zeros(BUCKETS, np.int64)
+        hashes, total = shared_hashes(), np.zeros(BUCKETS, np.int64)
         for batch in batches:
             for text in batch.column("text").cast(pa.binary()):
                 total += np.bincount(buckets(hashes, text.as_py() or b""), minlength=BUCKETS)
@@ -60,7 +60,7 @@ def resampled(docs: DataFrame, good: DataFrame, share: float, seed: int = 0) ->
     gain = np.log((target + prior * BUCKETS) / (target.sum() + BUCKETS)) - np.log(prior)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes = shared_hashes()
         for batch in batches:
             texts = (t.as_py() or b"" for t in batch.column("text").cast(pa.binary()))
             weights = [float(gain[buckets(hashes, t)].sum()) for t in texts]
