@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.tables import read_table, stored
-from marquee.llm.words import WordHashes, pair_hashes, shared_hashes
+from marquee.llm.words import WordHashes, pair_hashes
 
 END = np.uint64(1)  # hash of the token that ends each text
 MOST_FILTER_BITS = 1 << 29
@@ -36,6 +36,7 @@ LEAST_PAIR_COUNT = 2
 BUCKET_DOCUMENTS = 4_000
 FREQUENT = 10_000
 SMOOTHING = 50.0
+SCORED_TEXTS = 2_500  # scored at once by a task
 
 
 def level_counts(growth: float = 1.2, most: float = 1e15) -> np.ndarray:
@@ -147,7 +148,7 @@ def ngram_counts(texts: DataFrame, buckets: int) -> DataFrame:
     """
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = shared_hashes()
+        hashes = WordHashes()
         for batch in batches:
             words, before, _ = tokens_of(batch.column("text"), hashes)
             rows = []
@@ -248,10 +249,8 @@ def score(docs: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
     types = [pa.int32(), *[pa.int64()] * 4, *[pa.float64()] * 2, *[pa.binary()] * 2]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, hashes = Model(**sent.value), shared_hashes()
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        model, hashes = Model(**sent.value), WordHashes()
+        for batch in (b.slice(i, SCORED_TEXTS) for b in batches for i in range(0, b.num_rows, SCORED_TEXTS)):
             words, _, length = tokens_of(batch.column("text"), hashes)
             starts = np.cumsum(length) - length
             logs = model.log_probabilities(words)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 from xxhash import xxh64_intdigest
 
@@ -26,12 +24,6 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
-@lru_cache(maxsize=1)
-def shared_hashes() -> WordHashes:
-    """One memory of words for all tasks that a Python worker runs."""
-    return WordHashes()
-
-
 def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """One hash for each pair of neighbouring words."""
     mixed = (first * np.uint64(0x9E3779B97F4A7C15) + second) * np.uint64(0xC2B2AE3D27D4EB4F)
