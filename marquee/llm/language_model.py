@@ -30,7 +30,8 @@ from marquee.llm.words import WordHashes, pair_hashes
 END = np.uint64(1)  # hash of the token that ends each text
 MOST_FILTER_BITS = 1 << 29
 BITS_PER_ENTRY = 12
-BITMAP_BYTES = 4096  # what Spark's bitmap functions hold
+PART_BYTES = 1 << 18  # the filter is put together in parts of this size
+FILTER_TASKS = 512
 HASHES = 4
 LEAST_PAIR_COUNT = 2
 BUCKET_DOCUMENTS = 4_000
@@ -200,10 +201,12 @@ def fit(counts: DataFrame, buckets: int) -> Model:
             yield pa.record_batch([pa.array([int(x) for x in n], pa.int64())], names=["n"])
 
     total = counts.select("kind", "counts").mapInArrow(entries, "n long").agg(F.sum("n")).first()[0] or 0
-    bits = min(MOST_FILTER_BITS, max(8 * BITMAP_BYTES, 1 << int(BITS_PER_ENTRY * total).bit_length()))
+    bits = min(MOST_FILTER_BITS, max(1 << 13, 1 << int(BITS_PER_ENTRY * total).bit_length()))
+
+    part_bytes = min(PART_BYTES, bits // 8)
 
     def partial_filter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The filter of one task's n-grams, in bitmaps; as large as the whole at most."""
+        """The filter of one task's n-grams, in parts."""
         held = np.zeros(bits // 8, np.uint8)
         for batch in batches:
             for kind, keys, n in zip(batch["kind"], batch["keys"], batch["counts"], strict=True):
@@ -219,18 +222,22 @@ def fit(counts: DataFrame, buckets: int) -> Model:
                     starts = np.flatnonzero(np.diff(byte, prepend=-1))
                     masks = np.left_shift(1, (bit & np.uint64(7)).astype(np.uint8), dtype=np.uint8)
                     held[byte[starts]] |= np.bitwise_or.reduceat(masks, starts)
-        bitmaps = held.reshape(-1, BITMAP_BYTES)
-        used = np.flatnonzero(bitmaps.any(axis=1))
-        for some in np.array_split(used, 1 + len(used) // 1024):
-            yield pa.record_batch(
-                [pa.array(some, pa.int64()), pa.array([bitmaps[i].tobytes() for i in some], pa.binary())], names=["place", "bitmap"]
-            )
-
-    made = counts.select("kind", "keys", "counts").mapInArrow(partial_filter, "place long, bitmap binary")
-    whole = made.groupBy("place").agg(F.bitmap_or_agg("bitmap").alias("bitmap")).toArrow()
-    bloom = np.zeros((bits // 8 // BITMAP_BYTES, BITMAP_BYTES), np.uint8)
-    for place, bitmap in zip(whole["place"].to_pylist(), whole["bitmap"], strict=True):
-        bloom[place] = np.frombuffer(bitmap.as_py(), np.uint8)
+        for place, bitmap in enumerate(held.reshape(-1, part_bytes)):
+            yield pa.record_batch([pa.array([place], pa.int64()), pa.array([bitmap.tobytes()], pa.binary())], names=["place", "bitmap"])
+
+    def merged(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        whole = np.zeros(part_bytes, np.uint8)
+        for bitmap in rows["bitmap"]:
+            whole |= np.frombuffer(bitmap, np.uint8)
+        return pd.DataFrame({"place": [key[0]], "bitmap": [whole.tobytes()]})
+
+    # However many n-grams there are, a part is merged from at most FILTER_TASKS bitmaps.
+    tasks = min(FILTER_TASKS, counts.sparkSession.sparkContext.defaultParallelism)
+    partial = counts.select("kind", "keys", "counts").coalesce(tasks).mapInArrow(partial_filter, "place long, bitmap binary")
+    made = partial.groupBy("place").applyInPandas(merged, "place long, bitmap binary").collect()
+    bloom = np.zeros((bits // 8 // part_bytes, part_bytes), np.uint8)
+    for row in made:
+        bloom[row["place"]] = np.frombuffer(row["bitmap"], np.uint8)
     return Model(
         bloom.ravel(), *(int(x) for x in size), often["key"].to_numpy(np.int64).astype(np.uint64), often["n"].to_numpy(np.int64), buckets
     )
