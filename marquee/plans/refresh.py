@@ -48,7 +48,9 @@ from marquee.operators.stats import (
     valid_ratings,
 )
 from marquee.sources.changelog import BATCH, ChangeLog
+from marquee.sources.landed import write_parquet
 from marquee.sources.snapshots import SnapshotTable
+from marquee.sources.storage import new_run_dir
 
 STATS = "stats"
 SILVER = "silver"
@@ -114,6 +116,15 @@ def curated_store(spark: SparkSession, path: str) -> LayeredStore:
     return LayeredStore(spark, path, {STATS: ["movieId"], SILVER: ["movie_id"]})
 
 
+def _written_sums(ratings_raw: DataFrame) -> DataFrame:
+    """Per-film counts and sums, written and read back: a layer uses them more than
+    once, and the ratings are read only here."""
+    sums = rating_sums(ratings_raw)
+    path = new_run_dir(sums.sparkSession, "rating_sums")
+    write_parquet(sums, path)
+    return sums.sparkSession.read.schema(sums.schema).parquet(path)
+
+
 def create_curated_store(
     spark: SparkSession, path: str, movies_raw: DataFrame, ratings_raw: DataFrame,
     delivery: str = HISTORY,
@@ -122,7 +133,7 @@ def create_curated_store(
     ratings history. Nothing is done if ``delivery`` is already recorded."""
     store = curated_store(spark, path)
     if not store.has_applied(delivery):
-        sums = rating_sums(ratings_raw)
+        sums = _written_sums(ratings_raw)
         silver = typed_silver_from_stats(movies_raw, stats_from_sums(sums))
         store.write_layer({STATS: sums, SILVER: silver.select(*SILVER_COLUMNS)}, delivery)
     return store
@@ -144,7 +155,7 @@ def merge_delivery_into_curated(
     stored = store.newest(STATS)
     if stored is None:
         raise ValueError(f"no curated store at {path}; create it first")
-    delta = rating_sums(delivery_raw)
+    delta = _written_sums(delivery_raw)
     keys = delta.select(F.col("movieId").alias("_touched"))
     previous = stored.join(keys, stored["movieId"].eqNullSafe(keys["_touched"]), "left_semi")
     figures = merge_sums(previous, delta)
