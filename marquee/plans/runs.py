@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions import int32, int64
-from marquee.operators import activity, estimates, quality, rating_model, recommend, stats
+from marquee.operators import activity, estimates, merged_films, quality, rating_model, recommend, stats
 from marquee.operators import silver as curated
-from marquee.plans import jobs, refresh, reports, sql_views
+from marquee.plans import jobs, publish, refresh, reports, sql_views
 from marquee.operators.sampling import hashed_sample
 from marquee.sources.catalog import describe_schema, preview, register_view
 from marquee.sources.landed import (
@@ -258,6 +258,17 @@ def untyped_notebook_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.silver
 
 
+def publish_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the raw tables and the typed curated table as movies_raw, ratings_raw
+    and silver, and report their columns."""
+    tables = {
+        MOVIES: movies(spark, tables_dir),
+        RATINGS: ratings(spark, tables_dir),
+        "silver": typed_silver(spark, tables_dir),
+    }
+    return publish.publish_tables(spark, tables)
+
+
 # -- catalog --------------------------------------------------------------------
 
 
@@ -492,3 +503,7 @@ def monthly_film_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_genre_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.user_genre_profile(movies(spark, tables_dir), ratings(spark, tables_dir))
+
+
+def merged_film_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return merged_films.merged_film_stats(movies(spark, tables_dir), ratings(spark, tables_dir))

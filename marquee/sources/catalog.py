@@ -34,6 +34,15 @@ def drop_view_if_exists(spark: SparkSession, name: str) -> bool:
     return bool(spark.catalog.dropTempView(name))
 
 
+def drop_relation(spark: SparkSession, name: str) -> None:
+    """Remove every view and table that SQL finds under ``name``; no error when
+    there is none. A managed table loses its data too."""
+    spark.catalog.dropTempView(name)
+    if spark.catalog.tableExists(name):
+        kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} `{name}`")
+
+
 def relation_exists(spark: SparkSession, name: str) -> bool:
     """Whether ``name`` resolves to a table or view in the session."""
     return bool(spark.catalog.tableExists(name))

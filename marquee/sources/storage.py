@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -34,6 +34,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/marquee/{job}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh run folder and read back, so that later steps start
+    from files every executor can reach."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, in whatever file system the path names."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
