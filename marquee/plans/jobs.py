@@ -88,10 +88,10 @@ def typed_etl_job(
 UNTYPED_SILVER_COLUMNS = SILVER_COLUMNS
 
 
-def listing_sql(view: str, group: str, genre: str | None = None, k: int = 10) -> str:
+def listing_sql(spark: SparkSession, view: str, group: str, genre: str | None = None, k: int = 10) -> DataFrame:
     """SQL form of :func:`marquee.plans.reports.listing`."""
-    where = f"WHERE genre = '{genre}'" if genre else ""
-    return f"""
+    where = "WHERE genre = :genre" if genre else ""
+    query = f"""
 SELECT {group}, movie_name, rating_avg
 FROM {view}
 {where}
@@ -99,6 +99,7 @@ ORDER BY {group} ASC NULLS FIRST, rating_avg DESC NULLS LAST,
          movie_id ASC NULLS LAST, movie_name ASC NULLS LAST, genre ASC NULLS LAST
 LIMIT {int(k)}
 """
+    return spark.sql(query, args={"genre": genre} if genre else None)
 
 
 def untyped_notebook_job(
@@ -121,10 +122,10 @@ def untyped_notebook_job(
     if run_reports:
         result.reports = _store_reports(
             {
-                "listing_by_year": spark.sql(listing_sql(view, "year")),
-                "listing_by_genre": spark.sql(listing_sql(view, "genre")),
-                "listing_action_by_year": spark.sql(listing_sql(view, "year", "Action")),
-                "listing_romance_by_year": spark.sql(listing_sql(view, "year", "Romance")),
+                "listing_by_year": listing_sql(spark, view, "year"),
+                "listing_by_genre": listing_sql(spark, view, "genre"),
+                "listing_action_by_year": listing_sql(spark, view, "year", "Action"),
+                "listing_romance_by_year": listing_sql(spark, view, "year", "Romance"),
                 "top_rated_by_year": reports.top_rated_by_year(stored),
                 "top_rated_by_genre": reports.top_rated_by_genre(stored),
                 "top_rated_action_by_year": reports.top_rated_action_by_year(stored),

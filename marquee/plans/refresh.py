@@ -126,13 +126,18 @@ def _written_sums(ratings_raw: DataFrame) -> DataFrame:
 
 
 def create_curated_store(
-    spark: SparkSession, path: str, movies_raw: DataFrame, ratings_raw: DataFrame,
+    spark: SparkSession, path: str, movies_raw: DataFrame | None, ratings_raw: DataFrame,
     delivery: str = HISTORY,
 ) -> LayeredStore:
     """Build the curated store's first layer from the catalogue and the
-    ratings history. Nothing is done if ``delivery`` is already recorded."""
+    ratings history. Nothing is done if ``delivery`` is already recorded.
+    Without a catalogue the store holds the films' figures alone."""
     store = curated_store(spark, path)
-    if not store.has_applied(delivery):
+    if store.has_applied(delivery):
+        return store
+    if movies_raw is None:
+        store.write_layer({STATS: rating_sums(ratings_raw)}, delivery)
+    else:
         sums = _written_sums(ratings_raw)
         silver = typed_silver_from_stats(movies_raw, stats_from_sums(sums))
         store.write_layer({STATS: sums, SILVER: silver.select(*SILVER_COLUMNS)}, delivery)
@@ -140,14 +145,15 @@ def create_curated_store(
 
 
 def merge_delivery_into_curated(
-    spark: SparkSession, path: str, movies_raw: DataFrame, delivery_raw: DataFrame, delivery: str
+    spark: SparkSession, path: str, movies_raw: DataFrame | None, delivery_raw: DataFrame, delivery: str
 ) -> LayeredStore:
     """Fold a ratings delivery into the curated store, as if it had been part
     of the ratings the store was built from.
 
     The layer holds, for the films the delivery touches, their new counts and
     sums and their rebuilt curated rows (films rated only in the delivery
-    appear). All other films keep their stored rows.
+    appear). All other films keep their stored rows. A store built without a
+    catalogue is refreshed without one.
     """
     store = curated_store(spark, path)
     if store.has_applied(delivery):
@@ -159,8 +165,10 @@ def merge_delivery_into_curated(
     keys = delta.select(F.col("movieId").alias("_touched"))
     previous = stored.join(keys, stored["movieId"].eqNullSafe(keys["_touched"]), "left_semi")
     figures = merge_sums(previous, delta)
-    rebuilt = typed_silver_from_stats(movies_raw, stats_from_sums(figures))
-    store.write_layer({STATS: figures, SILVER: rebuilt.select(*SILVER_COLUMNS)}, delivery)
+    layer = {STATS: figures}
+    if movies_raw is not None:
+        layer[SILVER] = typed_silver_from_stats(movies_raw, stats_from_sums(figures)).select(*SILVER_COLUMNS)
+    store.write_layer(layer, delivery)
     return store
 
 

@@ -3,7 +3,8 @@
 Each function takes a session and a folder holding the deliveries movies_raw,
 ratings_raw and new_ratings_raw, each as ``.parquet`` or ``.csv``,
 and returns the result as a DataFrame. Jobs that store data write under a
-fresh run folder inside the session's ``spark.checkpoint.dir``.
+fresh run folder inside the session's ``spark.checkpoint.dir``; those that take an
+``out_dir`` write there instead, replacing what an earlier run of the job stored.
 """
 
 from __future__ import annotations
@@ -234,8 +235,8 @@ def listing_romance_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- stored jobs ----------------------------------------------------------------
 
 
-def typed_etl_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = new_run_dir(spark, "typed_etl_job")
+def typed_etl_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or new_run_dir(spark, "typed_etl_job")
     result = jobs.typed_etl_job(
         spark,
         table_path(tables_dir, MOVIES),
@@ -246,8 +247,8 @@ def typed_etl_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.silver
 
 
-def untyped_notebook_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = new_run_dir(spark, "untyped_notebook_job")
+def untyped_notebook_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or new_run_dir(spark, "untyped_notebook_job")
     result = jobs.untyped_notebook_job(
         spark,
         table_path(tables_dir, MOVIES),
@@ -283,8 +284,8 @@ def silver_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- validation and profiling ---------------------------------------------------
 
 
-def _validate_and_store(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
-    out = new_run_dir(spark, "ratings_validation")
+def _validate_and_store(spark: SparkSession, tables_dir: str, out_dir: str | None) -> tuple[str, str]:
+    out = out_dir or new_run_dir(spark, "ratings_validation")
     clean, quarantine = f"{out}/clean", f"{out}/quarantine"
     quality.split_and_store_ratings(
         ratings(spark, tables_dir), movies(spark, tables_dir), clean, quarantine
@@ -292,13 +293,13 @@ def _validate_and_store(spark: SparkSession, tables_dir: str) -> tuple[str, str]
     return clean, quarantine
 
 
-def ratings_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, quarantine = _validate_and_store(spark, tables_dir)
+def ratings_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    _, quarantine = _validate_and_store(spark, tables_dir, out_dir)
     return read_parquet(spark, quarantine)
 
 
-def ratings_validated_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean, _ = _validate_and_store(spark, tables_dir)
+def ratings_validated_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    clean, _ = _validate_and_store(spark, tables_dir, out_dir)
     return read_parquet(spark, clean)
 
 
@@ -368,9 +369,9 @@ def silver_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rating_stats_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored per-film figures after merging the later delivery."""
     store = f"{new_run_dir(spark, 'rating_stats_refresh')}/curated"
-    refresh.create_curated_store(spark, store, movies(spark, tables_dir), ratings(spark, tables_dir))
+    refresh.create_curated_store(spark, store, None, ratings(spark, tables_dir))
     table = refresh.merge_delivery_into_curated(
-        spark, store, movies(spark, tables_dir), new_ratings(spark, tables_dir),
+        spark, store, None, new_ratings(spark, tables_dir),
         delivery=table_path(tables_dir, NEW_RATINGS),
     )
     return refresh.curated_stats(table)

@@ -140,7 +140,7 @@ def test_untyped_reports(golden):
 def test_untyped_listing_sql_form(spark, golden):
     movies, ratings, _, _ = golden
     untyped_silver(movies, ratings).createOrReplaceTempView("golden_curated_text")
-    df = spark.sql(jobs.listing_sql("golden_curated_text", "year"))
+    df = jobs.listing_sql(spark, "golden_curated_text", "year")
     assert [i for _, i in _ids(df, ["year"])] == [4, 6, 5, 5, 3, 1, 1, 2, 7, 8]
 
 

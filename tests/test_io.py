@@ -6,6 +6,7 @@ import os
 
 from marquee.operators.silver import SILVER_COLUMNS, typed_silver
 from marquee.plans import runs
+from marquee.plans.jobs import listing_sql
 from marquee.sources.catalog import (
     define_view,
     describe_schema,
@@ -123,3 +124,18 @@ def test_command_line_writes_a_query_result(spark, data_dir, scratch):
     out = os.path.join(scratch, "out")
     main(["release_year", tables, "--out", out])
     assert normalise(collect(read_parquet(spark, out))) == normalise(collect(runs.release_year(spark, tables)))
+
+
+def test_stored_job_replaces_its_earlier_output(spark, data_dir, scratch):
+    tables = os.path.join(data_dir, "sf0.001")
+    first = runs.typed_etl_job(spark, tables, scratch).count()
+    runs.typed_etl_job(spark, tables, scratch)
+    assert read_parquet(spark, os.path.join(scratch, "silver")).count() == first > 0
+
+
+def test_listing_takes_any_genre_label(spark):
+    rows = [(1, "Quiet Harbor", 1994, "Children's", 4.0), (2, "Still Bay", 1994, "Drama", 5.0)]
+    view = spark.createDataFrame(rows, "movie_id int, movie_name string, year int, genre string, rating_avg double")
+    register_view(view, "listed")
+    assert collect(listing_sql(spark, "listed", "year", "Children's")) == [(1994, "Quiet Harbor", 4.0)]
+    drop_view_if_exists(spark, "listed")
