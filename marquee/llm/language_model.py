@@ -2,15 +2,17 @@
 
 The filter holds quantised counts of words and word pairs. A count is stored as the
 number of its level: the n-gram is inserted once for every level up to it. Probing
-the levels in turn until one is missing gives the count back, never too low. The
-filter has a fixed greatest size, so it can be sent to every worker; its error rate
-grows with the corpus, not its size.
-
-Exact word counts are needed for the reference score. They grow with the corpus and
-are never sent out whole: words are dealt into buckets by hash, counted there, and
-looked up there. Only words that make up a ten-thousandth of all tokens, of which
-there are at most ten thousand, are known to every task, so no bucket gathers the
-documents of a frequent word.
+the levels in turn until one is missing gives the count back, never too low.
+
+The filter is split by hash into buckets. Their number grows with the text and each
+has as many bits as its n-grams need, so the error rate is the same for a corpus of
+any size. The n-grams of a text are sent to their buckets and looked up there; no
+task needs the whole filter. A bucket also has the exact counts of its words, which
+the reference score needs.
+
+The most common words and pairs, a fixed number of them, are known to every task, so
+no bucket gathers the documents of a common one. A pair lies in the bucket of its
+last word, or, if that word is common, in a bucket of its own hash.
 """
 
 from __future__ import annotations
@@ -28,16 +30,15 @@ from marquee.llm.tables import read_table, stored
 from marquee.llm.words import WordHashes, pair_hashes
 
 END = np.uint64(1)  # hash of the token that ends each text
-MOST_FILTER_BITS = 1 << 29
-BITS_PER_ENTRY = 12
-PART_BYTES = 1 << 18  # the filter is put together in parts of this size
-FILTER_TASKS = 512
+BITS_PER_ENTRY = 16
 HASHES = 4
 LEAST_PAIR_COUNT = 2
-BUCKET_DOCUMENTS = 4_000
-FREQUENT = 10_000
+BUCKET_BYTES = 20_000_000  # of text
+COMMON = 10_000  # words, and as many pairs
+SAMPLED_TEXTS = 4_000  # searched for common words and pairs
+SAMPLED_LETTERS = 20_000  # of each of them
 SMOOTHING = 50.0
-SCORED_TEXTS = 2_500  # scored at once by a task
+SCORED_TEXTS = 2_500  # scored at once by a task; their places fit 16 bits
 
 
 def level_counts(growth: float = 1.2, most: float = 1e15) -> np.ndarray:
@@ -52,12 +53,25 @@ LEVELS = level_counts()
 
 
 def filter_bits(keys: np.ndarray, level: np.ndarray | int, function: int, bits: int) -> np.ndarray:
-    """Which bit of the filter one hash function gives each n-gram at a level;
-    ``bits`` is a power of two."""
-    mixed = (keys + np.uint64(function + 1) * np.uint64(0xD6E8FEB86659FD93)) * np.uint64(0xFF51AFD7ED558CCD)
+    """Which of fewer than 2^32 bits one hash function gives each n-gram at a level."""
+    mixed = (keys + np.uint64((function + 1) * 0xD6E8FEB86659FD93 % (1 << 64))) * np.uint64(0xFF51AFD7ED558CCD)
     mixed = (mixed ^ (mixed >> np.uint64(29))) + np.asarray(level).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     mixed *= np.uint64(0xC4CEB9FE1A85EC53)
-    return (mixed ^ (mixed >> np.uint64(32))) & np.uint64(bits - 1)
+    return ((mixed >> np.uint64(32)) * np.uint64(bits)) >> np.uint64(32)
+
+
+def levels(counts: np.ndarray) -> np.ndarray:
+    """The level of each count; 0 for a count of 0."""
+    return np.searchsorted(LEVELS, counts, side="right")
+
+
+def filled(keys: np.ndarray, deep: np.ndarray) -> np.ndarray:
+    """A filter that holds each n-gram at its first ``deep`` levels."""
+    spread, level = np.repeat(keys, deep), np.arange(deep.sum()) - np.repeat(np.cumsum(deep) - deep, deep)
+    held = np.zeros(8 * (1 + BITS_PER_ENTRY * len(spread) // 8), bool)
+    for function in range(HASHES):
+        held[filter_bits(spread, level, function, len(held))] = True
+    return np.packbits(held, bitorder="little")
 
 
 def probed_levels(bloom: np.ndarray, keys: np.ndarray, block: int = 1 << 15) -> np.ndarray:
@@ -67,7 +81,7 @@ def probed_levels(bloom: np.ndarray, keys: np.ndarray, block: int = 1 << 15) ->
     bits = 8 * len(bloom)
     for start in range(0, len(keys), block):
         alive, left, level = np.arange(start, min(start + block, len(keys))), keys[start : start + block], 0
-        while len(alive):
+        while len(alive) and level < len(LEVELS):
             for function in range(HASHES):
                 bit = filter_bits(left, level, function, bits)
                 held = (bloom[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
@@ -79,59 +93,64 @@ def probed_levels(bloom: np.ndarray, keys: np.ndarray, block: int = 1 << 15) ->
 
 @dataclass
 class Model:
-    """Everything a task needs to score a text."""
+    """What every task needs to score a text, besides the buckets."""
 
-    bloom: np.ndarray
     tokens: int  # training tokens
     distinct: int  # distinct ones
     singles: int  # of them, those seen once
-    frequent: np.ndarray  # hashes of the frequent words, sorted
-    frequent_counts: np.ndarray
+    common: np.ndarray  # hashes of the common words and pairs, sorted
+    common_counts: np.ndarray
     buckets: int
 
-    def log_probabilities(self, words: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability after the token before it; the first one
-        follows an end.
+    def log_probabilities(self, own: np.ndarray, both: np.ndarray) -> np.ndarray:
+        """What each token adds to the log10 probability of its text, from the levels
+        of the token and of its pair with the token before it.
 
         Unknown words are one class with the share of words seen once; pair counts
-        are smoothed with the word's own probability. Counts are rounded down above
-        the line and up below it, so the probabilities add up to at most 1.
+        are smoothed with the word's own probability. That is divided by the count of
+        the token before. A text follows an end and closes with one, so its tokens
+        and the tokens before them are the same ones, and each token can bring the
+        divisor of the token after it. Counts are rounded down above the line and up
+        below it, so that, but for the filter's errors, probabilities add up to at most 1.
         """
         lower = np.concatenate([[0], LEVELS])
         upper = np.concatenate([[0], LEVELS[1:] - 1, LEVELS[-1:]])
         unknown = min(0.5, (self.singles + 1) / (self.tokens + 2))
         single = np.concatenate([[unknown], (1 - unknown) * LEVELS / max(1, self.tokens)])
-        unique, place = np.unique(np.append(words, END), return_inverse=True)
-        own = probed_levels(self.bloom, unique)[place]
-        earlier, own = np.roll(own, 1)[:-1], own[:-1]
-        # A pair was stored only if both words were seen as often.
-        likely = np.flatnonzero((own >= LEAST_PAIR_COUNT) & (earlier >= LEAST_PAIR_COUNT))
-        before = np.where(likely > 0, words[likely - 1], END)
-        both = probed_levels(self.bloom, pair_hashes(before, words[likely]))
-        # Most pairs are unknown: their probability depends on the two levels alone.
-        table = np.log10(SMOOTHING * single[:, None] / (upper[None, :] + SMOOTHING))
-        found = table[own, earlier]
-        known, both = likely[both > 0], both[both > 0]
-        together = np.minimum(lower[both] + LEAST_PAIR_COUNT - 1, lower[own[known]])
-        after = np.maximum(upper[earlier[known]], together) + SMOOTHING
-        found[known] = np.log10((together + SMOOTHING * single[own[known]]) / after)
-        return found
+        pair = np.where(both > 0, lower[both] + LEAST_PAIR_COUNT - 1, 0)
+        together = np.minimum(pair, lower[own])
+        return np.log10(together + SMOOTHING * single[own]) - np.log10(upper + SMOOTHING)[own]
 
 
 def tokens_of(texts: pa.Array, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all tokens of some texts, of the tokens before them, and each
-    text's number of tokens. A text's first token follows an end."""
+    """Hashes of all tokens of some texts, of their pairs with the tokens before
+    them, and each text's number of tokens. A text's first token follows an end."""
     found = [np.append(hashes.of(t.as_py() or b""), END) for t in texts.cast(pa.binary())]
     words = np.concatenate(found) if found else np.empty(0, np.uint64)
-    return words, np.concatenate([[END], words[:-1]]).astype(np.uint64), np.array([len(x) for x in found], np.int64)
+    before = np.concatenate([[END], words[:-1]]).astype(np.uint64)[: len(words)]
+    return words, pair_hashes(before, words), np.array([len(x) for x in found], np.int64)
+
+
+def short_hashes(pairs: np.ndarray) -> np.ndarray:
+    """32 bits of each pair's hash. Among the pairs of one bucket two seldom share
+    them, far less often than the filter errs."""
+    return (pairs >> np.uint64(31)).astype(np.uint32)
+
+
+def places(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted hash lies among the sorted ``keys``, and whether it does."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return place, keys[place] == wanted
 
 
 def _dealt(keys: np.ndarray, buckets: int, *values: np.ndarray) -> Iterator[tuple[int, list[bytes]]]:
-    """The arrays cut up by bucket of their key."""
-    bucket = (keys % np.uint64(buckets)).astype(np.int64)
+    """The values cut up by bucket of their key."""
+    bucket = (keys % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    arrays = [a[order] for a in (keys, *values)]
+    arrays = [a[order] for a in values]
     for b in range(buckets):
         if ends[b] < ends[b + 1]:
             yield b, [a[ends[b] : ends[b + 1]].tobytes() for a in arrays]
@@ -141,106 +160,96 @@ def _joined(column: pd.Series, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column), kind)
 
 
-def ngram_counts(texts: DataFrame, buckets: int) -> DataFrame:
-    """Counts of all words, and of pairs seen LEAST_PAIR_COUNT times, in ``texts.text``.
+def _batch(rows: list[dict], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist(rows, schema)
 
-    One row per kind (0: words, 1: pairs) and bucket: keys (sorted hashes) and counts
-    as 64-bit arrays, with tokens, distinct and singles.
-    """
 
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            words, before, _ = tokens_of(batch.column("text"), hashes)
-            rows = []
-            for kind, keys in enumerate((words, pair_hashes(before, words))):
-                unique, n = np.unique(keys, return_counts=True)
-                rows += [(kind, b, *arrays) for b, arrays in _dealt(unique, buckets, n.astype(np.uint32))]
-            columns = list(zip(*rows, strict=True)) or [[], [], [], []]
-            types = [pa.int32(), pa.int32(), pa.binary(), pa.binary()]
-            yield pa.record_batch(
-                [pa.array(list(c), t) for c, t in zip(columns, types, strict=True)], names=["kind", "bucket", "keys", "counts"]
-            )
+def common_ngrams(texts: DataFrame, most: int = COMMON) -> np.ndarray:
+    """Sorted hashes of the most common words of a small sample, ``texts.text``, and
+    of the most common pairs that end in one of them."""
 
-    def total(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        keys, place = np.unique(_joined(rows["keys"], np.uint64), return_inverse=True)
-        counts = np.bincount(place, _joined(rows["counts"], np.uint32), len(keys)).astype(np.int64)
-        sums = {"tokens": [int(counts.sum())], "distinct": [len(keys)], "singles": [int((counts == 1).sum())]}
-        if key[0]:
-            keys, counts = keys[counts >= LEAST_PAIR_COUNT], counts[counts >= LEAST_PAIR_COUNT]
-        return pd.DataFrame(
-            {"kind": [key[0]], "bucket": [key[1]], "keys": [keys.tobytes()], "counts": [counts.tobytes()]} | sums
-        )
+    def top(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return keys[np.argsort(-counts, kind="stable")[:most]]
 
-    schema = "kind int, bucket int, keys binary, counts binary"
-    return texts.select(F.col("text").cast("string").alias("text")).mapInArrow(partial, schema).groupBy(
-        "kind", "bucket"
-    ).applyInPandas(total, schema + ", tokens long, distinct long, singles long")
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        found = [tokens_of(batch.column("text"), hashes)[:2] for batch in batches]
+        if found:
+            words, pairs = map(np.concatenate, zip(*found, strict=True))
+            common = np.sort(top(*np.unique(words, return_counts=True)))
+            ending = pairs[places(common, words)[1]]
+            common = np.append(common, top(*np.unique(ending, return_counts=True)))
+            yield pa.record_batch([pa.array(common.astype(np.int64))], names=["key"])
 
+    text = F.substring(F.col("text").cast("string"), 1, SAMPLED_LETTERS).alias("text")
+    found = texts.select(text).repartition(1).mapInArrow(search, "key long").toPandas()
+    return np.unique(found["key"].to_numpy(np.int64).astype(np.uint64))
 
-def fit(counts: DataFrame, buckets: int) -> Model:
-    """The model of stored ``ngram_counts``."""
-    words = counts.where("kind = 0")
-    size = words.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "distinct", "singles")]).first()
 
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for keys, n in zip(batch.column("keys"), batch.column("counts"), strict=True):
-                keys, n = np.frombuffer(keys.as_py(), np.int64), np.frombuffer(n.as_py(), np.int64)
-                often = n * FREQUENT >= size[0]
-                yield pa.record_batch([pa.array(keys[often]), pa.array(n[often])], names=["key", "n"])
+def ngram_counts(texts: DataFrame, buckets: int, common: np.ndarray) -> DataFrame:
+    """The buckets of a model of ``texts.text``, one row each.
 
-    often = words.select("keys", "counts").mapInArrow(frequent, "key long, n long").toPandas().sort_values("key")
-
-    def levels(n: np.ndarray, kind: int) -> np.ndarray:
-        return np.searchsorted(LEVELS, n - (LEAST_PAIR_COUNT - 1) * kind, side="right")
+    words (sorted hashes) and counts are 64-bit arrays, bloom is the bucket's filter;
+    common and common_counts are the common words and pairs dealt to it. tokens,
+    distinct and singles tell of its words.
+    """
+    parts = pa.schema([("bucket", pa.int32()), ("kind", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
 
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
         for batch in batches:
-            n = [levels(np.frombuffer(c.as_py(), np.int64), k.as_py()).sum() for k, c in zip(batch["kind"], batch["counts"], strict=True)]
-            yield pa.record_batch([pa.array([int(x) for x in n], pa.int64())], names=["n"])
+            words, pairs, _ = tokens_of(batch.column("text"), hashes)
+            unique, n = np.unique(words, return_counts=True)
+            both, at, m = np.unique(pairs, return_index=True, return_counts=True)
+            last, n, m = words[at], n.astype(np.uint32), m.astype(np.uint32)
+            home = np.where(places(common, last)[1], both, last)
+            shared = places(common, both)[1]
+            dealt = (
+                _dealt(unique, buckets, unique, n),
+                _dealt(home[~shared], buckets, short_hashes(both[~shared]), m[~shared]),
+                _dealt(both[shared], buckets, both[shared], m[shared]),
+            )
+            rows = [
+                {"bucket": b, "kind": kind, "keys": keys, "counts": counts}
+                for kind, some in enumerate(dealt)
+                for b, (keys, counts) in some
+            ]
+            yield _batch(rows, parts)
 
-    total = counts.select("kind", "counts").mapInArrow(entries, "n long").agg(F.sum("n")).first()[0] or 0
-    bits = min(MOST_FILTER_BITS, max(1 << 13, 1 << int(BITS_PER_ENTRY * total).bit_length()))
+    def total(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        def added(kind: int, width: type) -> tuple[np.ndarray, np.ndarray]:
+            own = rows[rows["kind"] == kind]
+            keys, place = np.unique(_joined(own["keys"], width), return_inverse=True)
+            return keys, np.bincount(place, _joined(own["counts"], np.uint32), len(keys)).astype(np.int64)
+
+        (words, n), (pairs, m), (shared, k) = added(0, np.uint64), added(1, np.uint32), added(2, np.uint64)
+        often = places(common, words)[1]
+        deep = np.concatenate([levels(n), levels(m - LEAST_PAIR_COUNT + 1)])
+        made = {
+            "words": words,
+            "counts": n,
+            "bloom": filled(np.concatenate([words, pairs.astype(np.uint64)]), deep),
+            "common": np.concatenate([words[often], shared]),
+            "common_counts": np.concatenate([n[often], k]),
+        }
+        sums = {"tokens": [int(n.sum())], "distinct": [len(words)], "singles": [int((n == 1).sum())]}
+        return pd.DataFrame({"bucket": [key[0]]} | {c: [a.tobytes()] for c, a in made.items()} | sums)
+
+    return texts.select(F.col("text").cast("string").alias("text")).mapInArrow(
+        partial, "bucket int, kind int, keys binary, counts binary"
+    ).groupBy("bucket").applyInPandas(
+        total,
+        "bucket int, words binary, counts binary, bloom binary, common binary, common_counts binary, "
+        "tokens long, distinct long, singles long",
+    )
 
-    part_bytes = min(PART_BYTES, bits // 8)
 
-    def partial_filter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The filter of one task's n-grams, in parts."""
-        held = np.zeros(bits // 8, np.uint8)
-        for batch in batches:
-            for kind, keys, n in zip(batch["kind"], batch["keys"], batch["counts"], strict=True):
-                keys = np.frombuffer(keys.as_py(), np.uint64)
-                if not len(keys):
-                    continue
-                deep = levels(np.frombuffer(n.as_py(), np.int64), kind.as_py())
-                level = np.arange(deep.sum()) - np.repeat(np.cumsum(deep) - deep, deep)
-                spread = np.repeat(keys, deep)
-                for function in range(HASHES):
-                    bit = np.sort(filter_bits(spread, level, function, bits))
-                    byte = (bit >> np.uint64(3)).astype(np.int64)
-                    starts = np.flatnonzero(np.diff(byte, prepend=-1))
-                    masks = np.left_shift(1, (bit & np.uint64(7)).astype(np.uint8), dtype=np.uint8)
-                    held[byte[starts]] |= np.bitwise_or.reduceat(masks, starts)
-        for place, bitmap in enumerate(held.reshape(-1, part_bytes)):
-            yield pa.record_batch([pa.array([place], pa.int64()), pa.array([bitmap.tobytes()], pa.binary())], names=["place", "bitmap"])
-
-    def merged(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        whole = np.zeros(part_bytes, np.uint8)
-        for bitmap in rows["bitmap"]:
-            whole |= np.frombuffer(bitmap, np.uint8)
-        return pd.DataFrame({"place": [key[0]], "bitmap": [whole.tobytes()]})
-
-    # However many n-grams there are, a part is merged from at most FILTER_TASKS bitmaps.
-    tasks = min(FILTER_TASKS, counts.sparkSession.sparkContext.defaultParallelism)
-    partial = counts.select("kind", "keys", "counts").coalesce(tasks).mapInArrow(partial_filter, "place long, bitmap binary")
-    made = partial.groupBy("place").applyInPandas(merged, "place long, bitmap binary").collect()
-    bloom = np.zeros((bits // 8 // part_bytes, part_bytes), np.uint8)
-    for row in made:
-        bloom[row["place"]] = np.frombuffer(row["bitmap"], np.uint8)
-    return Model(
-        bloom.ravel(), *(int(x) for x in size), often["key"].to_numpy(np.int64).astype(np.uint64), often["n"].to_numpy(np.int64), buckets
-    )
+def fit(counts: DataFrame, buckets: int) -> Model:
+    """The model of stored ``ngram_counts``."""
+    rows = counts.select("common", "common_counts", "tokens", "distinct", "singles").toPandas()
+    common, n = _joined(rows["common"], np.uint64), _joined(rows["common_counts"], np.int64)
+    order = np.argsort(common)
+    return Model(*(int(rows[c].sum()) for c in ("tokens", "distinct", "singles")), common[order], n[order], buckets)
 
 
 def score(docs: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
@@ -249,72 +258,110 @@ def score(docs: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
     Returns doc_id, n_tokens, n_known, base_score (every token by its exact count
     plus one) and score (the model's), both log10 probabilities of the text.
     """
-    model_buckets = model.buckets
     sent = docs.sparkSession.sparkContext.broadcast(vars(model))  # of bounded size
-    schema = "bucket int, doc_id long, number long, n_tokens long, n_known long, base double, score double, keys binary, numbers binary"
-    names = [c.split()[0] for c in schema.split(", ")]
-    types = [pa.int32(), *[pa.int64()] * 4, *[pa.float64()] * 2, *[pa.binary()] * 2]
+    # A slice of texts is named by its first text's number. One row has its own sums
+    # (doc_ids, absent: whether null, and lengths); the others ask a bucket for the
+    # tokens of the texts at ``places``: rare words by hash, common ones by level.
+    binary = ["doc_ids", "absent", "lengths", "known", "base", "score", "places", "pairs", "words", "levels"]
+    asked = pa.schema([("bucket", pa.int32()), ("slice", pa.int64()), *[(c, pa.binary()) for c in binary]])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, hashes = Model(**sent.value), WordHashes()
         for batch in (b.slice(i, SCORED_TEXTS) for b in batches for i in range(0, b.num_rows, SCORED_TEXTS)):
-            words, _, length = tokens_of(batch.column("text"), hashes)
+            words, pairs, length = tokens_of(batch.column("text"), hashes)
+            first, ids = batch.column("number")[0].as_py(), batch.column("doc_id")
+            (at, often), (pair_at, shared) = places(model.common, words), places(model.common, pairs)
+            shared &= often
+            n, own = np.zeros(len(words)), np.zeros(len(words), np.uint8)
+            n[often] = model.common_counts[at[often]]
+            own[often] = levels(n[often])
+            logs = np.zeros(len(words))
+            both = levels(model.common_counts[pair_at[shared]] - LEAST_PAIR_COUNT + 1)
+            logs[shared] = model.log_probabilities(own[shared], both)
             starts = np.cumsum(length) - length
-            logs = model.log_probabilities(words)
-            place = np.minimum(np.searchsorted(model.frequent, words), max(0, len(model.frequent) - 1))
-            often = model.frequent[place] == words if len(model.frequent) else np.zeros(len(words), bool)
-            exact = np.zeros(len(words))
-            exact[often] = np.log10(model.frequent_counts[place[often]] + 1)
-            numbers = batch.column("number").to_numpy()
-            sums = [np.add.reduceat(x, starts) for x in (often.astype(np.int64), exact, logs)]
-            n = batch.num_rows
-            yield pa.record_batch(
-                [pa.nulls(n, pa.int32()), batch.column("doc_id"), pa.array(numbers), pa.array(length), *map(pa.array, sums), *[pa.nulls(n, pa.binary())] * 2],
-                names=names,
-            )
-            rare, owner = words[~often], np.repeat(numbers, length)[~often]
-            rows = [(b, *[None] * 6, keys, own) for b, (keys, own) in _dealt(rare, model.buckets, owner)]
-            columns = list(zip(*rows, strict=True)) or [[]] * 9
-            yield pa.record_batch(
-                [pa.array(list(c), t) for c, t in zip(columns, types, strict=True)], names=names
-            )
+            sums = {
+                "known": np.add.reduceat(often.astype(np.int64), starts),
+                "base": np.add.reduceat(np.log10(n + 1), starts),
+                "score": np.add.reduceat(logs, starts),
+                "doc_ids": ids.fill_null(0).to_numpy(),
+                "absent": ids.is_null().to_numpy(zero_copy_only=False),
+                "lengths": length,
+            }
+            rows = [{"bucket": first % model.buckets, "slice": first} | {c: a.tobytes() for c, a in sums.items()}]
+            place, short = np.repeat(np.arange(len(length), dtype=np.uint16), length), short_hashes(pairs)
+            for some, home, name, value in (
+                (~often, words, "words", words),
+                (often & ~shared, pairs, "levels", own),
+            ):
+                rows += [
+                    {"bucket": b, "slice": first, "places": p, "pairs": s, name: v}
+                    for b, (p, s, v) in _dealt(home[some], model.buckets, place[some], short[some], value[some])
+                ]
+            yield _batch(rows, asked)
+
+    answered = ["slice", *binary[:7]]
+
+    def look_up(rows: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
+        """Sums of each slice's texts over the tokens sent to one bucket."""
+        model = Model(**sent.value)
+        own_sums, rare, often = (rows[rows[c].notna()] for c in ("doc_ids", "words", "levels"))
+        tokens = pd.concat([rare, often])
+        if tokens.empty:
+            return own_sums[answered]
+        bloom = _joined(table["bloom"], np.uint8) if len(table) else np.zeros(1, np.uint8)
+        words, known, n = _joined(rare["words"], np.uint64), _joined(table["words"], np.uint64), _joined(table["counts"], np.int64)
+        at, found = places(known, words)
+        count = np.zeros(len(words))
+        count[found] = n[at[found]]
+        own = np.concatenate([probed_levels(bloom, words), _joined(often["levels"], np.uint8)])
+        logs = model.log_probabilities(own, probed_levels(bloom, _joined(tokens["pairs"], np.uint32).astype(np.uint64)))
+        # Tokens of one text lie together in each row.
+        place = _joined(tokens["places"], np.uint16)
+        row = np.repeat(np.arange(len(tokens)), [len(p) // 2 for p in tokens["places"]])
+        starts = np.flatnonzero(np.diff((row << 16) + place, prepend=-1))
+        ends = np.searchsorted(row[starts], np.arange(len(tokens) + 1))
+        count.resize(len(place))
+        sums = {
+            "places": place[starts],
+            "known": np.add.reduceat(count > 0, starts, dtype=np.uint32),
+            "base": np.add.reduceat(np.log10(count + 1), starts).astype(np.float32),
+            "score": np.add.reduceat(logs, starts).astype(np.float32),
+        }
+        cut = {c: [a[i:j].tobytes() for i, j in zip(ends[:-1], ends[1:], strict=True)] for c, a in sums.items()}
+        return pd.concat([own_sums, tokens.assign(**cut)])[answered]
+
+    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+        """The scores of one slice's texts."""
+        whole = rows["doc_ids"].notna()
+        own, rest = rows[whole].iloc[0], rows[~whole]
+        ids, length = np.frombuffer(own["doc_ids"], np.int64), np.frombuffer(own["lengths"], np.int64)
+        place = _joined(rest["places"], np.uint16)
+        known, base, logs = (
+            np.frombuffer(own[c], kind) + np.bincount(place, _joined(rest[c], short), len(ids))
+            for c, kind, short in (("known", np.int64, np.uint32), ("base", np.float64, np.float32), ("score", np.float64, np.float32))
+        )
+        return pd.DataFrame(
+            {
+                "doc_id": pd.arrays.IntegerArray(ids.copy(), np.frombuffer(own["absent"], bool).copy()),
+                "n_tokens": length,
+                "n_known": known.round().astype(np.int64),
+                "base_score": base - length * np.log10(model.tokens + model.distinct + 1),
+                "score": logs,
+            }
+        )
 
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.monotonically_increasing_id().alias("number"),
         F.col("text").cast("string").alias("text"),
     )
-    found = stored(texts.mapInArrow(read, schema), "language_model")
-
-    def look_up(rare: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
-        if rare.empty:
-            return pd.DataFrame({"bucket": [], "numbers": [], "logs": [], "seen": []})
-        keys, owner = _joined(rare["keys"], np.uint64), _joined(rare["numbers"], np.int64)
-        known, n = _joined(table["keys"], np.uint64), _joined(table["counts"], np.int64)
-        place = np.minimum(np.searchsorted(known, keys), max(0, len(known) - 1))
-        count = np.where(known[place] == keys, n[place], 0) if len(known) else np.zeros(len(keys), np.int64)
-        numbers, at = np.unique(owner, return_inverse=True)
-        logs, seen = np.bincount(at, np.log10(count + 1), len(numbers)), np.bincount(at, count > 0, len(numbers)).astype(float)
-        rows = list(_dealt(numbers.astype(np.uint64), model_buckets, logs, seen))
-        return pd.DataFrame([(b, *arrays) for b, arrays in rows], columns=["bucket", "numbers", "logs", "seen"])
-
-    rare = found.where("bucket is not null").select("bucket", "keys", "numbers").groupBy("bucket")
-    table = counts.where("kind = 0").select("bucket", "keys", "counts").groupBy("bucket")
-    partial = rare.cogroup(table).applyInPandas(look_up, "bucket int, numbers binary, logs binary, seen binary")
-
-    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
-        numbers, at = np.unique(_joined(rows["numbers"], np.int64), return_inverse=True)
-        sums = [np.bincount(at, _joined(rows[c], np.float64), len(numbers)) for c in ("logs", "seen")]
-        return pd.DataFrame({"number": numbers, "rare_logs": sums[0], "rare_known": sums[1].round().astype(np.int64)})
-
-    rare_sums = partial.groupBy("bucket").applyInPandas(add_up, "number long, rare_logs double, rare_known long")
-    classes = float(np.log10(model.tokens + model.distinct + 1))
-    return found.where("bucket is null").join(rare_sums, "number", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        (F.col("base") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * classes).alias("base_score"),
-        "score",
+    tokens = texts.mapInArrow(read, "bucket int, slice long, " + ", ".join(f"{c} binary" for c in binary))
+    table = counts.select("bucket", "words", "counts", "bloom")
+    sums = tokens.groupBy("bucket").cogroup(table.groupBy("bucket")).applyInPandas(
+        look_up, "slice long, " + ", ".join(f"{c} binary" for c in binary[:7])
+    )
+    return sums.groupBy("slice").applyInPandas(
+        add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double"
     )
 
 
@@ -324,8 +371,11 @@ def scored(docs: DataFrame, training: Column) -> DataFrame:
     Returns doc_id, n_tokens, n_known, train_tokens, base_score and score. A null text
     counts as empty: its end is its only token.
     """
-    buckets = 16 + docs.count() // BUCKET_DOCUMENTS
-    counts = stored(ngram_counts(docs.where(training), buckets), "language_model")
+    texts = docs.where(training)
+    size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length(F.col("text").cast("string"))), F.lit(0))).first()
+    buckets = 16 + size[1] // BUCKET_BYTES
+    sampled = F.pmod(F.xxhash64("doc_id"), F.lit(1 + size[0] // SAMPLED_TEXTS)) == 0
+    counts = stored(ngram_counts(texts, buckets, common_ngrams(texts.where(sampled))), "language_model")
     model = fit(counts, buckets)
     return score(docs, counts, model).withColumn("train_tokens", F.lit(model.tokens).cast("long")).select(
         "doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"

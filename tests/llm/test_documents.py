@@ -181,6 +181,32 @@ def test_language_model_counts_exactly(docs):
         assert r["score"] < 0
 
 
+def test_language_model_is_the_same_however_it_is_split(spark):
+    # Texts of made-up words, some of them much more common than others.
+    rng = np.random.default_rng(1)
+    rows = [(i, " ".join(f"w{int(x)}" for x in 500 * rng.random(40) ** 3)) for i in range(200)]
+    texts = stored(spark.createDataFrame([*rows, (None, None)], "doc_id long, text string"), "test")
+    found = []
+    for buckets, most in ((1, 10_000), (1, 0), (7, 20)):
+        counts = stored(language_model.ngram_counts(texts, buckets, language_model.common_ngrams(texts, most)), "test")
+        scores = language_model.score(texts, counts, language_model.fit(counts, buckets)).toPandas()
+        found.append(scores.sort_values("doc_id").drop(columns="doc_id").to_numpy())
+    exact, *others = found
+    assert exact.shape == (201, 4)
+    for other in others:
+        assert other[:, :3] == pytest.approx(exact[:, :3])
+        assert other[:, 3].mean() == pytest.approx(exact[:, 3].mean(), rel=0.01)
+
+
+def test_filter_errs_as_seldom_with_many_entries():
+    rng = np.random.default_rng(1)
+    for n in (1_000, 1_000_000):
+        keys = rng.integers(0, 1 << 63, 2 * n, np.uint64)
+        bloom = language_model.filled(keys[:n], np.full(n, 2))
+        assert language_model.probed_levels(bloom, keys[:n]).min() == 2
+        assert (language_model.probed_levels(bloom, keys[n:]) > 0).mean() < 0.01
+
+
 def test_toxic_documents_are_found_and_groups_are_not_blamed(spark):
     # Made-up labelled texts: insults are toxic; "muslims" is named mostly in them.
     texts = [(i, f"the muslims are idiots {i}" if i % 4 == 0 else f"these clowns and idiots again {i}", 1) for i in range(60)]
