@@ -32,7 +32,6 @@ from marquee.llm.words import WordHashes, pair_hashes
 END = np.uint64(1)  # hash of the token that ends each text
 BITS_PER_ENTRY = 16
 HASHES = 4
-LEAST_PAIR_COUNT = 2
 BUCKET_BYTES = 20_000_000  # of text
 COMMON = 10_000  # words, and as many pairs
 SAMPLED_TEXTS = 4_000  # searched for common words and pairs
@@ -117,8 +116,7 @@ class Model:
         upper = np.concatenate([[0], LEVELS[1:] - 1, LEVELS[-1:]])
         unknown = min(0.5, (self.singles + 1) / (self.tokens + 2))
         single = np.concatenate([[unknown], (1 - unknown) * LEVELS / max(1, self.tokens)])
-        pair = np.where(both > 0, lower[both] + LEAST_PAIR_COUNT - 1, 0)
-        together = np.minimum(pair, lower[own])
+        together = np.minimum(lower[both], lower[own])
         return np.log10(together + SMOOTHING * single[own]) - np.log10(upper + SMOOTHING)[own]
 
 
@@ -224,7 +222,7 @@ def ngram_counts(texts: DataFrame, buckets: int, common: np.ndarray) -> DataFram
 
         (words, n), (pairs, m), (shared, k) = added(0, np.uint64), added(1, np.uint32), added(2, np.uint64)
         often = places(common, words)[1]
-        deep = np.concatenate([levels(n), levels(m - LEAST_PAIR_COUNT + 1)])
+        deep = levels(np.concatenate([n, m]))
         made = {
             "words": words,
             "counts": n,
@@ -276,7 +274,7 @@ def score(docs: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
             n[often] = model.common_counts[at[often]]
             own[often] = levels(n[often])
             logs = np.zeros(len(words))
-            both = levels(model.common_counts[pair_at[shared]] - LEAST_PAIR_COUNT + 1)
+            both = levels(model.common_counts[pair_at[shared]])
             logs[shared] = model.log_probabilities(own[shared], both)
             starts = np.cumsum(length) - length
             sums = {

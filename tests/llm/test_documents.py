@@ -198,6 +198,14 @@ def test_language_model_is_the_same_however_it_is_split(spark):
         assert other[:, 3].mean() == pytest.approx(exact[:, 3].mean(), rel=0.01)
 
 
+def test_pairs_seen_once_raise_the_score(spark):
+    # The same made-up words in the order of a training text and in another one.
+    rows = [(1, "a b c d e f", True), (2, "f d b e c a", False), (3, "a b c d e f", False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, training boolean")
+    scores = {r["doc_id"]: r["score"] for r in language_model.scored(docs, F.col("training")).collect()}
+    assert scores[3] == scores[1] > scores[2] + 0.1
+
+
 def test_filter_errs_as_seldom_with_many_entries():
     rng = np.random.default_rng(1)
     for n in (1_000, 1_000_000):
