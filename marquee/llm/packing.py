@@ -22,6 +22,7 @@ from marquee.llm.tables import ROW, read_table, stored, unpacked
 from marquee.llm.tokens import MAX_TOKENS, token_pieces
 
 BLOCK_PIECES = 2000
+BLOCK_SEQUENCES = 8  # that the tokens of a block fill at least, on average
 ISLANDS = 3
 EPOCHS = 2
 GENERATIONS = 12
@@ -143,9 +144,12 @@ def pack(pieces: DataFrame, capacity: int = MAX_TOKENS) -> DataFrame:
     left = pieces.where(F.col("length") < capacity).select("number", "length")
     full = pieces.where(F.col("length") == capacity)
     done = [full.select("number", (-1 - F.col("number")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))]
-    count, level = left.count(), 0
+    size = lambda pieces: pieces.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+    (count, tokens), level = size(left), 0
     while count:
-        blocks = -(-count // BLOCK_PIECES)
+        # Since a block gives up one sequence, at most one in BLOCK_SEQUENCES of the
+        # tokens is left for the next level, however short the pieces are.
+        blocks = max(1, min(-(-count // BLOCK_PIECES), tokens // (BLOCK_SEQUENCES * capacity)))
         dealt = left.withColumn("block", F.pmod(F.xxhash64("number", F.lit(level)), F.lit(blocks)))
         packed = stored(_packed_blocks(dealt, capacity, level), "packing")
         sequence = F.lit(level << 56) + F.col("block") * (1 << 24) + F.col("bin")
@@ -159,7 +163,7 @@ def pack(pieces: DataFrame, capacity: int = MAX_TOKENS) -> DataFrame:
         given_up = fill.groupBy("block").agg(F.min(F.struct("fill", "bin"))["bin"].alias("bin"))
         done.append(placed.join(given_up, ["block", "bin"], "left_anti").select("number", "sequence_id", "offset"))
         left = stored(packed.join(given_up, ["block", "bin"], "left_semi").select("number", "length"), "packing")
-        count, level = left.count(), level + 1
+        (count, tokens), level = size(left), level + 1
     placed = done[0]
     for part in done[1:]:
         placed = placed.union(part)

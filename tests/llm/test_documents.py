@@ -105,6 +105,15 @@ def test_packing_places_every_token_once(docs, spark):
     assert packing.packed_sequences(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("count", [3_000, 40_000])
+def test_packing_ends_with_many_short_pieces(spark, count):
+    pieces = stored(spark.range(count).select(F.col("id").alias("number"), F.lit(1).cast("long").alias("length")), "test")
+    fill = packing.pack(pieces).groupBy("sequence_id").agg(F.count("*").alias("n"), F.max("offset").alias("last")).collect()
+    assert sum(r["n"] for r in fill) == count
+    assert all(r["last"] == r["n"] - 1 < 2048 for r in fill)
+    assert len(fill) == -(-count // 2048)
+
+
 def test_crossover_keeps_all_pieces():
     import random
 
