@@ -18,9 +18,11 @@ class WordHashes(dict):
     def of(self, text: bytes) -> np.ndarray:
         """Hashes of a UTF-8 text's words; A-Z count as a-z, words are separated by
         ASCII white space."""
+        return self.of_words(text.lower().split())
+
+    def of_words(self, words: list[bytes]) -> np.ndarray:
         if len(self) > CACHED_WORDS:
             self.clear()
-        words = text.lower().split()
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
