@@ -50,6 +50,11 @@ BOILERPLATE_WORDS = {
 }
 CONTENT_WORDS = {"article", "content", "entry", "main", "post", "story", "body", "text"}
 BOILERPLATE_WEIGHT, CONTENT_WEIGHT = -9.0, 2.0
+#: Words that make a class name tell of a page's state instead: has-sidebar, menu-open.
+STATE_WORDS = {
+    "has", "no", "is", "with", "without", "not", "open", "closed", "enabled", "disabled", "accepted", "hidden", "visible",
+    "active", "loaded", "ready",
+}
 
 
 @dataclass
@@ -64,7 +69,11 @@ class Block:
 
 
 def element_weight(name: str, attributes: str) -> float:
-    words = {w for m in HINTS.findall(attributes) for w in re.split(r"[^a-z]+", "".join(m).lower())} if attributes else set()
+    """What an element says about its text. Names on html and body tell of the whole page,
+    not of its parts, so they count for nothing."""
+    names = " ".join("".join(m) for m in HINTS.findall(attributes)).lower().split() if name not in ("html", "body") else []
+    parts = (set(re.split(r"[^a-z]+", n)) for n in names)
+    words = {w for p in parts if not p & STATE_WORDS for w in p}
     weight = ELEMENT_WEIGHT.get(name, 0.0)
     if words & BOILERPLATE_WORDS:
         weight += BOILERPLATE_WEIGHT
@@ -153,7 +162,7 @@ def closeness(one: Block, other: Block) -> float:
     """What it costs to label two blocks differently: less the more tree edges lie
     between them."""
     shared = sum(1 for _ in _common(one.path, other.path))
-    return 4.0 / (1 + len(one.path) + len(other.path) - 2 * shared)
+    return 1.0 / (1 + len(one.path) + len(other.path) - 2 * shared)
 
 
 def _common(one: tuple[int, ...], other: tuple[int, ...]) -> Iterator[int]:
@@ -173,8 +182,21 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
     for a, b, capacity in edges:
         rest[a][b] = rest[a].get(b, 0.0) + capacity
         rest[b][a] = rest[b].get(a, 0.0) + capacity
-    supply = [max(s, 0.0) for s in scores]
-    demand = [max(-s, 0.0) for s in scores]
+    # A node whose own score outweighs all its edges keeps its side in every minimum cut.
+    # Its edges then only add to its neighbours' scores, which may settle those too.
+    scores, settled = list(scores), [False] * len(scores)
+    waiting = list(range(len(scores)))
+    while waiting:
+        node = waiting.pop()
+        if not settled[node] and abs(scores[node]) > sum(rest[node].values()):
+            settled[node] = True
+            for near, capacity in rest[node].items():
+                scores[near] += capacity if scores[node] > 0 else -capacity
+                del rest[near][node]
+                waiting.append(near)
+            rest[node] = {}
+    supply = [0.0 if done else max(s, 0.0) for s, done in zip(scores, settled, strict=True)]
+    demand = [0.0 if done else max(-s, 0.0) for s, done in zip(scores, settled, strict=True)]
     while True:
         came: dict[int, int] = {i: -1 for i, s in enumerate(supply) if s > 1e-9}
         queue = deque(came)
@@ -189,7 +211,7 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
                     came[near] = node
                     queue.append(near)
         if goal < 0:
-            return [i in came for i in range(len(scores))]
+            return [scores[i] > 0 if settled[i] else i in came for i in range(len(scores))]
         path = [goal]
         while came[path[-1]] >= 0:
             path.append(came[path[-1]])

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import read_table, stored
+from marquee.llm.tables import in_slices, read_table, stored
 from marquee.llm.words import WordHashes, pair_hashes
 
 END = np.uint64(1)  # hash of the token that ends each text
@@ -37,7 +37,8 @@ COMMON = 10_000  # words, and as many pairs
 SAMPLED_TEXTS = 4_000  # searched for common words and pairs
 SAMPLED_LETTERS = 20_000  # of each of them
 SMOOTHING = 50.0
-SCORED_TEXTS = 2_500  # scored at once by a task; their places fit 16 bits
+SLICE_TEXTS = 2_500  # that a task works on at once; their places fit 16 bits
+SLICE_BYTES = 8_000_000  # of their text
 
 
 def level_counts(growth: float = 1.2, most: float = 1e15) -> np.ndarray:
@@ -147,11 +148,10 @@ def _dealt(keys: np.ndarray, buckets: int, *values: np.ndarray) -> Iterator[tupl
     """The values cut up by bucket of their key."""
     bucket = (keys % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
-    ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    found, starts = np.unique(bucket[order], return_index=True)
     arrays = [a[order] for a in values]
-    for b in range(buckets):
-        if ends[b] < ends[b + 1]:
-            yield b, [a[ends[b] : ends[b + 1]].tobytes() for a in arrays]
+    for b, start, end in zip(found.tolist(), starts, np.append(starts, len(order))[1:], strict=True):
+        yield b, [a[start:end].tobytes() for a in arrays]
 
 
 def _joined(column: pd.Series, kind: type) -> np.ndarray:
@@ -195,7 +195,7 @@ def ngram_counts(texts: DataFrame, buckets: int, common: np.ndarray) -> DataFram
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in in_slices(batches, SLICE_BYTES, SLICE_TEXTS):
             words, pairs, _ = tokens_of(batch.column("text"), hashes)
             unique, n = np.unique(words, return_counts=True)
             both, at, m = np.unique(pairs, return_index=True, return_counts=True)
@@ -265,7 +265,7 @@ def score(docs: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, hashes = Model(**sent.value), WordHashes()
-        for batch in (b.slice(i, SCORED_TEXTS) for b in batches for i in range(0, b.num_rows, SCORED_TEXTS)):
+        for batch in in_slices(batches, SLICE_BYTES, SLICE_TEXTS):
             words, pairs, length = tokens_of(batch.column("text"), hashes)
             first, ids = batch.column("number")[0].as_py(), batch.column("doc_id")
             (at, often), (pair_at, shared) = places(model.common, words), places(model.common, pairs)

@@ -100,14 +100,17 @@ def _dealt(drawn: DataFrame, shards: int, seed: int) -> DataFrame:
     return drawn.withColumn("place", F.row_number().over(permuted).cast("long")).join(quotas, ["source_key", "place"])
 
 
-def mixture(docs: DataFrame, size: Column, seed: int = 0, max_repeats: int = MAX_REPEATS) -> DataFrame:
+def mixture(
+    docs: DataFrame, size: Column, seed: int = 0, max_repeats: int = MAX_REPEATS, whole: bool = False
+) -> DataFrame:
     """What a mix of ``docs`` (doc_id, source and others) takes of each document.
 
     ``size`` is a document's length in words. Returns row (the input columns),
     size, source_size, target and draws: per copy its number, words and shard; an
     empty list if the mix leaves the document out. A source's words add up to its
     target, rounded; the one document at the end of a source's share is cut short
-    to make them so. The same rows and seed give the same mix.
+    to make them so. With ``whole``, that document is taken whole or left out, whichever
+    brings the source nearer to its target. The same rows and seed give the same mix.
     """
     rows = docs.select(
         packed_row(docs),
@@ -144,13 +147,12 @@ def mixture(docs: DataFrame, size: Column, seed: int = 0, max_repeats: int = MAX
     )
     before = Window.partitionBy("source_key", "block").orderBy("order", "size").rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("block_start") + F.coalesce(F.sum("size").over(before), F.lit(0))
-    taken = lambda c: F.struct(
-        c["copy"].alias("copy"),
-        F.greatest(
-            F.lit(0), F.least("size", F.round("target").cast("long") - c["copy"] * F.col("source_size") - F.col("start"))
-        ).alias("words"),
-        c["shard"].alias("shard"),
+    left = lambda c: F.round("target").cast("long") - c["copy"] * F.col("source_size") - F.col("start")
+    words = lambda c: (
+        F.when(2 * left(c) >= F.col("size"), F.col("size")).otherwise(0) if whole
+        else F.greatest(F.lit(0), F.least("size", left(c)))
     )
+    taken = lambda c: F.struct(c["copy"].alias("copy"), words(c).alias("words"), c["shard"].alias("shard"))
     draws = F.filter(F.transform(F.coalesce("copies", F.array()), taken), lambda d: d["words"] > 0)
     return (
         blocked.join(blocks, ["source_key", "block"])
@@ -159,21 +161,12 @@ def mixture(docs: DataFrame, size: Column, seed: int = 0, max_repeats: int = MAX
     )
 
 
-def first_words(text: Column, words: Column) -> Column:
-    """The text up to the end of its ``words``-th word."""
-    spaced = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    return F.array_join(F.slice(spaced, F.lit(1), words.cast("int")), "")
-
-
 def mixed(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mix itself: the drawn copies of ``docs``, shard after shard, shuffled
-    inside each shard; columns unchanged, text cut where the mix cuts it."""
-    chosen = mixture(docs, word_count(F.col("text")), seed).select(ROW, "size", "order", F.inline("draws"))
-    cut = F.col("words") < F.col("size")
-    text = F.when(cut, first_words(F.col(ROW)["text"], F.col("words"))).otherwise(F.col(ROW)["text"])
+    inside each shard. Documents stay whole, and their columns unchanged."""
+    chosen = mixture(docs, word_count(F.col("text")), seed, whole=True).select(ROW, "order", F.inline("draws"))
     keys = ["shard", F.xxhash64("order", "copy")]
-    shuffled = chosen.withColumn(ROW, F.col(ROW).withField("text", text)).repartitionByRange(*keys)
-    return unpacked(shuffled.sortWithinPartitions(*keys))
+    return unpacked(chosen.repartitionByRange(*keys).sortWithinPartitions(*keys))
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

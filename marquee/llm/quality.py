@@ -21,6 +21,7 @@ from marquee.llm.words import WordHashes, pair_hashes
 from marquee.operators.ranking import global_positions
 
 BUCKETS = (1 << 16) - 15
+MOST_LABELLED = 50_000  # good documents that the target model learns from
 
 
 def buckets(hashes: WordHashes, text: bytes) -> np.ndarray:
@@ -79,11 +80,13 @@ def resampled(docs: DataFrame, good: DataFrame, share: float, seed: int = 0) ->
     return placed.select("doc_id", "log_weight", "key", (F.col("position") <= round(share * keyed.count())).alias("kept"))
 
 
-def quality_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quality_sample(spark: SparkSession, tables_dir: str, most_labelled: int = MOST_LABELLED) -> DataFrame:
     """Every document's importance weight and whether the sample keeps it; the
-    sample's share is that of good documents among the labelled ones."""
+    sample's share is that of good documents among the labelled ones. Of those, the
+    target model learns from ``most_labelled`` at most, chosen by a hash of their ids."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").where("quality in (0, 1)").select("doc_id", "quality")
     share = labels.agg(F.avg("quality")).first()[0]
-    good = docs.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
+    good_ids = labels.where("quality = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(most_labelled)
+    good = docs.join(F.broadcast(good_ids), "doc_id", "left_semi")
     return resampled(docs, good, 1.0 if share is None else share)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-import tempfile
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,12 +25,9 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 
     Later steps then start from files that every executor can reach, so a lost
     executor costs only the tasks it was running. The folder comes from
-    ``spark.checkpoint.dir``; a session without one (a local trial) gets a
-    temporary folder.
+    ``spark.checkpoint.dir``; a session without one gets an error.
     """
     spark = df.sparkSession
-    if not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
     path = new_run_dir(spark, job)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
@@ -64,3 +64,16 @@ def looked_up(big: DataFrame, small: DataFrame, key: str, most_rows: int = 100_0
     if small.count() <= most_rows:
         return big.join(F.broadcast(small), key)
     return salted_lookup(big, small, key, "inner")
+
+
+def in_slices(batches: Iterator[pa.RecordBatch], most_bytes: int, most_rows: int) -> Iterator[pa.RecordBatch]:
+    """Smaller batches, each with at most ``most_rows`` rows and about ``most_bytes`` of
+    text at most, or a single row."""
+    for batch in batches:
+        size = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy().astype(np.int64))
+        start = 0
+        while start < batch.num_rows:
+            before = size[start - 1] if start else 0
+            end = min(start + most_rows, max(start + 1, int(np.searchsorted(size, before + most_bytes, "right"))))
+            yield batch.slice(start, end - start)
+            start = end

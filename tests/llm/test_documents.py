@@ -146,7 +146,14 @@ def test_mix_takes_each_source_to_its_target(docs):
     assert all(abs(taken[s] - t) <= 0.5 for s, t in target.items())
     mixed = mixing.mixed(docs)
     assert mixed.columns == docs.columns
-    assert mixed.select(F.sum(word_count(F.col("text")))).first()[0] == sum(taken.values())
+    whole, largest = Counter(), Counter()
+    texts = {t for _, t, *_ in ROWS}
+    for r in mixed.collect():
+        assert r["text"] in texts
+        whole[r["source"]] += len(r["text"].split())
+    for _, t, s, _ in ROWS:
+        largest[s] = max(largest[s], len((t or "").split()))
+    assert all(abs(whole[s] - t) <= largest[s] / 2 + 1 for s, t in target.items())
     assert mixing.mixed(docs.limit(0)).count() == 0
 
 

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import itertools
 import random
+import time
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from marquee.llm import html_text, topk_search
 
@@ -27,6 +30,36 @@ def test_broken_pages_do_not_fail():
     assert html_text.main_text("<p>" * 3000 + "deep text in a page") == "deep text in a page"
 
 
+PARAGRAPHS = [f"This is paragraph {i} of a text that says a few things about the river and the town." for i in range(10)]
+
+
+@pytest.mark.parametrize("name", ["has-sidebar", "no-comments", "menu-open", "search-enabled", "cookie-accepted"])
+@pytest.mark.parametrize("outer", ["body", "div"])
+def test_names_that_tell_of_the_page_do_not_count(name, outer):
+    body = "".join(f"<p>{p}</p>" for p in PARAGRAPHS)
+    page = f'<html><{outer} class="{name}"><nav><a href=/>Home</a></nav><article>{body}</article></{outer}></html>'
+    assert html_text.main_text(page) == " ".join(PARAGRAPHS)
+
+
+def test_adverts_between_paragraphs_without_an_article():
+    for repeats in (1, 400):
+        body = "".join(f'<p>{p}</p><div class="ad">Buy now</div>' for p in PARAGRAPHS * repeats)
+        began = time.process_time()
+        assert html_text.main_text(f"<html><body><div>{body}</div></body></html>") == " ".join(PARAGRAPHS * repeats)
+        assert time.process_time() - began < 5
+
+
+def test_pages_table(spark, scratch):
+    rows = [(1, "u", PAGE), (1, "u", PAGE), (2, None, None), (None, "v", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    pages.write.parquet(f"{scratch}/pages.parquet")
+    found = sorted((str(r["page_id"]), r["text"], r["n_chars"]) for r in html_text.page_texts(spark, scratch).collect())
+    text = "A & B First boldly said. Next line Short."
+    assert found == [("1", text, len(text)), ("1", text, len(text)), ("2", "", 0), ("None", "", 0)]
+    clashing = html_text.with_main_text(pages.limit(0).withColumn("text", F.lit(1)))
+    assert (clashing.columns, clashing.count()) == (["page_id", "url", "text"], 0)
+
+
 def test_cut_is_minimal():
     rng = random.Random(5)
     for _ in range(40):
