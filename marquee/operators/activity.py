@@ -12,7 +12,7 @@ from marquee.functions.parsing import (
     reference_int64,
     reference_on_half_star_scale,
 )
-from marquee.operators.stats import valid_ratings
+from marquee.operators.stats import valid_ratings, valid_ratings_reference_sql
 
 #: Seconds since 1970 at the start of year 1 and at the end of year 9999.
 FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
@@ -97,3 +97,91 @@ SELECT user_id, genre, count(*) AS ratings, avg(score) AS rating_avg, any_value(
 FROM valid JOIN genres USING (movie_id) JOIN (SELECT user_id, avg(score) AS user_avg FROM valid GROUP BY 1) USING (user_id)
 GROUP BY user_id, genre
 """
+
+
+def ratings_against_average(ratings_raw: DataFrame) -> DataFrame:
+    """Every valid rating beside the number and mean of the film's earlier ones.
+
+    Ratings with equal times don't count for each other. A film's days are summed up
+    first, and only the ratings of one film and day are put in order together, so the
+    ratings of a film that everyone rates are spread over many tasks.
+    """
+    rows = valid_ratings(ratings_raw).withColumn("day", F.floor(F.col("rated_at") / 86400))
+    days = rows.groupBy("movie_id", "day").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("rating").cast("double")).alias("total")
+    )
+    before = Window.partitionBy("movie_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_days = days.select("movie_id", "day", F.sum("n").over(before).alias("n"), F.sum("total").over(before).alias("total"))
+    sooner = Window.partitionBy("movie_id", "day").orderBy("rated_at").rangeBetween(Window.unboundedPreceding, -1)
+    same_day = rows.withColumns(
+        {"own_n": F.count(F.lit(1)).over(sooner), "own_total": F.sum(F.col("rating").cast("double")).over(sooner)}
+    )
+    total = F.coalesce("total", F.lit(0.0)) + F.coalesce("own_total", F.lit(0.0))
+    return (
+        same_day.join(earlier_days, ["movie_id", "day"])
+        .withColumn("earlier_ratings", F.coalesce("n", F.lit(0)) + F.col("own_n"))
+        .withColumn("earlier_avg", F.when(F.col("earlier_ratings") > 0, total / F.col("earlier_ratings")))
+        .select("user_id", "movie_id", "rating", "rated_at", "earlier_ratings", "earlier_avg")
+    )
+
+
+def rating_sessions(ratings_raw: DataFrame, gap: int = 86_400) -> DataFrame:
+    """Each user's ratings in sessions: a rating at most ``gap`` seconds after the one
+    before belongs to the same session.
+
+    Ratings within one stretch of ``gap`` seconds always share a session. So they are
+    summed up by stretch first, and only those sums are put in order, however many ratings a
+    user has.
+    """
+    rows = (
+        valid_ratings(ratings_raw)
+        .where(F.col("rated_at").between(FIRST_SECOND, LAST_SECOND))
+        .withColumn("stretch", F.floor(F.col("rated_at") / gap))
+    )
+    stretches = rows.groupBy("user_id", "stretch").agg(F.min("rated_at").alias("first"), F.max("rated_at").alias("last"))
+    in_order = Window.partitionBy("user_id").orderBy("stretch")
+    previous = F.lag("last").over(in_order)
+    starts = F.when(previous.isNull() | (F.col("first") - previous > gap), F.col("first"))
+    sessions = stretches.withColumn("starts", starts).select(
+        "user_id", "stretch", "last", F.last("starts", ignorenulls=True).over(in_order).alias("session_start")
+    )
+    films = rows.groupBy("user_id", "stretch", "movie_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("rating").cast("double")).alias("total")
+    )
+    return (
+        films.join(sessions, ["user_id", "stretch"])
+        .groupBy("user_id", "session_start", "movie_id")
+        .agg(F.max("last").alias("last"), F.sum("n").alias("n"), F.sum("total").alias("total"))
+        .groupBy("user_id", "session_start")
+        .agg(
+            F.max("last").alias("session_end"),
+            F.sum("n").alias("ratings"),
+            F.count(F.lit(1)).alias("films"),
+            (F.sum("total") / F.sum("n")).alias("rating_avg"),
+        )
+    )
+
+
+RATING_AGAINST_AVERAGE_REFERENCE_SQL = f"""
+WITH valid AS ({valid_ratings_reference_sql("ratings_raw")})
+SELECT user_id, movie_id, rating, rated_at, count(*) OVER earlier AS earlier_ratings,
+       avg(CAST(rating AS DOUBLE)) OVER earlier AS earlier_avg
+FROM valid
+WINDOW earlier AS (PARTITION BY movie_id ORDER BY rated_at RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
+RATING_SESSIONS_REFERENCE_SQL = f"""
+WITH valid AS (
+  {valid_ratings_reference_sql("ratings_raw")} UNION ALL {valid_ratings_reference_sql("new_ratings_raw")}
+), marked AS (
+  SELECT *, coalesce(rated_at - lag(rated_at) OVER (PARTITION BY user_id ORDER BY rated_at) > 86400, true) AS starts
+  FROM valid WHERE rated_at BETWEEN {FIRST_SECOND} AND {LAST_SECOND}
+), numbered AS (
+  SELECT *, sum(CAST(starts AS INTEGER)) OVER (
+    PARTITION BY user_id ORDER BY rated_at, starts DESC ROWS UNBOUNDED PRECEDING) AS session
+  FROM marked
+)
+SELECT user_id, min(rated_at) AS session_start, max(rated_at) AS session_end, count(*) AS ratings,
+       count(DISTINCT movie_id) AS films, avg(CAST(rating AS DOUBLE)) AS rating_avg
+FROM numbered GROUP BY user_id, session
+"""

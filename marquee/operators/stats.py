@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import float32, float64, int32, int64, on_half_star_scale
-from marquee.functions.parsing import reference_float32, reference_float64, reference_int32
+from marquee.functions.parsing import (
+    reference_float32,
+    reference_float64,
+    reference_int32,
+    reference_int64,
+    reference_on_half_star_scale,
+)
 
 
 def typed_movies(movies_raw: DataFrame) -> DataFrame:
@@ -125,6 +131,18 @@ SELECT "userId", {reference_int32('"movieId"')} AS "movieId",
 FROM ratings_raw
 """
 
+def valid_ratings_reference_sql(source: str, require_time: bool = True) -> str:
+    """The rows of ``valid_ratings`` over the ratings relation ``source``."""
+    return f"""
+  SELECT * FROM (
+    SELECT {reference_int64('"userId"')} AS user_id, {reference_int32('"movieId"')} AS movie_id,
+           {reference_float32("rating")} AS rating, {reference_int64('"timestamp"')} AS rated_at
+    FROM {source}
+  ) WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND {reference_on_half_star_scale("rating")}
+      {"AND rated_at IS NOT NULL" if require_time else ""}
+"""
+
+
 def rating_stats_reference_sql(source: str) -> str:
     """Per integer film id over the ratings relation ``source``: readable
     ratings and their mean."""

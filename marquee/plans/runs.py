@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions import int32, int64
-from marquee.operators import activity, estimates, merged_films, quality, rating_model, recommend, stats
+from marquee.operators import activity, estimates, merged_films, quality, rating_model, reach, recommend, stats
+from marquee.operators import near_titles as titles
 from marquee.operators import silver as curated
+from marquee.operators import similar_films as similarity
 from marquee.plans import jobs, publish, refresh, reports, sql_views
 from marquee.operators.sampling import hashed_sample
 from marquee.sources.catalog import describe_schema, preview, register_view
@@ -506,5 +508,34 @@ def user_genre_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.user_genre_profile(movies(spark, tables_dir), ratings(spark, tables_dir))
 
 
+def similar_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each film, the ten films that the same users score most alike."""
+    return similarity.similar_films(ratings(spark, tables_dir))
+
+
+def near_equal_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles of the same year that differ by one or two letters."""
+    return titles.near_equal_titles(movies(spark, tables_dir))
+
+
+def rating_against_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each rating of the history beside the film's average at that moment."""
+    return activity.ratings_against_average(ratings(spark, tables_dir))
+
+
+def rating_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's rating sessions over both deliveries."""
+    return activity.rating_sessions(ratings(spark, tables_dir).union(new_ratings(spark, tables_dir)))
+
+
+def raters_by_genre_and_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users that genres and years reach. Each delivery adds its stored sketches; the
+    report reads only those."""
+    sketches = f"{new_run_dir(spark, 'raters_by_genre_and_year')}/sketches"
+    for delivery in (ratings(spark, tables_dir), new_ratings(spark, tables_dir)):
+        reach.rater_sketches(movies(spark, tables_dir), delivery).write.mode("append").parquet(sketches)
+    return reach.raters_by_genre_and_year(read_parquet(spark, sketches))
+
+
 def merged_film_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged_films.merged_film_stats(movies(spark, tables_dir), ratings(spark, tables_dir))
