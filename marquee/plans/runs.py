@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions import int32, int64
-from marquee.operators import activity, estimates, merged_films, quality, rating_model, reach, recommend, stats
+from marquee.operators import activity, estimates, floods, merged_films, quality, rating_model, reach, recommend, stats
 from marquee.operators import near_titles as titles
 from marquee.operators import silver as curated
 from marquee.operators import similar_films as similarity
@@ -31,6 +31,7 @@ from marquee.sources.landed import (
 )
 from marquee.sources.storage import new_run_dir, path_exists
 from marquee.streaming import ratings as streams
+from marquee.streaming import trending
 
 MOVIES = "movies_raw"
 RATINGS = "ratings_raw"
@@ -443,6 +444,13 @@ def streaming_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_parquet(spark, f"{out}/quarantine").select(*RATINGS_COLUMNS, "reason")
 
 
+def streaming_trending_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekly board of films whose ratings suddenly rise, after all ratings have streamed in."""
+    target = _target(spark, "streaming_trending_films")
+    trending.start_trending(_ratings_stream(spark, tables_dir), target).awaitTermination()
+    return trending.stored_trending(spark, target)
+
+
 def streaming_upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = _target(spark, "streaming_upsert_latest")
     refresh.create_latest_store(spark, f"{target.table}/history", ratings(spark, tables_dir))
@@ -528,6 +536,11 @@ def rating_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.rating_sessions(ratings(spark, tables_dir).union(new_ratings(spark, tables_dir)))
 
 
+def rating_floods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each film's periods of steady pace, so that sudden floods of ratings stand out."""
+    return floods.rating_floods(ratings(spark, tables_dir))
+
+
 def raters_by_genre_and_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users that genres and years reach. Each delivery adds its stored sketches; the
     report reads only those."""
