@@ -15,7 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions import int32, int64
-from marquee.operators import activity, estimates, floods, merged_films, quality, rating_model, reach, recommend, stats
+from marquee.operators import (
+    activity,
+    estimates,
+    floods,
+    liked_together,
+    merged_films,
+    quality,
+    rating_model,
+    reach,
+    recommend,
+    reliability,
+    stats,
+)
 from marquee.operators import near_titles as titles
 from marquee.operators import silver as curated
 from marquee.operators import similar_films as similarity
@@ -541,6 +553,16 @@ def rating_floods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return floods.rating_floods(ratings(spark, tables_dir))
 
 
+def films_liked_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All sets of films that many of the same users like."""
+    return liked_together.films_liked_together(ratings(spark, tables_dir))
+
+
+def reliable_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's weight by how well their scores agree with those of other reliable users."""
+    return reliability.reliable_raters(ratings(spark, tables_dir))
+
+
 def raters_by_genre_and_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users that genres and years reach. Each delivery adds its stored sketches; the
     report reads only those."""
