@@ -4,10 +4,12 @@ A Feistel network permutes the values of a format among themselves: a card numbe
 becomes another number of as many digits, a date another date. The permutation
 depends on a secret key only, so equal values stay equal in all documents and
 nothing has to be stored or looked up. Everything is a DataFrame expression.
+Whoever knows the key can undo the pseudonyms, so there is no default one.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from marquee.llm.tables import read_table
 
 ROUNDS = 8
-DEFAULT_KEY = "change this key"
+KEY_SETTING = "spark.marquee.pseudonymKey"
 
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@(?:[\w-]++\.)++[A-Za-z]{2,}+"
 DATE = r"(?<![\d-])(?:19|20)\d\d-\d\d-\d\d(?![\d-])"
@@ -134,7 +136,7 @@ def pseudonym(value: Column, key: str) -> Column:
     )
 
 
-def pseudonymised(text: Column, key: str = DEFAULT_KEY) -> Column:
+def pseudonymised(text: Column, key: str) -> Column:
     """A struct of the text with pseudonyms in place of personal values, and
     replaced, how many values changed. Null stays null; all other text is kept."""
     around = F.split(text, PERSONAL, -1)
@@ -150,7 +152,13 @@ def pseudonymised(text: Column, key: str = DEFAULT_KEY) -> Column:
     return F.when(text.rlike(PERSONAL), bound(pairs, put)).otherwise(untouched)
 
 
-def pseudonymised_documents(spark: SparkSession, tables_dir: str, key: str = DEFAULT_KEY) -> DataFrame:
-    """All documents with personal numbers, dates and addresses under pseudonyms."""
+def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with personal numbers, dates and addresses under pseudonyms.
+
+    The key is the session's setting ``spark.marquee.pseudonymKey``. Without it, each
+    call draws a random key that is kept nowhere: equal values are then linked within
+    the result, but not with other results.
+    """
+    key = spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
     docs = read_table(spark, tables_dir, "documents").select("doc_id", F.col("text").cast("string").alias("text"))
     return docs.select("doc_id", pseudonymised(F.col("text"), key).alias("found")).select("doc_id", "found.*")

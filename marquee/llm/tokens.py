@@ -47,7 +47,10 @@ class WordEncoder(dict):
 
     def __missing__(self, word: str) -> bytes:
         body, mark = (word, "") if word.isalpha() else (word[:-1], word[-1:])
-        if self.by_letters and mark and mark in ".,;:!?" and body.isalpha():
+        if len(word.lower()) != len(word):
+            # "İ" becomes a letter and a mark, and the mark parts words.
+            ids = self.whole(word)
+        elif self.by_letters and mark and mark in ".,;:!?" and body.isalpha():
             ids = self[body] + self[mark]
         elif self.by_letters and word.isalpha() and word.isascii():
             # A run of letters is one piece: only the merges remain to be done.

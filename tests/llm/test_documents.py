@@ -4,6 +4,7 @@ texts, ties, repeated rows, extra columns with clashing names and empty tables."
 from __future__ import annotations
 
 import os
+import tempfile
 import zlib
 from collections import Counter, defaultdict
 
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 
 from marquee.llm import exact_dedup, language_model, mixing, packing, pii, quality, simhash, toxicity
 from marquee.llm.tables import stored, word_count
-from marquee.llm.tokens import default_tokenizer_path
+from marquee.llm.tokens import WordEncoder, default_tokenizer_path
 
 LONG = "Long text, with — naïve words; " * 3000
 ROWS = [
@@ -127,6 +128,56 @@ def test_crossover_keeps_all_pieces():
     assert len(packing.evolve(lengths, [], 100, seed=1)) <= len(packing.best_fit(lengths, sorted(range(200), key=lambda i: -lengths[i]), [], 100))
 
 
+def test_crossover_beats_plain_best_fit():
+    # Six pieces that fill two sequences, five times over; plain best fit needs one more.
+    lengths = [5, 4, 4, 3, 2, 2] * 5
+    plain = packing.best_fit(lengths, sorted(range(30), key=lambda i: -lengths[i]), [], 10)
+    best = packing.evolve(lengths, [], 10, seed=1)
+    assert (len(plain), len(best)) == (11, 10)
+    assert sorted(i for b in best for i in b) == list(range(30))
+    assert all(sum(lengths[i] for i in b) <= 10 for b in best)
+
+
+def test_words_are_encoded_as_in_whole_texts():
+    with open(default_tokenizer_path(), encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    for text in ("İstanbul", "İSTANBUL'da İ, x", "Straße; İzmir.", "e\u0301te\u0301", "ΑΣ, ﬁn", " a\t b\n\nc "):
+        assert encoder.text(text) == encoder.whole(text)
+
+
+def test_packed_documents_on_unusual_rows(spark):
+    """The query over a table made up here, ids checked against the tokenizer itself."""
+    tables = tempfile.mkdtemp(prefix="run-")
+    spark.createDataFrame(ROWS, SCHEMA).write.parquet(f"{tables}/documents.parquet")
+    rows = packing.packed_documents(spark, tables).collect()
+    tokenizer = Tokenizer.from_file(default_tokenizer_path())
+    expected = Counter()
+    for i, text, *_ in ROWS:
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        for k in range(0, len(ids), 2048):
+            piece = ids[k : k + 2048]
+            expected[i, k // 2048, k, len(piece), zlib.crc32(piece.tobytes())] += 1
+    assert expected == Counter((r["doc_id"], r["piece"], r["start"], r["length"], r["ids_crc32"]) for r in rows)
+    tokens = sum(r["length"] for r in rows)
+    assert len({r["sequence_id"] for r in rows}) == -(-tokens // 2048)
+
+
+def test_pseudonyms_need_a_key_to_agree(spark):
+    # The address is made up for this test.
+    tables = tempfile.mkdtemp(prefix="run-")
+    docs = spark.createDataFrame([(1, "write to ab@c.org"), (2, "ab@c.org"), (3, None)], "doc_id long, text string")
+    docs.write.parquet(f"{tables}/documents.parquet")
+    found = lambda: {r["doc_id"]: r["text"] for r in pii.pseudonymised_documents(spark, tables).collect()}
+    first, second = found(), found()
+    assert first[1] == "write to " + first[2] and first[3] is None
+    assert first[2] != second[2]
+    spark.conf.set(pii.KEY_SETTING, "a key for this test")
+    try:
+        assert found() == found()
+    finally:
+        spark.conf.unset(pii.KEY_SETTING)
+
+
 def test_targets_share_the_excess_by_weight(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1), ("c", 100), (None, 9)], "source string, source_size long")
     got = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
