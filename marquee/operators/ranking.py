@@ -36,10 +36,12 @@ def by_rating(
     return [F.col(c).desc_nulls_last() for c in falling] + [F.col(c).asc_nulls_last() for c in tie_breakers]
 
 
-def by_rating_sql() -> str:
-    """The default order of :func:`by_rating` for an ORDER BY clause."""
-    falling = [f"{c} DESC NULLS LAST" for c in ("rating_avg", "rating_count")]
-    return ", ".join(falling + [f"{c} ASC NULLS LAST" for c in RATING_TIES])
+def rating_place_sql() -> str:
+    """A SQL struct that is smallest for the row that comes first under the default
+    order of :func:`by_rating`. Structs compare NULL as smallest and NaN as largest,
+    hence the flags before the values."""
+    falling = ["rating_avg IS NULL, NOT isnan(rating_avg), -rating_avg", "rating_count IS NULL, -rating_count"]
+    return f"struct({', '.join(falling + [f'{c} IS NULL, {c}' for c in RATING_TIES])})"
 
 
 def top_n_per_group(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.sources.catalog import drop_relation
-from marquee.sources.storage import new_run_dir, path_exists
+from marquee.sources.storage import new_run_dir
 
 REPORT_SCHEMA = (
     "table_name string, position int, column_name string, data_type string, row_count bigint, null_count bigint"
@@ -16,18 +16,15 @@ REPORT_SCHEMA = (
 def publish_table(df: DataFrame, name: str) -> DataFrame:
     """Store ``df`` as table ``name`` of the current database and return that table.
 
-    Whatever had the name before is dropped first, so ``df`` must not read from it.
-    The table is managed by the catalog. If its usual folder holds files that no table
-    owns (left by a session whose catalog is gone), they are left alone and the table
-    gets a fresh folder of its own.
+    Whatever had the name before is dropped from the catalog. Each table gets a fresh
+    folder, so ``df`` may come from the table that it replaces, and queries that still
+    read the earlier one can finish.
     """
     spark = df.sparkSession
+    folder = new_run_dir(spark, "published")
+    df.write.parquet(folder)
     drop_relation(spark, name)
-    writer = df.write
-    database = spark.catalog.getDatabase(spark.catalog.currentDatabase())
-    if path_exists(spark, f"{database.locationUri.rstrip('/')}/{name.lower()}"):
-        writer = writer.option("path", new_run_dir(spark, "published"))
-    writer.saveAsTable(name)
+    spark.catalog.createTable(name, path=folder, source="parquet", schema=df.schema)
     return spark.table(name)
 
 

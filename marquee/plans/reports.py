@@ -1,12 +1,12 @@
 """Ranking reports over the curated tables.
 
 Each "best film" report exists in two forms that return the same rows: a
-DataFrame plan and Spark SQL text over a registered view. Both rank with the
-same total order (highest mean, NaN above every number and NULL below all;
-then the highest count; then film id and name as tie-breakers), and both keep
-the rank filter directly on ``ROW_NUMBER`` so Spark limits each group inside
-every task before the shuffle. Genre filters apply before ranking and reach
-the Parquet scan of a stored table as pushed filters.
+DataFrame plan and Spark SQL text over a registered view. Both use the same
+total order (highest mean, NaN above every number and NULL below all; then the
+highest count; then film id and name as tie-breakers). The DataFrame form filters
+directly on ``row_number`` and the SQL form aggregates, so both reduce each group
+inside every task before the shuffle. Genre filters apply first and reach the
+Parquet scan of a stored table as pushed filters.
 
 No minimum number of ratings applies anywhere: one 5.0 vote beats many 4.9s.
 """
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.ranking import by_rating, by_rating_sql, ordered_head, top_n_per_group
+from marquee.operators.ranking import by_rating, ordered_head, rating_place_sql, top_n_per_group
 from marquee.operators.silver import TYPED_SILVER_REFERENCE_SQL, UNTYPED_SILVER_REFERENCE_SQL
 
 REPORT_COLUMNS = ("movie_name", "rating_avg", "rating_count")
@@ -64,18 +64,24 @@ def best_romance_by_year(silver: DataFrame) -> DataFrame:
 
 
 def _winners_sql(spark: SparkSession, view: str, group: str, genre: str | None = None) -> DataFrame:
-    """SQL form of :func:`best_per_group` over the registered view ``view``."""
-    statement = f"""
-    WITH competing AS (
-        FROM {view} SELECT *
-        WHERE (:genre IS NULL OR genre = :genre) AND ({group} IS NOT NULL OR '{group}' = 'genre')
-    ), placed AS (
-        FROM competing SELECT *, row_number() OVER (PARTITION BY {group} ORDER BY {by_rating_sql()}) AS place
+    """SQL form of :func:`best_per_group` over the registered view ``view``: an
+    aggregate instead of a ranking, so tasks send on one film per group."""
+    wanted = {"year": "year IS NOT NULL", "genre": "true"}[group]
+    if genre is not None:
+        wanted += " AND genre = :genre"
+    return spark.sql(
+        f"""
+        SELECT {group}, best.movie_name, best.rating_avg, best.rating_count
+        FROM (
+            SELECT {group}, min_by(struct(movie_name, rating_avg, rating_count), {rating_place_sql()}) AS best
+            FROM {view}
+            WHERE {wanted}
+            GROUP BY {group}
+        )
+        ORDER BY {group} {"DESC" if group == "year" else "ASC"}
+        """,
+        args={} if genre is None else {"genre": genre},
     )
-    SELECT {group}, {", ".join(REPORT_COLUMNS)} FROM placed WHERE place = 1
-    ORDER BY {group} {"DESC" if group == "year" else "ASC"}
-    """
-    return spark.sql(statement, args={"genre": genre})
 
 
 def best_by_year_sql(spark: SparkSession, view: str) -> DataFrame:

@@ -26,6 +26,7 @@ from marquee.operators import (
     reach,
     recommend,
     reliability,
+    research,
     stats,
 )
 from marquee.operators import near_titles as titles
@@ -182,10 +183,7 @@ def year_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _sql_views(spark: SparkSession, tables_dir: str) -> jobs.JobResult:
-    names = sql_views.ViewNames.with_suffix(uuid.uuid4().hex[:12])
-    return sql_views.sql_views_job(
-        spark, table_path(tables_dir, MOVIES), table_path(tables_dir, RATINGS), names
-    )
+    return sql_views.sql_views_job(spark, table_path(tables_dir, MOVIES), table_path(tables_dir, RATINGS))
 
 
 def sql_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,6 +283,12 @@ def publish_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish.publish_tables(spark, tables)
 
 
+def research_release_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish ratings for researchers as table research_release, in place of an earlier
+    release: only users and films with enough ratings, users under random numbers."""
+    return publish.publish_table(research.research_release(ratings(spark, tables_dir)), "research_release")
+
+
 # -- catalog --------------------------------------------------------------------
 
 

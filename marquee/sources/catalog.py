@@ -7,6 +7,8 @@ small table so it can be stored or compared like any other result.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -35,12 +37,20 @@ def drop_view_if_exists(spark: SparkSession, name: str) -> bool:
 
 
 def drop_relation(spark: SparkSession, name: str) -> None:
-    """Remove every view and table that SQL finds under ``name``; no error when
-    there is none. A managed table loses its data too."""
+    """Remove every view and table that SQL finds under ``name``; no error when there
+    is none.
+
+    No data is deleted. A table whose files lie in a folder of their own leaves them
+    there; one that would take its files with it is renamed to ``<name>_replaced_<id>``.
+    """
     spark.catalog.dropTempView(name)
-    if spark.catalog.tableExists(name):
-        kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
-        spark.sql(f"DROP {kind} `{name}`")
+    if not spark.catalog.tableExists(name):
+        return
+    kind = spark.catalog.getTable(name).tableType
+    if kind == "MANAGED":
+        spark.sql(f"ALTER TABLE `{name}` RENAME TO `{name}_replaced_{uuid.uuid4().hex[:12]}`")
+    else:
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} `{name}`")
 
 
 def relation_exists(spark: SparkSession, name: str) -> bool:

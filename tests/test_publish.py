@@ -23,3 +23,20 @@ def test_publishing_replaces_views_and_tables(spark):
     drop_relation(spark, name)
     drop_relation(spark, name)
     assert not relation_exists(spark, name)
+
+
+def test_dropping_a_name_keeps_stored_rows(spark):
+    name = f"kept_{uuid.uuid4().hex[:8]}"
+    spark.range(4).write.saveAsTable(name)
+    drop_relation(spark, name)
+    assert not relation_exists(spark, name)
+    kept = [t.name for t in spark.catalog.listTables() if t.name.startswith(f"{name}_replaced_")]
+    assert [spark.table(t).count() for t in kept] == [4]
+
+
+def test_a_table_may_be_published_from_itself(spark):
+    name = f"again_{uuid.uuid4().hex[:8]}"
+    publish_tables(spark, {name: spark.range(3)})
+    publish_tables(spark, {name: spark.table(name).where("id > 0")})
+    assert sorted(collect(spark.table(name))) == [(1,), (2,)]
+    drop_relation(spark, name)

@@ -100,11 +100,36 @@ def test_sql_views_job_registers_and_reports(spark, data_dir):
     assert set(result.reports) == {
         "sql_best_by_year", "sql_best_by_genre", "sql_best_action_by_year", "sql_best_romance_by_year",
     }
-    # Running again drops and redefines the same views without error.
+    # Running again drops what has the names by now, and redefines the views.
+    spark.catalog.dropTempView(names.stats)
+    spark.sql(f"CREATE TABLE {names.stats} (other int) USING parquet")
+    spark.catalog.dropTempView(names.silver)
+    spark.sql(f"CREATE VIEW {names.silver} AS SELECT 1 AS other")
     again = sql_views.sql_views_job(
         spark, f"{tables}/movies_raw.parquet", f"{tables}/ratings_raw.parquet", names
     )
     assert again.silver.count() == result.silver.count()
+    assert not {names.stats, names.silver} & {t.name for t in spark.catalog.listTables() if not t.isTemporary}
+
+
+def test_sql_reports_rank_as_the_others_do(spark):
+    from marquee.plans import reports
+
+    nan = float("nan")
+    rows = [
+        (3, "C", 2000, "Action", 5, 4.0), (2, "B", 2000, "Drama", 5, 4.0), (2, "A", 2000, "Action", 5, 4.0),
+        (None, "N", 2000, "Action", 5, 4.0), (4, "D", 2001, "Action", 1, None), (5, "E", 2001, "Drama", 1, 0.5),
+        (6, "F", 2002, "Romance", 1, nan), (7, "G", 2002, "Romance", 9, 5.0), (8, "H", None, "Romance", 9, 5.0),
+        (9, "I", 2003, None, 9, None), (10, "J", 2003, None, None, None), (11, "K", 2003, "", 10, None),
+    ]
+    schema = "movie_id int, movie_name string, year int, genre string, rating_count long, rating_avg double"
+    silver = spark.createDataFrame(rows, schema)
+    silver.createOrReplaceTempView("ranked_films")
+    for name in ("best_by_year", "best_by_genre", "best_action_by_year", "best_romance_by_year"):
+        expected = getattr(reports, name)(silver)
+        found = getattr(reports, f"{name}_sql")(spark, "ranked_films")
+        assert found.columns == expected.columns
+        assert list(map(str, found.collect())) == list(map(str, expected.collect()))
 
 
 def test_out_of_range_times_do_not_fail_the_jobs(spark):
