@@ -8,6 +8,13 @@ distribution, as if all blocks had been shuffled together. Any task can walk the
 tree from the root to its own shards, since each node's draw is seeded by its
 number. A shard draws the blocks that its counts name, no other shard draws the
 same ones, and documents are shuffled inside the shard.
+
+The tree counts blocks by stratum. Up to STRATA sources have one each; where there
+are more, such as one per web site, several share a stratum and their blocks are
+permuted together, which draws from the same distribution. So no task holds a row
+for every source, nor all blocks of one.
+
+An empty table gives an empty mix. Repeated rows count as separate documents.
 """
 
 from __future__ import annotations
@@ -18,11 +25,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.tables import ROW, looked_up, packed_row, read_table, stored, unpacked, word_count
+from marquee.operators.ranking import global_positions
 
 MAX_REPEATS = 3
 BLOCK_DOCUMENTS = 512
 SHARD_WORDS = 10_000_000
 SHARDS_PER_TASK = 64
+STRATA = 1024
+RUN_BLOCKS = 4096
 
 
 def source_targets(sizes: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -31,23 +41,44 @@ def source_targets(sizes: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFram
     ``sizes`` has one row per source: source, source_size and any others. Sources
     in code-point order, null last, weigh 1, 2, 3, 1, ... and share the words of
     all sources. A target stops at ``max_repeats`` times its source's size and the
-    excess goes to the others by weight. Adds weight and target.
+    excess goes to the others by weight. Adds position (from 1), weight and target.
     """
-    everything = Window.orderBy(F.lit(0)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    in_order = Window.orderBy(F.col("source").asc_nulls_last())
+    ranked = global_positions(sizes, [F.col("source").asc_nulls_last()])
+    weighted = stored(ranked.withColumn("weight", (F.col("position") - 1) % 3 + 1), "mixing")
     most = F.col("source_size") * max_repeats
-    by_need = Window.orderBy(most / F.col("weight"), F.col("source").asc_nulls_last())
-    reached = by_need.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # With sources sorted by when they reach their limit, the final level per unit
-    # of weight is the highest of the levels left after each prefix is full.
-    level = (F.sum("source_size").over(everything) - (F.sum(most).over(reached) - most)) / (
-        F.sum("weight").over(everything) - (F.sum("weight").over(reached) - F.col("weight"))
-    )
+    words = weighted.agg(F.sum("source_size")).first()[0] or 0
+    # Words per unit of weight. Each pass shares what the sources at their limit leave
+    # over, which may bring more sources to their limit.
+    level, full = 0.0, -1
+    while True:
+        at_limit = most <= F.lit(level) * F.col("weight")
+        found = weighted.agg(
+            F.count_if(at_limit).alias("full"),
+            F.sum(F.when(at_limit, most)).alias("held"),
+            F.sum(F.when(~at_limit, F.col("weight"))).alias("open"),
+        ).first()
+        if found["full"] == full or not found["open"]:
+            break
+        full, level = found["full"], (words - (found["held"] or 0)) / found["open"]
+    return weighted.withColumn("target", F.least(most.cast("double"), F.lit(level) * F.col("weight")))
+
+
+def with_total_before(rows: DataFrame, key: str, run: Column, order: list[str], value: Column, name: str) -> DataFrame:
+    """``rows`` with, as ``name``, the sum of ``value`` over the earlier rows of the same ``key``.
+
+    ``run`` numbers stretches of rows that follow each other under ``order``. A task
+    sorts one stretch of a key, or one row per stretch, never all rows of a key.
+    """
+    earlier = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("run", run)
+    runs = rows.groupBy(key, "run").agg(F.sum(value).alias("run_total"))
+    starts = runs.select(key, "run", F.coalesce(F.sum("run_total").over(earlier(key).orderBy("run")), F.lit(0)).alias("run_start"))
+    inside = F.coalesce(F.sum(value).over(earlier(key, "run").orderBy(*order)), F.lit(0))
     return (
-        sizes.withColumn("weight", (F.row_number().over(in_order) - 1) % 3 + 1)
-        .withColumn("level", level)
-        .withColumn("target", F.least(most.cast("double"), F.max("level").over(everything) * F.col("weight")))
-        .drop("level")
+        rows.withColumn(name, inside)
+        .join(starts, [key, "run"])
+        .withColumn(name, F.col(name) + F.col("run_start"))
+        .drop("run", "run_start")
     )
 
 
@@ -72,32 +103,34 @@ def shard_counts(counts: list[int], shards: int, low: int, high: int, seed: int)
 
 
 def _dealt(drawn: DataFrame, shards: int, seed: int) -> DataFrame:
-    """``drawn`` (source_key, block, copy) with the shard of each block."""
-    per_source = drawn.groupBy("source_key").agg(F.count("*").alias("blocks"))
+    """``drawn`` (stratum, source_key, block, copy) with the shard of each block."""
+    per_stratum = drawn.groupBy("stratum").agg(F.count("*").alias("blocks"))
     tasks = -(-shards // SHARDS_PER_TASK)
 
     def split(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("source_key")
+        rows = rows.sort_values("stratum")
         low = int(key[0]) * SHARDS_PER_TASK
-        names, counts = rows["source_key"].tolist(), rows["blocks"].tolist()
+        strata, counts = rows["stratum"].tolist(), rows["blocks"].tolist()
         return pd.DataFrame(
             [
-                (name, shard, int(n), int(b))
+                (stratum, shard, int(n), int(b))
                 for shard, held, before in shard_counts(counts, shards, low, min(shards, low + SHARDS_PER_TASK), seed)
-                for name, n, b in zip(names, held, before, strict=True)
+                for stratum, n, b in zip(strata, held, before, strict=True)
                 if n
             ],
-            columns=["source_key", "shard", "n", "before"],
+            columns=["stratum", "shard", "n", "before"],
         )
 
     quotas = (
-        per_source.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+        per_stratum.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
         .groupBy("task")
-        .applyInPandas(split, "source_key string, shard long, n long, before long")
-        .select("source_key", "shard", F.explode(F.expr("sequence(before + 1, before + n)")).alias("place"))
+        .applyInPandas(split, "stratum long, shard long, n long, before long")
+        .select("stratum", "shard", F.explode(F.expr("sequence(before, before + n - 1)")).alias("place"))
     )
-    permuted = Window.partitionBy("source_key").orderBy(F.xxhash64("block", "copy", F.lit(seed)), "block", "copy")
-    return drawn.withColumn("place", F.row_number().over(permuted).cast("long")).join(quotas, ["source_key", "place"])
+    shuffled = drawn.withColumn("key", F.xxhash64("source_key", "block", "copy", F.lit(seed)))
+    order = ["key", "source_key", "block", "copy"]
+    permuted = with_total_before(shuffled, "stratum", F.shiftright("key", 52), order, F.lit(1), "place")
+    return permuted.join(quotas, ["stratum", "place"])
 
 
 def mixture(
@@ -122,7 +155,8 @@ def mixture(
     totals = rows.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     targets = stored(
         source_targets(totals, max_repeats).select(
-            "source_key", "source_size", "target", F.ceil(F.col("n") / BLOCK_DOCUMENTS).alias("source_blocks")
+            "source_key", "source_size", "target", (F.col("position") % STRATA).alias("stratum"),
+            F.ceil(F.col("n") / BLOCK_DOCUMENTS).alias("source_blocks"),
         ),
         "mixing",
     )
@@ -130,16 +164,17 @@ def mixture(
     blocked = looked_up(rows.drop("source"), targets, "source_key").withColumn("block", block)
 
     sizes = stored(
-        blocked.groupBy("source_key", "block", "source_size", "target").agg(F.sum("size").alias("block_size")), "mixing"
+        blocked.groupBy("stratum", "source_key", "block", "source_size", "target").agg(F.sum("size").alias("block_size")),
+        "mixing",
     )
-    earlier = Window.partitionBy("source_key").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    placed = sizes.withColumn("block_start", F.coalesce(F.sum("block_size").over(earlier), F.lit(0)))
+    run = F.floor(F.col("block") / RUN_BLOCKS)
+    placed = with_total_before(sizes, "source_key", run, ["block"], F.col("block_size"), "block_start")
     copies = placed.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1)))).where(
         F.col("copy") * F.col("source_size") + F.col("block_start") < F.round("target")
     )
     words = sizes.agg(F.sum("block_size")).first()[0] or 0
     shards = max(1, -(-words // SHARD_WORDS))
-    drawn = _dealt(copies.select("source_key", "block", "copy"), shards, seed)
+    drawn = _dealt(copies.select("stratum", "source_key", "block", "copy"), shards, seed)
     blocks = placed.select("source_key", "block", "block_start").join(
         drawn.groupBy("source_key", "block").agg(F.sort_array(F.collect_list(F.struct("copy", "shard"))).alias("copies")),
         ["source_key", "block"],
@@ -170,11 +205,12 @@ def mixed(docs: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Words that a mix of all documents takes of each."""
+    """Words that a mix of all documents takes of each, and the output shard of each copy."""
     docs = read_table(spark, tables_dir, "documents")
     sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mixing")
     found = mixture(sized, F.col("size"))
     taken = F.aggregate("draws", F.lit(0).cast("long"), lambda total, d: total + d["words"])
     return found.select(
-        F.col(ROW)["doc_id"].alias("doc_id"), "size", "source_size", "target", taken.alias("taken")
+        F.col(ROW)["doc_id"].alias("doc_id"), "size", "source_size", "target", taken.alias("taken"),
+        F.col("draws")["shard"].alias("shards"),
     )

@@ -185,6 +185,42 @@ def test_targets_share_the_excess_by_weight(spark):
     assert got == pytest.approx({"a": 23.4, "b": 3.0, "c": 70.2, None: 23.4})
 
 
+def test_targets_of_many_sources(spark):
+    rng = np.random.default_rng(5)
+    size = (10 ** (6 * rng.random(3000))).astype(int)
+    rows = [(f"site{i:05d}", int(n)) for i, n in enumerate(size)]
+    got = mixing.source_targets(spark.createDataFrame(rows, "source string, source_size long")).orderBy("source").toPandas()
+    weight = np.arange(3000) % 3 + 1
+    # Brute force: bisect the level at which the targets add up to all words.
+    low, high = 0.0, float(size.sum())
+    for _ in range(200):
+        level = (low + high) / 2
+        low, high = (level, high) if np.minimum(3 * size, level * weight).sum() < size.sum() else (low, level)
+    assert got["weight"].tolist() == weight.tolist()
+    assert got["target"].to_numpy() == pytest.approx(np.minimum(3 * size, high * weight))
+
+
+def test_sources_that_share_a_stratum_are_mixed_exactly(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "STRATA", 3)
+    monkeypatch.setattr(mixing, "BLOCK_DOCUMENTS", 4)
+    monkeypatch.setattr(mixing, "RUN_BLOCKS", 2)
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 100)
+    docs = spark.range(1200).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("s"), F.floor(F.sqrt("id")).cast("string")).alias("source"),
+        (F.col("id") % 7 + 1).alias("words"),
+    )
+    found = mixing.mixture(docs, F.col("words")).select("row.source", "size", "target", "draws").collect()
+    assert len(found) == 1200
+    taken, target, shards = Counter(), {}, Counter()
+    for r in found:
+        assert len({d["copy"] for d in r["draws"]}) == len(r["draws"]) <= 3
+        taken[r["source"]] += sum(d["words"] for d in r["draws"])
+        target[r["source"]] = r["target"]
+        shards.update({d["shard"]: d["words"] for d in r["draws"]})
+    assert len(target) == 35 and all(abs(taken[s] - t) <= 0.5 for s, t in target.items())
+    assert set(shards) == set(range(48)) and max(shards.values()) < 400
+
+
 def test_mix_takes_each_source_to_its_target(docs):
     found = mixing.mixture(docs, word_count(F.col("text"))).select("row.source", "size", "target", "draws").collect()
     assert len(found) == len(ROWS)
