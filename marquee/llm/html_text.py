@@ -6,6 +6,8 @@ terminals. Neighbouring blocks, and successive blocks in the same container, are
 joined by edges that cost more the closer they lie in the document tree. The
 minimum cut is the cheapest labelling of the whole page: a short paragraph inside
 an article stays with it, and a long advert inside a sidebar goes.
+
+Every page gives one row, repeated ones included. A null page has an empty text.
 """
 
 from __future__ import annotations

@@ -7,6 +7,9 @@ displaced pieces where they fit best. Between epochs each island's best individu
 migrates to the next island. A block's least-filled sequence is given up and its
 pieces compete again among those of the other blocks, so the waste does not grow
 with the number of blocks.
+
+A null text counts as empty and takes one token, its end. Repeated rows are packed
+separately; an empty table gives no sequences.
 """
 
 from __future__ import annotations

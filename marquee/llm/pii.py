@@ -5,6 +5,8 @@ becomes another number of as many digits, a date another date. The permutation
 depends on a secret key only, so equal values stay equal in all documents and
 nothing has to be stored or looked up. Everything is a DataFrame expression.
 Whoever knows the key can undo the pseudonyms, so there is no default one.
+
+Every row gives one row, repeated ones included. A null text stays null.
 """
 
 from __future__ import annotations

@@ -5,6 +5,8 @@ documents labelled good, one on all documents. A document's weight is the ratio
 its likelihoods under the two. Adding Gumbel noise to the logarithm and keeping
 the highest keys samples documents without replacement in proportion to their
 weights.
+
+Repeated rows are weighed separately, with equal keys; an empty table gives no rows.
 """
 
 from __future__ import annotations

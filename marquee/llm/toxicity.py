@@ -5,6 +5,8 @@ of labelled documents. Sentences that name a group of people are repeated with
 another group's name in its place, and the fit penalises every change of score
 between the two. A word that only names a group therefore gets little weight of
 its own, even where the labelled texts mention that group mostly in attacks.
+
+Every row is scored, repeated ones included; an empty table gives no rows.
 """
 
 from __future__ import annotations
