@@ -12,6 +12,8 @@ task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,16 +53,31 @@ def catalogue_ids(movies_raw: DataFrame) -> DataFrame:
 LOOKUP_BROADCAST_ROWS = 1_000_000
 
 
+def film_lookup(ids: DataFrame, broadcast_rows: int = LOOKUP_BROADCAST_ROWS) -> Callable[[DataFrame], DataFrame]:
+    """A join that adds ``known`` to rows with a movie_id: true if it is among ``ids``
+    (see :func:`catalogue_ids`), else NULL.
+
+    The ids are counted here, once for all later uses: up to ``broadcast_rows`` of
+    them are broadcast, which needs no shuffle of the ratings at all; beyond that the
+    lookup is a salted shuffle join, which spreads a hot film over many tasks.
+    """
+    known = ids.withColumn("known", F.lit(True))
+    if known.count() <= broadcast_rows:
+        return lambda rows: rows.join(F.broadcast(known), "movie_id", "left")
+    return lambda rows: salted_lookup(rows, known, "movie_id", how="left")
+
+
 def classify_ratings(
     ratings_raw: DataFrame, movies_raw: DataFrame, broadcast_rows: int = LOOKUP_BROADCAST_ROWS
 ) -> DataFrame:
-    """Every ratings row with its raw columns, typed values and ``reason``: the
-    first failed check, or NULL for a row that passes them all.
+    """:func:`classified_by` over the films of a catalogue."""
+    return classified_by(film_lookup(catalogue_ids(movies_raw), broadcast_rows), ratings_raw)
 
-    The catalogue ids are counted first: up to ``broadcast_rows`` of them are
-    broadcast, which needs no shuffle of the ratings at all; beyond that the
-    lookup is a salted shuffle join, which spreads a hot film over many tasks.
-    """
+
+def classified_by(lookup: Callable[[DataFrame], DataFrame], ratings_raw: DataFrame) -> DataFrame:
+    """Every ratings row with its raw columns, typed values and ``reason``: the
+    first failed check, or NULL for a row that passes them all. ``lookup`` comes
+    from :func:`film_lookup`."""
     typed = ratings_raw.select(
         *RATINGS_COLUMNS,
         int64("userId").alias("user_id"),
@@ -68,11 +85,6 @@ def classify_ratings(
         float32("rating").alias("value"),
         int64("timestamp").alias("rated_at"),
     )
-    known = catalogue_ids(movies_raw).withColumn("known", F.lit(True))
-    if known.count() <= broadcast_rows:
-        looked_up = typed.join(F.broadcast(known), "movie_id", "left")
-    else:
-        looked_up = salted_lookup(typed, known, "movie_id", how="left")
     reason = (
         F.when(F.col("user_id").isNull(), "bad_user")
         .when(F.col("movie_id").isNull(), "bad_movie")
@@ -81,7 +93,7 @@ def classify_ratings(
         .when(F.col("rated_at").isNull(), "bad_time")
         .when(F.col("known").isNull(), "unknown_movie")
     )
-    return looked_up.withColumn("reason", reason).drop("known")
+    return lookup(typed).withColumn("reason", reason).drop("known")
 
 
 def quarantined(classified: DataFrame) -> DataFrame:

@@ -32,6 +32,7 @@ from marquee.operators.stats import RATING_STATS_REFERENCE_SQL, stats_from_sums
 from marquee.plans import refresh, reports
 from marquee.sources.changelog import BATCH, ChangeLog
 from marquee.sources.landed import RATINGS_COLUMNS, write_parquet
+from marquee.sources.storage import stored
 
 RAW_RATINGS_SCHEMA = "userId string, movieId string, rating string, timestamp string"
 
@@ -219,10 +220,12 @@ def start_quarantine(
     exactly once. The two writes classify the batch separately: a file-source
     batch re-reads the same files and the classification is deterministic,
     which measured faster than keeping the classified batch between writes.
+    The catalogue's film ids are stored and counted once, when the stream starts.
     """
+    lookup = quality.film_lookup(stored(quality.catalogue_ids(movies_raw), "catalogue_ids"))
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        classified = quality.classify_ratings(batch, movies_raw)
+        classified = quality.classified_by(lookup, batch)
         write_parquet(quality.quarantined(classified), f"{quarantine_path}/batch={batch_id}")
         write_parquet(quality.validated(classified), f"{clean_path}/batch={batch_id}")
 
