@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 import time
 
@@ -90,3 +91,17 @@ def test_search_matches_brute_force(spark):
         best = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:5]
         assert sorted(got[q]) == [(k + 1, i, -s) for k, (s, i) in enumerate(best)]
     assert topk_search.top_k(vectors.limit(0), vectors).count() == 0
+
+
+def test_search_is_exact_for_long_vectors(spark):
+    rng = np.random.default_rng(4)
+    near = rng.normal(size=16) * 1e6
+    rows = [(i, (near + rng.integers(-2, 3, size=16) / 256).tolist()) for i in range(60)]
+    vectors = topk_search.integer_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    whole = {i: [math.floor(x * 256) for x in v] for i, v in rows}
+    product = lambda a, b: sum(x * y for x, y in zip(whole[a], whole[b], strict=True))
+    want = []
+    for q in range(0, 60, 20):
+        best = sorted((-product(q, i), i) for i in whole if i != q)[:5]
+        want += [(q, k + 1, i, -s) for k, (s, i) in enumerate(best)]
+    assert sorted(map(tuple, topk_search.top_k(vectors.where("vec_id % 20 = 0"), vectors).collect())) == want
