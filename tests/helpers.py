@@ -51,3 +51,15 @@ def normalise(rows) -> list[tuple]:
 
 def collect(df: DataFrame) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
+
+
+def plan_for_large_tables(spark: SparkSession, query) -> str:
+    """The plan of the DataFrame that ``query()`` builds when no table is small enough to be
+    sent whole to every task."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        return query()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)

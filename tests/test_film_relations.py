@@ -11,7 +11,7 @@ import pytest
 
 from marquee.operators import activity, near_titles, reach, similar_films
 from marquee.plans import runs
-from tests.helpers import collect, movies_frame, normalise, ratings_frame, reference_rows
+from tests.helpers import collect, movies_frame, normalise, plan_for_large_tables, ratings_frame, reference_rows
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -68,6 +68,12 @@ def test_misspelt_titles_are_found(spark):
     assert ("quiet harbor (1994)", "quite harbor (1994)", 2) in found
 
 
+def test_titles_are_not_sent_whole_to_every_task(spark):
+    movies = movies_frame(spark, [("1", "Quiet Harbor (1994)", None)])
+    plan = near_titles.near_equal_titles(movies)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_equal_times_do_not_count_for_each_other(spark):
     rows = [("1", "7", "4", "100"), ("1", "7", "4", "100"), ("2", " 07", "1.0", "101"), ("3", "7", "5", "86400"), ("4", "7", "x", "5"), ("5", "8", "2", "-1")]
     found = normalise(collect(activity.ratings_against_average(ratings_frame(spark, rows))))
