@@ -129,29 +129,18 @@ def rating_sessions(ratings_raw: DataFrame, gap: int = 86_400) -> DataFrame:
     """Each user's ratings in sessions: a rating at most ``gap`` seconds after the one
     before belongs to the same session.
 
-    Ratings within one stretch of ``gap`` seconds always share a session. So they are
-    summed up by stretch first, and only those sums are put in order, however many ratings a
-    user has.
+    The ratings are dealt out by user once, and every later step works on that order.
     """
-    rows = (
-        valid_ratings(ratings_raw)
-        .where(F.col("rated_at").between(FIRST_SECOND, LAST_SECOND))
-        .withColumn("stretch", F.floor(F.col("rated_at") / gap))
-    )
-    stretches = rows.groupBy("user_id", "stretch").agg(F.min("rated_at").alias("first"), F.max("rated_at").alias("last"))
-    in_order = Window.partitionBy("user_id").orderBy("stretch")
-    previous = F.lag("last").over(in_order)
-    starts = F.when(previous.isNull() | (F.col("first") - previous > gap), F.col("first"))
-    sessions = stretches.withColumn("starts", starts).select(
-        "user_id", "stretch", "last", F.last("starts", ignorenulls=True).over(in_order).alias("session_start")
-    )
-    films = rows.groupBy("user_id", "stretch", "movie_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("rating").cast("double")).alias("total")
-    )
+    rows = valid_ratings(ratings_raw).where(F.col("rated_at").between(FIRST_SECOND, LAST_SECOND))
+    in_order = Window.partitionBy("user_id").orderBy("rated_at")
+    previous = F.lag("rated_at").over(in_order)
+    starts = F.when(previous.isNull() | (F.col("rated_at") - previous > gap), F.col("rated_at"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        films.join(sessions, ["user_id", "stretch"])
+        rows.withColumn("starts", starts)
+        .withColumn("session_start", F.max("starts").over(so_far))
         .groupBy("user_id", "session_start", "movie_id")
-        .agg(F.max("last").alias("last"), F.sum("n").alias("n"), F.sum("total").alias("total"))
+        .agg(F.max("rated_at").alias("last"), F.count(F.lit(1)).alias("n"), F.sum(F.col("rating").cast("double")).alias("total"))
         .groupBy("user_id", "session_start")
         .agg(
             F.max("last").alias("session_end"),

@@ -92,6 +92,11 @@ def test_sessions_end_after_a_day_without_ratings(spark):
     ])
 
 
+def test_sessions_shuffle_the_ratings_once(spark):
+    rows = ratings_frame(spark, [("1", "7", "4", "10")])
+    assert plan_for_large_tables(spark, lambda: activity.rating_sessions(rows)).count("Exchange") == 1
+
+
 def test_reach_of_genres_and_years(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.1")
     got = {(r["level"], r["genre"], r["year"]): r["raters"] for r in runs.raters_by_genre_and_year(spark, tables).collect()}
