@@ -45,10 +45,13 @@ def monthly_film_chart(ratings_raw: DataFrame, places: int = 10) -> DataFrame:
 
 def user_genre_profile(movies_raw: DataFrame, ratings_raw: DataFrame) -> DataFrame:
     """Per user and genre: number and mean of the user's scores, beside the mean of
-    all their scores. A film has the genres of all its catalogue rows, each once."""
-    scores = valid_ratings(ratings_raw, require_time=False)
-    total = [F.sum(F.col("rating").cast("double")).alias("total"), F.count(F.lit(1)).alias("n")]
-    overall = scores.groupBy("user_id").agg(F.avg(F.col("rating").cast("double")).alias("user_avg"))
+    all their scores. A film has the genres of all its catalogue rows, each once.
+
+    The joins hash the smaller side and never sort the ratings, so a film with a large share
+    of them takes no more memory than any other.
+    """
+    scores = valid_ratings(ratings_raw, require_time=False).select("user_id", "movie_id", F.col("rating").cast("double").alias("score"))
+    overall = scores.groupBy("user_id").agg(F.avg("score").alias("user_avg"))
     genres = (
         movies_raw.select(int32("movieId").alias("movie_id"), F.explode(genre_pieces("genres")).alias("genre"))
         .where(F.col("movie_id").isNotNull())
@@ -56,13 +59,11 @@ def user_genre_profile(movies_raw: DataFrame, ratings_raw: DataFrame) -> DataFra
         .agg(F.collect_set("genre").alias("genres"))
     )
     return (
-        scores.groupBy("user_id", "movie_id")
-        .agg(*total)
-        .join(genres, "movie_id")
-        .select("user_id", F.explode("genres").alias("genre"), "total", "n")
+        scores.join(genres.hint("shuffle_hash"), "movie_id")
+        .select("user_id", F.explode("genres").alias("genre"), "score")
         .groupBy("user_id", "genre")
-        .agg(F.sum("n").alias("ratings"), (F.sum("total") / F.sum("n")).alias("rating_avg"))
-        .join(overall, "user_id")
+        .agg(F.count(F.lit(1)).alias("ratings"), F.avg("score").alias("rating_avg"))
+        .join(overall.hint("shuffle_hash"), "user_id")
     )
 
 

@@ -97,6 +97,12 @@ def test_sessions_shuffle_the_ratings_once(spark):
     assert plan_for_large_tables(spark, lambda: activity.rating_sessions(rows)).count("Exchange") == 1
 
 
+def test_genre_profile_does_not_sort_ratings_by_film(spark):
+    ratings, movies = ratings_frame(spark, [("1", "7", "4", "10")]), movies_frame(spark, [("7", "A", "Drama")])
+    plan = plan_for_large_tables(spark, lambda: activity.user_genre_profile(movies, ratings))
+    assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
+
+
 def test_reach_of_genres_and_years(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.1")
     got = {(r["level"], r["genre"], r["year"]): r["raters"] for r in runs.raters_by_genre_and_year(spark, tables).collect()}
