@@ -7,7 +7,8 @@ half-step joins the training ratings with the current biases of one side and
 aggregates the residuals per film (or per user), shrunk towards zero by a
 regulariser. Every step is a join plus a grouped sum, so partial aggregation
 absorbs hot films and very active raters, and the work per pass is linear in
-the ratings. Each pass's bias tables are written to the session's checkpoint
+the ratings. The joins hash the bias tables and never sort the ratings, so a film
+with a large share of them takes no more memory than any other. Each pass's bias tables are written to the session's checkpoint
 folder and read back, which keeps the lineage short however many passes run.
 
 The fitted model is three small tables (mean, film biases, user biases) saved
@@ -55,7 +56,7 @@ class BiasModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """``rows`` (with user_id and movie_id) whose user and film were both
         seen in training, with a ``prediction`` column."""
-        scored = rows.join(self.films, "movie_id").join(self.users, "user_id")
+        scored = rows.join(self.films.hint("shuffle_hash"), "movie_id").join(self.users.hint("shuffle_hash"), "user_id")
         raw = F.lit(self.mean) + F.col("film_bias") + F.col("user_bias")
         return scored.withColumn(
             "prediction", F.least(F.greatest(raw, F.lit(SCALE_MIN)), F.lit(SCALE_MAX))
@@ -88,13 +89,13 @@ def fit_bias_model(
     users, biased = None, ratings.withColumn("user_bias", F.lit(0.0))
     for step in range(passes):
         if users is not None:
-            biased = ratings.join(users, "user_id")
+            biased = ratings.join(users.hint("shuffle_hash"), "user_id")
         films = _stored(
             biased.groupBy("movie_id").agg(_shrunk("user_bias", mean, film_regulariser).alias("film_bias")),
             f"{work_dir}/pass-{step}/films",
         )
         users = _stored(
-            ratings.join(films, "movie_id")
+            ratings.join(films.hint("shuffle_hash"), "movie_id")
             .groupBy("user_id")
             .agg(_shrunk("film_bias", mean, user_regulariser).alias("user_bias")),
             f"{work_dir}/pass-{step}/users",

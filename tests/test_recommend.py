@@ -12,6 +12,7 @@ from marquee.functions import int32, int64
 from marquee.operators import quality, rating_model, recommend, stats
 from marquee.operators.ranking import global_positions
 from marquee.plans import runs
+from tests.helpers import plan_for_large_tables
 
 
 def test_global_positions_number_rows_in_order(spark):
@@ -52,3 +53,10 @@ def test_recommendations_match_brute_force(spark, data_dir, chunk):
         assert [rank for rank, _, _ in ranked] == list(range(1, len(expected) + 1))
         for _, m, score in ranked:
             assert abs(score - min(5.0, max(0.5, model.mean + user_bias + bias.get(m, 0.0)))) < 1e-9
+
+
+def test_ratings_are_not_sorted_by_film(spark):
+    rated = spark.createDataFrame([(1, 7, 4.0), (2, 8, 3.0)], "user_id long, movie_id int, rating float")
+    model = rating_model.fit_bias_model(rated)
+    plan = plan_for_large_tables(spark, lambda: model.predict(rated))
+    assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
