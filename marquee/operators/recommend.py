@@ -60,10 +60,11 @@ def recommend_unrated(
     positions = global_positions(
         candidates, [F.col("film_bias").desc(), F.col("movie_id").asc()]
     )
+    # Hashing the films spares sorting the ratings, of which one film can hold a large share.
     rated_positions = (
         rated.select("user_id", "movie_id")
         .distinct()
-        .join(positions.select("movie_id", "position"), "movie_id")
+        .join(positions.select("movie_id", "position").hint("shuffle_hash"), "movie_id")
         .select("user_id", "position")
     )
     everyone = model.users.select("user_id").union(rated.select("user_id"))

@@ -60,3 +60,5 @@ def test_ratings_are_not_sorted_by_film(spark):
     model = rating_model.fit_bias_model(rated)
     plan = plan_for_large_tables(spark, lambda: model.predict(rated))
     assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
+    plan = plan_for_large_tables(spark, lambda: recommend.recommend_unrated(model, rated.select("movie_id"), rated))
+    assert "ShuffledHashJoin [movie_id" in plan
