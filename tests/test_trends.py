@@ -48,6 +48,32 @@ def test_cuts_cost_least():
         assert abs(cost - least_cost(counts)) < 1e-6
 
 
+def test_long_histories_keep_few_starts(monkeypatch):
+    """A steady film, whose starts all cost about the same, with three times the days."""
+    tried, argmin = [], np.argmin
+    monkeypatch.setattr(np, "argmin", lambda costs, *args, **kwargs: tried.append(np.size(costs)) or argmin(costs, *args, **kwargs))
+    work, rng = [], np.random.default_rng(4)
+    for days in (1000, 3000):
+        tried.clear()
+        assert len(floods.best_cuts(np.arange(days), rng.poisson(20, days) + 1)) == 1
+        work.append(sum(tried))
+    assert work[1] < 4 * work[0] and work[1] < 40 * 3000
+
+
+def test_films_are_cut_alike_side_by_side(spark):
+    rng = random.Random(6)
+    rows = [(str(k), str(film), "4", str(DAY * rng.choice([k % 90, 40]))) for film in range(12) for k in range(film * 12 + 1)]
+    ratings = ratings_frame(spark, rows)
+    found = normalise(collect(floods.rating_floods(ratings)))
+    assert found == normalise(collect(floods.rating_floods(ratings.coalesce(1), rows_at_once=5)))
+    want = []
+    for film in range(12):
+        days, counts = np.unique([int(t) // DAY for _, m, _, t in rows if int(m) == film], return_counts=True)
+        want += [(film, a, n) for a, _, n in floods.best_cuts(days, counts)]
+    first = datetime.date(1970, 1, 1)
+    assert normalise((m, first + datetime.timedelta(int(a)), n) for m, a, n in want) == normalise((r[0], r[1], r[3]) for r in collect(floods.rating_floods(ratings)))
+
+
 def test_a_flood_stands_out(spark):
     steady = [("1", "5", "3", str(DAY * 10 * k)) for k in range(60)]
     flood = [(str(k), "7", "5", str(DAY * 300 + k)) for k in range(80)]
