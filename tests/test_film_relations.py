@@ -44,6 +44,12 @@ def test_pairs_do_not_depend_on_blocks(spark, block_films):
     assert got == want
 
 
+def test_pairs_of_films_are_never_shuffled(spark):
+    rows = spark.createDataFrame([(1, 7, 0.5), (1, 8, -0.5)], "user_id long, movie_id int, deviation double")
+    plan = plan_for_large_tables(spark, lambda: similar_films.film_pairs(rows))
+    assert "hashpartitioning(" in plan and "hashpartitioning(a#" not in plan
+
+
 def edit_distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
