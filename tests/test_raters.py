@@ -9,9 +9,10 @@ from collections import defaultdict
 
 import pytest
 
+from marquee.operators import reliability
 from marquee.operators.liked_together import films_liked_together
 from marquee.operators.reliability import reliable_raters
-from tests.helpers import ratings_frame
+from tests.helpers import plan_for_large_tables, ratings_frame
 
 
 def test_liked_sets_match_brute_force(spark):
@@ -55,3 +56,13 @@ def test_random_raters_weigh_little(spark):
     assert {u: r["weight"] for u, r in found.items()} == pytest.approx(weight, abs=1e-5)
     assert sum(r["ratings"] for r in found.values()) == len(rows)
     assert max(weight[u] for u in range(30, 36)) < 1 < min(weight[u] for u in range(30))
+
+
+def test_rounds_shuffle_films_but_not_ratings(spark):
+    parts = reliability.rating_parts(ratings_frame(spark, [("1", "7", "4", "1"), ("2", "7", "5", "1")]))
+    levels = spark.createDataFrame([(7, [0], 4.0, 4.0, 0.0)], reliability.LEVELS)
+    plan = plan_for_large_tables(spark, lambda: reliability.next_levels(parts, levels))
+    parts.unpersist()
+    lines = plan.splitlines()
+    kept = next(i for i, line in enumerate(lines) if "InMemoryTableScan" in line)
+    assert "Sort [part" in lines[kept - 1] and "Exchange" not in lines[kept - 1]
