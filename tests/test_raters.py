@@ -7,9 +7,10 @@ import itertools
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
-from marquee.operators import reliability
+from marquee.operators import liked_together, reliability
 from marquee.operators.liked_together import films_liked_together
 from marquee.operators.reliability import reliable_raters
 from tests.helpers import plan_for_large_tables, ratings_frame
@@ -35,6 +36,44 @@ def test_liked_sets_match_brute_force(spark):
     assert films_liked_together(ratings_frame(spark, rows[:0])).count() == 0
 
 
+def test_longer_sets_are_counted_without_a_shuffle(spark, monkeypatch):
+    plans, stored = [], liked_together.stored
+
+    def noted(df, job):
+        plans.append(plan_for_large_tables(spark, lambda: df.select("*")))
+        return stored(df, job)
+
+    monkeypatch.setattr(liked_together, "stored", noted)
+    rows = [(str(u), str(m), "5", "1") for u in range(4) for m in range(3)]
+    assert films_liked_together(ratings_frame(spark, rows), least_users=4).count() == 4
+    shuffles = [line for plan in plans for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not [line for line in shuffles if "last#" in line]
+
+
+def test_liked_sets_keep_ids_of_any_size(spark):
+    ids = [-(2**31), -1, 0, 2**31 - 1]
+    rows = [(str(u), str(m), "4", "1") for u in range(5) for i, m in enumerate(ids) if u >= i % 2]
+    found = {tuple(r["films"]): r["users"] for r in films_liked_together(ratings_frame(spark, rows), least_users=4).collect()}
+    sets = [s for n in (2, 3, 4) for s in itertools.combinations(ids, n)]
+    assert found == {s: 5 if s == (ids[0], ids[2]) else 4 for s in sets}
+
+
+@pytest.mark.parametrize("batch_pairs", [1, 7, 1000])
+def test_lists_are_split_alike_in_pieces_of_any_size(monkeypatch, batch_pairs):
+    monkeypatch.setattr(liked_together, "BATCH_PAIRS", batch_pairs)
+    rng = random.Random(3)
+    lists = [sorted((rng.randint(1, 30) << 32) + film for film in range(rng.randint(0, 9))) for _ in range(12)]
+    batch = pa.RecordBatch.from_pydict({"films": pa.array([[i] for i in range(12)], pa.list_(pa.int64())), "next": pa.array(lists, pa.list_(pa.int64()))})
+    want = [
+        ([i], film, later)
+        for i, films in enumerate(lists)
+        for k, film in enumerate(films)
+        if (later := [x for x in films[k + 1 :] if film >> 32 >= 0.2 * (x >> 32)])
+    ]
+    split = liked_together.followed(0.2)(iter([batch.slice(0, 5), batch.slice(5)]))
+    assert [(r["films"], r["film"], r["next"]) for piece in split for r in piece.to_pylist()] == want
+
+
 def test_random_raters_weigh_little(spark):
     rng = random.Random(8)
     quality = {m: rng.choice([1.0, 2.0, 3.0, 4.0, 5.0]) for m in range(25)}
